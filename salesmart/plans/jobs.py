@@ -8,8 +8,11 @@ Parameters of a report are keyword arguments with the defaults shown.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators import cleansing, joins
+from salesmart.functions import ntz_epoch_seconds
+from salesmart.operators import cleansing, dimensions, duplicates, graph, joins, keys, loads
+from salesmart.sources import dimension_lookup
 from salesmart.plans import reports
 from salesmart.plans.inputs import SalesInputs
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
@@ -207,3 +210,144 @@ def customer_repeat_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def supplier_cumulative_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units per supplier and month with the year-to-date total."""
     return reports.supplier_cumulative_units(SalesInputs(spark, base_dir).enriched)
+
+
+# ------------------------------------------------------------ data quality
+
+
+def reject_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected rows per source table and first broken rule."""
+    inputs = SalesInputs(spark, base_dir)
+    lines = cleansing.split_transaction_rejects(inputs.pos_file_lines).select(
+        F.lit("pos_file_lines").alias("source"), "reject_reason"
+    )
+    master = cleansing.product_master_rejects(inputs.product_master).select(
+        F.lit("product_master").alias("source"), "reject_reason"
+    )
+    return (
+        lines.unionByName(master)
+        .groupBy("source", "reject_reason")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )
+
+
+def load_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row reconciling the batch load of the delivered transaction lines."""
+    inputs = SalesInputs(spark, base_dir)
+    return loads.load_control_totals(loads.line_outcomes(inputs.pos_file_lines, inputs.valid_rows))
+
+
+def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale lines the feed delivered again, with the first delivery and delay."""
+    return duplicates.duplicate_delivery_report(SalesInputs(spark, base_dir).sale_feed)
+
+
+def duplicate_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines written twice in a row by a shop export."""
+    return duplicates.duplicate_file_lines(SalesInputs(spark, base_dir).pos_file_lines)
+
+
+def orphan_sales_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale lines of products missing from the master, per missing product."""
+    inputs = SalesInputs(spark, base_dir)
+    _, orphans = joins.check_product_keys(inputs.sale_feed, inputs.valid_rows)
+    return orphans.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sale_lines"),
+        F.sum("quantity_ordered").cast("long").alias("units"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+    )
+
+
+def supplier_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supplier ids with more than one name in the product master."""
+    return dimensions.supplier_name_conflicts(SalesInputs(spark, base_dir).valid_rows)
+
+
+def product_master_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products whose valid master rows disagree."""
+    return dimensions.product_master_conflicts(SalesInputs(spark, base_dir).valid_rows)
+
+
+def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products in the master that no sale line names."""
+    inputs = SalesInputs(spark, base_dir)
+    sold = joins.broadcast_if_small(
+        inputs.sale_feed.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
+    )
+    return (
+        joins.winning_product_rows(inputs.valid_rows)
+        .join(sold, "product_id", "left_anti")
+        .select("product_id", "product_name", "supplier_id", "store_id")
+    )
+
+
+def validate_sale_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale lines with at least one data issue, and the issues in order."""
+    inputs = SalesInputs(spark, base_dir)
+    return validated_feed(inputs).filter(F.size("issues") > 0).select("feed_seq", "issues")
+
+
+def validated_feed(inputs: SalesInputs) -> DataFrame:
+    """Every sale line with its list of issues."""
+    flagged = joins.with_known_product(inputs.sale_feed, inputs.valid_rows)
+    return flagged.withColumn("issues", cleansing.sale_feed_issues(F.col("_known_product"))).drop(
+        "_known_product"
+    )
+
+
+def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale lines per bucket of delay between order time and arrival."""
+    feed = SalesInputs(spark, base_dir).clean_feed
+    lag = F.unix_micros("arrived_at") - ntz_epoch_seconds("order_date") * F.lit(1_000_000)
+    minute = 60 * 1_000_000
+    bucket = (
+        F.when(F.col("order_date").isNull(), F.lit("unknown"))
+        .when(lag < 0, F.lit("negative"))
+        .when(lag < minute, F.lit("under_1m"))
+        .when(lag < 60 * minute, F.lit("1m_1h"))
+        .when(lag < 24 * 60 * minute, F.lit("1h_1d"))
+        .when(lag < 7 * 24 * 60 * minute, F.lit("1d_7d"))
+        .otherwise(F.lit("over_7d"))
+    )
+    return feed.groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("sale_lines"))
+
+
+# ------------------------------------------------------------- dimensions
+
+
+def build_customer_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """dim_customers from the sale feed: latest name and gender per customer."""
+    recency = dimensions.latest_key("order_date", "order_id", "feed_seq")
+    return dimensions.build_customer_dimension(SalesInputs(spark, base_dir).clean_feed, recency)
+
+
+def assign_fact_surrogate_keys(spark: SparkSession, base_dir: str, start: int = 1) -> DataFrame:
+    """Gap-free surrogate keys for every sale line in arrival order."""
+    feed = SalesInputs(spark, base_dir).sale_feed.select("feed_seq")
+    return keys.assign_surrogate_keys(feed, ["feed_seq"], "fact_sales_id", start=start).select(
+        "feed_seq", "fact_sales_id"
+    )
+
+
+def customer_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated versions of each customer's name."""
+    return dimensions.customer_name_history(SalesInputs(spark, base_dir).clean_feed)
+
+
+def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated price versions of each product."""
+    return dimensions.product_price_history(SalesInputs(spark, base_dir).valid_rows)
+
+
+def supplier_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supplier ids grouped into identities linked through shared names."""
+    return graph.supplier_identity_groups(SalesInputs(spark, base_dir).valid_rows)
+
+
+def lookup_products_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw master rows of exactly the products the sale feed names."""
+    inputs = SalesInputs(spark, base_dir)
+    return dimension_lookup.restrict_to_keys(
+        inputs.product_master, inputs.sale_feed.select("product_id")
+    )

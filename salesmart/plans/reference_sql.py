@@ -436,3 +436,215 @@ SELECT feed_seq, order_id, order_date, customer_id, product_id, customer_name, g
        CAST(quantity_ordered * product_price AS DECIMAL(18,2)) AS total_sale
 FROM as_of
 """
+
+REJECT_REASON_SUMMARY_SQL = f"""
+WITH {TRANSACTION_CTES}, {_TRANSACTION_CLASSIFIED}, {MASTER_CLASSIFIED_CTES}
+SELECT 'pos_file_lines' AS source, reject_reason, count(*) AS rejected_rows
+FROM classified WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+UNION ALL
+SELECT 'product_master' AS source, reject_reason, count(*) AS rejected_rows
+FROM pm_classified WHERE reject_reason IS NOT NULL GROUP BY reject_reason
+"""
+
+LOAD_CONTROL_TOTALS_SQL = f"""
+WITH {TRANSACTION_CTES}, {_TRANSACTION_CLASSIFIED}, {MASTER_CLASSIFIED_CTES},
+accepted AS (
+    SELECT c.line_id, {_strict_int_sql('c.product_id')} AS product_id,
+           {_strict_int_sql('c.quantity_ordered', 'INTEGER')} AS quantity_ordered
+    FROM classified c WHERE reject_reason IS NULL
+),
+placed AS (
+    SELECT a.*, w.product_price, (a.product_id IS NOT NULL AND w.product_id IS NULL) AS orphan
+    FROM accepted a LEFT JOIN winners w ON a.product_id = w.product_id
+)
+SELECT
+    (SELECT count(*) FROM pos_file_lines) AS file_lines,
+    (SELECT count(*) FROM pos_file_lines WHERE line_no = 1) AS header_lines,
+    (SELECT count(*) FROM lines_text WHERE line = '') AS blank_lines,
+    (SELECT count(*) FROM classified) AS parsed_rows,
+    (SELECT count(*) FROM accepted) AS accepted_rows,
+    (SELECT count(*) FROM classified WHERE reject_reason IS NOT NULL) AS rejected_rows,
+    (SELECT count(*) FROM placed WHERE orphan) AS orphan_rows,
+    (SELECT count(*) FROM placed WHERE NOT orphan) AS loaded_rows,
+    (SELECT CAST(sum(quantity_ordered) AS BIGINT) FROM placed WHERE NOT orphan) AS loaded_units,
+    (SELECT CAST(sum(CAST(quantity_ordered * product_price AS DECIMAL(18,2))) AS DECIMAL(28,2))
+     FROM placed WHERE NOT orphan) AS loaded_amount
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH firsts AS (
+    SELECT feed_seq, arrived_at,
+           first_value(feed_seq) OVER w AS first_feed_seq,
+           first_value(arrived_at) OVER w AS first_arrived_at
+    FROM sale_feed
+    WINDOW w AS (PARTITION BY order_id, order_date, product_id, customer_id, customer_name,
+                              gender, quantity_ordered ORDER BY feed_seq)
+)
+SELECT feed_seq, first_feed_seq,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(first_arrived_at)) / 1000000) AS BIGINT)
+           AS delay_seconds
+FROM firsts WHERE feed_seq > first_feed_seq
+"""
+
+DUPLICATE_FILE_LINES_SQL = """
+SELECT a.line_id, a.file_name, a.line_no
+FROM pos_file_lines a JOIN pos_file_lines b
+  ON a.file_name = b.file_name AND b.line_no = a.line_no - 1
+WHERE a.line_no > 2 AND a.line <> '' AND a.line = b.line
+"""
+
+ORPHAN_SALES_BY_PRODUCT_SQL = f"""
+WITH {MASTER_CLASSIFIED_CTES}
+SELECT product_id, count(*) AS sale_lines, CAST(sum(quantity_ordered) AS BIGINT) AS units,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM sale_feed s
+WHERE product_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM valid_rows v WHERE v.product_id = s.product_id)
+GROUP BY product_id
+"""
+
+SUPPLIER_NAME_CONFLICTS_SQL = f"""
+WITH {MASTER_CLASSIFIED_CTES}
+SELECT supplier_id, list_sort(list(DISTINCT supplier_name)) AS names,
+       CAST(count(DISTINCT supplier_name) AS INTEGER) AS name_count
+FROM valid_rows WHERE supplier_id IS NOT NULL AND supplier_name IS NOT NULL
+GROUP BY supplier_id HAVING count(DISTINCT supplier_name) >= 2
+"""
+
+PRODUCT_MASTER_CONFLICTS_SQL = f"""
+WITH {MASTER_CLASSIFIED_CTES}
+SELECT product_id,
+       CAST(count(DISTINCT (product_name, product_price, supplier_id, supplier_name, store_id,
+                            store_name)) AS INTEGER) AS versions,
+       CAST(count(*) AS INTEGER) AS valid_rows, min(product_price) AS min_price,
+       max(product_price) AS max_price, max(md_row) AS winning_md_row
+FROM valid_rows WHERE product_id IS NOT NULL
+GROUP BY product_id
+HAVING count(DISTINCT (product_name, product_price, supplier_id, supplier_name, store_id,
+                       store_name)) >= 2
+"""
+
+UNSOLD_PRODUCTS_SQL = f"""
+WITH {MASTER_CLASSIFIED_CTES}
+SELECT product_id, product_name, supplier_id, store_id FROM winners w
+WHERE NOT EXISTS (SELECT 1 FROM sale_feed s WHERE s.product_id = w.product_id)
+"""
+
+VALIDATE_SALE_FEED_SQL = f"""
+WITH {MASTER_CLASSIFIED_CTES},
+flagged AS (
+    SELECT feed_seq, list_filter([
+        CASE WHEN order_date IS NOT NULL AND {order_time_sql('order_date')} IS NULL
+             THEN 'unparsed_date' END,
+        CASE WHEN order_date IS NULL THEN 'missing_date' END,
+        CASE WHEN product_id IS NULL THEN 'missing_product' END,
+        CASE WHEN product_id IS NOT NULL AND product_id NOT IN (
+                 SELECT product_id FROM valid_rows WHERE product_id IS NOT NULL)
+             THEN 'unknown_product' END,
+        CASE WHEN customer_id IS NULL THEN 'missing_customer' END,
+        CASE WHEN quantity_ordered IS NULL THEN 'missing_quantity' END,
+        CASE WHEN quantity_ordered <= 0 THEN 'zero_or_negative_quantity' END,
+        CASE WHEN coalesce(length(customer_name) > 255, false)
+               OR coalesce(length(gender) > 255, false) THEN 'too_long' END
+    ], lambda x: x IS NOT NULL) AS issues
+    FROM sale_feed
+)
+SELECT * FROM flagged WHERE len(issues) > 0
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH lags AS (
+    SELECT {order_time_sql('order_date')} AS t,
+           epoch_us(arrived_at) - epoch_us({order_time_sql('order_date')}) AS lag_us
+    FROM sale_feed
+)
+SELECT CASE WHEN t IS NULL THEN 'unknown'
+            WHEN lag_us < 0 THEN 'negative'
+            WHEN lag_us < 60000000 THEN 'under_1m'
+            WHEN lag_us < 3600000000 THEN '1m_1h'
+            WHEN lag_us < 86400000000 THEN '1h_1d'
+            WHEN lag_us < 604800000000 THEN '1d_7d'
+            ELSE 'over_7d' END AS lag_bucket,
+       count(*) AS sale_lines
+FROM lags GROUP BY ALL
+"""
+
+BUILD_CUSTOMER_DIMENSION_SQL = f"""
+WITH {SALES_CTES},
+latest AS (
+    SELECT customer_id, customer_name, gender FROM feed WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+                               ORDER BY order_date DESC NULLS LAST, order_id DESC,
+                                        feed_seq DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY customer_id) AS dim_customers_id, customer_id, customer_name,
+       gender, CAST(NULL AS INTEGER) AS age
+FROM latest
+"""
+
+ASSIGN_FACT_SURROGATE_KEYS_SQL = """
+SELECT feed_seq, row_number() OVER (ORDER BY feed_seq) AS fact_sales_id FROM sale_feed
+"""
+
+CUSTOMER_NAME_HISTORY_SQL = f"""
+WITH {SALES_CTES},
+named AS (
+    SELECT customer_id, customer_name, order_date, order_id, feed_seq,
+           trim(regexp_replace(lower(customer_name), '\\s+', ' ', 'g')) AS name_key
+    FROM feed
+    WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND order_date IS NOT NULL
+),
+stepped AS (
+    SELECT *, lag(name_key) OVER (PARTITION BY customer_id
+                                  ORDER BY order_date, order_id, feed_seq) AS prev_key
+    FROM named
+),
+starts AS (
+    SELECT * FROM stepped WHERE prev_key IS NULL OR prev_key <> name_key
+)
+SELECT customer_id,
+       CAST(row_number() OVER w AS INTEGER) AS version,
+       customer_name, order_date AS valid_from, lead(order_date) OVER w AS valid_to
+FROM starts
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id, feed_seq)
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH {MASTER_CLASSIFIED_CTES},
+stepped AS (
+    SELECT *, lag(product_price) OVER (PARTITION BY product_id
+                                       ORDER BY published_at, md_row) AS prev_price
+    FROM valid_rows WHERE product_id IS NOT NULL
+)
+SELECT product_id, md_row, product_price, published_at AS valid_from,
+       lead(published_at) OVER (PARTITION BY product_id ORDER BY published_at, md_row)
+           AS valid_to
+FROM stepped WHERE prev_price IS NULL OR prev_price <> product_price
+"""
+
+SUPPLIER_IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE {MASTER_CLASSIFIED_CTES},
+edges AS (
+    SELECT DISTINCT supplier_id,
+           trim(regexp_replace(lower(supplier_name), '\\s+', ' ', 'g')) AS name_key
+    FROM valid_rows WHERE supplier_id IS NOT NULL AND supplier_name IS NOT NULL
+),
+links AS (
+    SELECT DISTINCT a.supplier_id AS s, b.supplier_id AS t
+    FROM edges a JOIN edges b USING (name_key)
+),
+reach(s, t) AS (
+    SELECT s, t FROM links
+    UNION
+    SELECT r.s, l.t FROM reach r JOIN links l ON r.t = l.s
+)
+SELECT r.s AS supplier_id, min(r.t) AS group_id, CAST(count(DISTINCT r.t) AS INTEGER) AS group_size,
+       CAST(count(DISTINCT e.name_key) AS INTEGER) AS group_names
+FROM reach r JOIN edges e ON e.supplier_id = r.t
+GROUP BY r.s
+"""
+
+LOOKUP_PRODUCTS_BY_KEY_SQL = """
+SELECT * FROM product_master m
+WHERE product_id IN (SELECT product_id FROM sale_feed WHERE product_id IS NOT NULL)
+"""

@@ -42,6 +42,22 @@ CASES = [
     (jobs.store_revenue_share, sql.STORE_REVENUE_SHARE_SQL, False),
     (jobs.customer_repeat_rate, sql.CUSTOMER_REPEAT_RATE_SQL, False),
     (jobs.supplier_cumulative_units, sql.SUPPLIER_CUMULATIVE_UNITS_SQL, False),
+    (jobs.reject_reason_summary, sql.REJECT_REASON_SUMMARY_SQL, False),
+    (jobs.load_control_totals, sql.LOAD_CONTROL_TOTALS_SQL, False),
+    (jobs.duplicate_delivery_report, sql.DUPLICATE_DELIVERY_REPORT_SQL, False),
+    (jobs.duplicate_file_lines, sql.DUPLICATE_FILE_LINES_SQL, False),
+    (jobs.orphan_sales_by_product, sql.ORPHAN_SALES_BY_PRODUCT_SQL, False),
+    (jobs.supplier_name_conflicts, sql.SUPPLIER_NAME_CONFLICTS_SQL, False),
+    (jobs.product_master_conflicts, sql.PRODUCT_MASTER_CONFLICTS_SQL, False),
+    (jobs.unsold_products, sql.UNSOLD_PRODUCTS_SQL, False),
+    (jobs.validate_sale_feed, sql.VALIDATE_SALE_FEED_SQL, False),
+    (jobs.late_arrival_profile, sql.LATE_ARRIVAL_PROFILE_SQL, False),
+    (jobs.build_customer_dimension, sql.BUILD_CUSTOMER_DIMENSION_SQL, False),
+    (jobs.assign_fact_surrogate_keys, sql.ASSIGN_FACT_SURROGATE_KEYS_SQL, False),
+    (jobs.customer_name_history, sql.CUSTOMER_NAME_HISTORY_SQL, False),
+    (jobs.product_price_history, sql.PRODUCT_PRICE_HISTORY_SQL, False),
+    (jobs.supplier_identity_groups, sql.SUPPLIER_IDENTITY_GROUPS_SQL, False),
+    (jobs.lookup_products_by_key, sql.LOOKUP_PRODUCTS_BY_KEY_SQL, False),
 ]
 
 
