@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import ntz_epoch_seconds
 from salesmart.operators import cleansing, dimensions, duplicates, graph, joins, keys, loads
-from salesmart.sources import dimension_lookup
+from salesmart.sources import dimension_lookup, join_text
 from salesmart.plans import reports
 from salesmart.plans.inputs import SalesInputs
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
@@ -351,3 +351,8 @@ def lookup_products_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimension_lookup.restrict_to_keys(
         inputs.product_master, inputs.sale_feed.select("product_id")
     )
+
+
+def write_join_result_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched sales rendered as a heading and eleven labelled lines each."""
+    return join_text.join_result_lines(SalesInputs(spark, base_dir).enriched)

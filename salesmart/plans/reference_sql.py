@@ -648,3 +648,25 @@ LOOKUP_PRODUCTS_BY_KEY_SQL = """
 SELECT * FROM product_master m
 WHERE product_id IN (SELECT product_id FROM sale_feed WHERE product_id IS NOT NULL)
 """
+
+WRITE_JOIN_RESULT_TEXT_SQL = f"""
+WITH {SALES_CTES},
+labelled AS (
+    SELECT feed_seq, unnest([
+        'Join Result:',
+        'Order ID: ' || coalesce(CAST(order_id AS VARCHAR), 'null'),
+        'Customer ID: ' || coalesce(CAST(customer_id AS VARCHAR), 'null'),
+        'Product ID: ' || coalesce(CAST(product_id AS VARCHAR), 'null'),
+        'Customer Name: ' || coalesce(customer_name, 'null'),
+        'Gender: ' || coalesce(gender, 'null'),
+        'Quantity Ordered: ' || coalesce(CAST(quantity_ordered AS VARCHAR), 'null'),
+        'Product Name: ' || coalesce(product_name, 'null'),
+        'Product Price: ' || coalesce(CAST(product_price AS VARCHAR), 'null'),
+        'Supplier Name: ' || coalesce(supplier_name, 'null'),
+        'Store Name: ' || coalesce(store_name, 'null'),
+        'Total Sale: ' || coalesce(CAST(total_sale AS VARCHAR), 'null')
+    ]) AS text, unnest(range(1, 13)) AS line_no
+    FROM enriched
+)
+SELECT feed_seq, CAST(line_no AS INTEGER) AS line_no, text FROM labelled
+"""

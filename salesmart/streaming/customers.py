@@ -1,0 +1,84 @@
+"""Merging customers from micro-batches into a versioned dim_customers.
+
+Each micro-batch produces a full new version of the dimension under
+``batch=<id>``, computed from the newest version before it. A replayed batch
+therefore recomputes the same version from the same predecessor, and the
+newest version is the current table. A customer's name and gender change
+only for a line later by (order time, order id, feed_seq), NULL order time
+earliest, so any split of the feed into batches ends in the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart.operators.dimensions import latest_key
+from salesmart.operators.keys import assign_surrogate_keys
+from salesmart.streaming.sinks import earlier_batches, write_batch
+
+CUSTOMER_COLUMNS = ["customer_id", "dim_customers_id", "customer_name", "gender", "age"]
+
+
+def latest_lines(clean_lines: DataFrame) -> DataFrame:
+    """Per customer in a batch: name, gender and recency key of the latest line."""
+    recency = latest_key("order_date", "order_id", "feed_seq")
+    return (
+        clean_lines.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max_by(F.struct("customer_name", "gender", recency.alias("_key")), recency).alias("_l"))
+        .select("customer_id", "_l.customer_name", "_l.gender", "_l._key")
+    )
+
+
+def previous_version(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest dimension version written before ``batch_id``."""
+    earlier = earlier_batches(spark, folder, batch_id)
+    if earlier is None:
+        return None
+    newest = earlier.agg(F.max("batch")).first()[0]
+    if newest is None:
+        return None
+    return earlier.filter(F.col("batch") == F.lit(newest)).drop("batch")
+
+
+def merge_customer_batch(
+    spark: SparkSession, folder: str, clean_lines: DataFrame, batch_id: int
+) -> None:
+    """Write the dimension version of ``batch_id``: previous version plus this batch."""
+    incoming = latest_lines(clean_lines)
+    current = previous_version(spark, folder, batch_id)
+    if current is None:
+        merged = assign_surrogate_keys(incoming, ["customer_id"], "dim_customers_id")
+    else:
+        top = current.agg(F.max("dim_customers_id")).first()[0] or 0
+        both = current.alias("c").join(incoming.alias("i"), "customer_id", "full_outer")
+        is_new = F.col("c.dim_customers_id").isNull()
+        take = is_new | F.coalesce(F.col("i._key") > F.col("c._key"), F.lit(False))
+        chosen = both.select(
+            "customer_id",
+            F.col("c.dim_customers_id").alias("dim_customers_id"),
+            *[
+                F.when(take, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
+                for c in ("customer_name", "gender", "_key")
+            ],
+        )
+        new = assign_surrogate_keys(
+            chosen.filter(F.col("dim_customers_id").isNull()).drop("dim_customers_id"),
+            ["customer_id"],
+            "dim_customers_id",
+            start=top + 1,
+        )
+        merged = chosen.filter(F.col("dim_customers_id").isNotNull()).unionByName(new)
+    version = merged.select(
+        "customer_id", "dim_customers_id", "customer_name", "gender",
+        F.lit(None).cast("int").alias("age"), "_key",
+    )
+    write_batch(version, folder, batch_id)
+
+
+def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of the dimension."""
+    versions = spark.read.parquet(folder)
+    newest = versions.agg(F.max("batch")).first()[0]
+    return versions.filter(F.col("batch") == F.lit(newest)).select(*CUSTOMER_COLUMNS)
