@@ -11,9 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import ntz_epoch_seconds
-from salesmart.operators import cleansing, dimensions, duplicates, graph, joins, keys, loads
+from salesmart.operators import (
+    cleansing,
+    dimensions,
+    duplicates,
+    graph,
+    joins,
+    keys,
+    loads,
+    sketches,
+)
 from salesmart.sources import dimension_lookup, join_text
-from salesmart.plans import reports
+from salesmart.plans import analytics, reports
 from salesmart.plans.inputs import SalesInputs
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
 
@@ -356,3 +365,45 @@ def lookup_products_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_join_result_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched sales rendered as a heading and eleven labelled lines each."""
     return join_text.join_result_lines(SalesInputs(spark, base_dir).enriched)
+
+
+# ------------------------------------------------------- approximate and analytic
+
+
+def approx_distinct_customers_per_store_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct customers per store and month."""
+    return sketches.approx_distinct_customers(SalesInputs(spark, base_dir).enriched)
+
+
+def approx_amount_quantiles_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sale totals per store."""
+    return sketches.approx_amount_quantiles(SalesInputs(spark, base_dir).enriched)
+
+
+def approx_heavy_hitter_products(
+    spark: SparkSession, base_dir: str, share: float = 0.01
+) -> DataFrame:
+    """Products carrying at least ``share`` of all units, found in one pass."""
+    return sketches.approx_heavy_hitters(SalesInputs(spark, base_dir).facts, share)
+
+
+def frequent_product_pairs(
+    spark: SparkSession, base_dir: str, min_support: float = 0.001
+) -> DataFrame:
+    """Product pairs bought together in many orders."""
+    return sketches.frequent_product_pairs(SalesInputs(spark, base_dir).facts, min_support)
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next quarter's units per product from past quarterly sales."""
+    return analytics.product_demand_forecast(SalesInputs(spark, base_dir).facts)
+
+
+def customer_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Customers clustered by recency, frequency and money."""
+    return analytics.customer_segments(SalesInputs(spark, base_dir).facts, k)
+
+
+def unusual_sale_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale lines whose totals are unusually high for their product."""
+    return analytics.unusual_sale_amounts(SalesInputs(spark, base_dir).enriched)

@@ -670,3 +670,35 @@ labelled AS (
 )
 SELECT feed_seq, CAST(line_no AS INTEGER) AS line_no, text FROM labelled
 """
+
+FREQUENT_PRODUCT_PAIRS_SQL = f"""
+WITH {SALES_CTES},
+n AS (SELECT count(DISTINCT order_id) AS orders FROM facts),
+baskets AS (SELECT DISTINCT order_id, product_id FROM facts WHERE product_id IS NOT NULL),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL
+)
+SELECT product_a, product_b, pairs.orders, pairs.orders / n.orders AS support
+FROM pairs, n
+WHERE pairs.orders >= 2 AND pairs.orders >= 0.001 * n.orders
+"""
+
+EXACT_DISTINCT_CUSTOMERS_SQL = f"""
+WITH {SALES_CTES}
+SELECT store_id, CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(month(order_date) AS INTEGER) AS order_month, count(DISTINCT customer_id) AS customers
+FROM enriched WHERE order_date IS NOT NULL GROUP BY ALL
+"""
+
+SALE_TOTALS_BY_STORE_SQL = f"""
+WITH {SALES_CTES}
+SELECT store_id, total_sale FROM enriched WHERE total_sale IS NOT NULL
+"""
+
+UNITS_BY_PRODUCT_SQL = f"""
+WITH {SALES_CTES}
+SELECT product_id, CAST(coalesce(sum(quantity_ordered), 0) AS BIGINT) AS units
+FROM facts GROUP BY product_id
+"""
