@@ -6,8 +6,11 @@ from salesmart.functions.dates import (
     instant_epoch_micros,
     is_zero_date,
     ntz_epoch_seconds,
+    order_time_from_parts,
+    order_time_parts,
     parse_order_time,
     utc_wall_clock,
+    with_order_time,
 )
 from salesmart.functions.text import (
     breaks_integer,
@@ -30,10 +33,13 @@ __all__ = [
     "instant_epoch_micros",
     "is_zero_date",
     "ntz_epoch_seconds",
+    "order_time_from_parts",
+    "order_time_parts",
     "parse_order_time",
     "same_text_ignoring_case",
     "store_id_missing",
     "strict_integer",
     "too_long",
     "utc_wall_clock",
+    "with_order_time",
 ]

@@ -8,7 +8,7 @@ microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Start of an order time as shops type it: month/day/year hour:minute, with
@@ -38,6 +38,36 @@ def is_zero_date(text: str | Column) -> Column:
     return F.coalesce(F.trim(_col(text)).isin(*ZERO_DATES), F.lit(False))
 
 
+# Text that reads as the epoch under ORDER_TIME_PATTERN; zero dates are
+# mapped to it before parsing.
+_EPOCH_TEXT = "01/01/1970 00:00"
+
+
+def order_time_parts(text: str | Column) -> Column:
+    """The five numbers of a raw date text's matched start, as strings.
+
+    Month, day, year, hour and minute; an empty array element set when the
+    text does not match. All-zero dates read as the epoch.
+    """
+    t = _col(text)
+    source = F.when(is_zero_date(t), F.lit(_EPOCH_TEXT)).otherwise(t)
+    return F.split(F.regexp_extract(source, ORDER_TIME_PATTERN, 0), "[/ :]")
+
+
+def order_time_from_parts(parts: Column) -> Column:
+    """Order time from ``order_time_parts``; NULL unless a real date and time."""
+
+    def number(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+    century = F.when(F.length(F.try_element_at(parts, F.lit(3))) == 2, F.lit(2000)).otherwise(
+        F.lit(0)
+    )
+    return F.try_make_timestamp_ntz(
+        number(3) + century, number(1), number(2), number(4), number(5), F.lit(0)
+    )
+
+
 def parse_order_time(text: str | Column) -> Column:
     """Order time of a raw date text, or NULL.
 
@@ -46,42 +76,35 @@ def parse_order_time(text: str | Column) -> Column:
     20YY. All-zero dates give the epoch. Everything else, including empty and
     NULL text, gives NULL.
     """
-    t = _col(text)
+    return order_time_from_parts(order_time_parts(text))
+
+
+def with_order_time(df: DataFrame, source: str = "order_date", target: str = "order_date") -> DataFrame:
+    """``df`` with ``target`` set to the order time parsed from column ``source``.
+
+    The date parts come out of a one-element ``explode``: the optimizer may
+    push filters on the order time down to that point but not below it, so
+    the regular expression runs once per row however many filters and
+    derived columns use the order time.
+    """
+    parts = "_order_time_parts"
+    staged = df.select("*", F.explode(F.array(order_time_parts(source))).alias(parts))
+    return staged.withColumn(target, order_time_from_parts(F.col(parts))).drop(parts)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, ORDER_TIME_PATTERN, i)
-
-    year_text = part(3)
-    year = year_text.try_cast("int")
-    year = F.when(F.length(year_text) == 2, year + F.lit(2000)).otherwise(year)
-    parsed = F.try_make_timestamp_ntz(
-        year,
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(4).try_cast("int"),
-        part(5).try_cast("int"),
-        F.lit(0),
-    )
-    return (
-        F.when(t.rlike(ORDER_TIME_PATTERN), parsed)
-        .when(is_zero_date(t), epoch_ntz())
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+
+def _as_utc_instant(ts: str | Column) -> Column:
+    # A zone-free timestamp's text with a "Z" suffix names the instant that
+    # reads as that wall-clock time in UTC, whatever the session zone.
+    return F.concat(_col(ts).cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def ntz_epoch_seconds(ts: str | Column) -> Column:
     """Seconds since 1970-01-01 of a zone-free timestamp read as UTC.
 
-    Computed from the calendar fields, so no session time zone is involved.
+    The timestamp is referenced once, so filters that the optimizer pushes
+    below the column's definition do not repeat the work behind it.
     """
-    t = _col(ts)
-    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
-    return (
-        days * F.lit(86400)
-        + F.hour(t).cast("long") * 3600
-        + F.minute(t).cast("long") * 60
-        + F.second(t).cast("long")
-    )
+    return F.unix_seconds(_as_utc_instant(ts))
 
 
 def instant_epoch_micros(ts: str | Column) -> Column:
@@ -90,11 +113,12 @@ def instant_epoch_micros(ts: str | Column) -> Column:
 
 
 def hour_floor(ts: str | Column) -> Column:
-    """Start of the clock hour of a zone-free timestamp, zone-free."""
-    t = _col(ts)
-    return F.make_timestamp_ntz(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)
-    )
+    """Start of the clock hour of a zone-free timestamp, zone-free.
+
+    Built from the timestamp's text (``yyyy-MM-dd HH``), referencing it once.
+    """
+    text = F.substring(_col(ts).cast("string"), 1, 13)
+    return F.concat(text, F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def utc_wall_clock(ts: str | Column) -> Column:

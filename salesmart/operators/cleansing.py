@@ -21,6 +21,7 @@ from salesmart.functions import (
     store_id_missing,
     strict_integer,
     too_long,
+    with_order_time,
 )
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.sources.csv_lines import parse_transaction_lines
@@ -52,12 +53,13 @@ def classify_transaction_lines(lines: DataFrame) -> DataFrame:
 
 def type_transactions(classified: DataFrame) -> DataFrame:
     """Typed columns of accepted transaction rows."""
-    return classified.filter(F.col("reject_reason").isNull()).select(
+    accepted = with_order_time(classified.filter(F.col("reject_reason").isNull()))
+    return accepted.select(
         "line_id",
         "file_name",
         "line_no",
         strict_integer("order_id").alias("order_id"),
-        parse_order_time("order_date").alias("order_date"),
+        "order_date",
         strict_integer("product_id").alias("product_id"),
         strict_integer("customer_id").alias("customer_id"),
         "customer_name",
@@ -150,7 +152,7 @@ def product_master_rejects(raw: DataFrame) -> DataFrame:
 
 def clean_sale_feed(feed: DataFrame) -> DataFrame:
     """The sale feed with ``order_date`` parsed to the order time; no line dropped."""
-    return feed.withColumn("order_date", parse_order_time("order_date"))
+    return with_order_time(feed)
 
 
 def repair_zero_dates(feed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import parse_order_time, strict_integer
+from salesmart.functions import strict_integer, with_order_time
 from salesmart.operators.cleansing import transaction_reject_reason
 from salesmart.operators.joins import broadcast_if_small, sale_total, winning_product_rows
 from salesmart.sources.csv_lines import split_fields, without_trailing_cr
@@ -52,7 +52,7 @@ def line_outcomes(lines: DataFrame, valid_rows: DataFrame) -> DataFrame:
         "reject_reason",
         F.when(F.col("_header") | F.col("_blank"), F.lit(None)).otherwise(transaction_reject_reason()),
     )
-    typed = staged.select(
+    typed = with_order_time(staged).select(
         "line_id",
         "file_name",
         "line_no",
@@ -61,7 +61,7 @@ def line_outcomes(lines: DataFrame, valid_rows: DataFrame) -> DataFrame:
         "_blank",
         "reject_reason",
         strict_integer("order_id").alias("order_id"),
-        parse_order_time("order_date").alias("order_date"),
+        "order_date",
         strict_integer("product_id").alias("product_id"),
         strict_integer("customer_id").alias("customer_id"),
         "customer_name",

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.cleansing import clean_sale_feed, valid_product_rows
 from salesmart.operators.joins import enrich_sales, sale_facts, star_join
-from salesmart.sources.tables import read_pos_file_lines, read_product_master, read_sale_feed
+from salesmart.sources.tables import (
+    read_pos_file_lines,
+    read_product_master,
+    read_sale_feed,
+    spread_small_scan,
+)
 
 
 class SalesInputs:
@@ -29,11 +34,11 @@ class SalesInputs:
 
     @cached_property
     def sale_feed(self) -> DataFrame:
-        return read_sale_feed(self.spark, self.base_dir)
+        return spread_small_scan(read_sale_feed(self.spark, self.base_dir))
 
     @cached_property
     def pos_file_lines(self) -> DataFrame:
-        return read_pos_file_lines(self.spark, self.base_dir)
+        return spread_small_scan(read_pos_file_lines(self.spark, self.base_dir))
 
     @cached_property
     def valid_rows(self) -> DataFrame:
