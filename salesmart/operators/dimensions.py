@@ -50,14 +50,19 @@ def build_customer_dimension(rows: DataFrame, recency: Column) -> DataFrame:
 def build_date_dimension(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per calendar day from ``start`` to ``end`` inclusive.
 
-    ``date_key`` is yyyymmdd; ``day_of_week`` is 1 for Sunday to 7 for
-    Saturday.
+    Days are generated as a distributed range of day offsets. ``date_key`` is
+    yyyymmdd; ``day_of_week`` is 1 for Sunday to 7 for Saturday.
     """
-    days = spark.range(1).select(
-        F.explode(
-            F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
-        ).alias("calendar_date")
+    first = F.lit(start).cast("date")
+    span = spark.range(1).select(F.datediff(F.lit(end).cast("date"), first).alias("n")).first()["n"]
+    days = spark.range(0, max(span + 1, 0)).select(
+        F.date_add(first, F.col("id").cast("int")).alias("calendar_date")
     )
+    return date_attributes(days)
+
+
+def date_attributes(days: DataFrame) -> DataFrame:
+    """Calendar attributes of a ``calendar_date`` column."""
     d = F.col("calendar_date")
     return days.select(
         (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).alias("date_key"),
@@ -71,6 +76,21 @@ def build_date_dimension(spark: SparkSession, start: str, end: str) -> DataFrame
     )
 
 
+def order_date_dimension(clean_feed: DataFrame) -> DataFrame:
+    """The date dimension covering every calendar year with a known order.
+
+    Repaired zero dates (the epoch) are not orders and do not widen it.
+    """
+    known = clean_feed.filter(
+        F.col("order_date").isNotNull() & (F.year("order_date") > F.lit(1970))
+    )
+    bounds = known.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    spark = clean_feed.sparkSession
+    if bounds["lo"] is None:
+        return date_attributes(spark.range(0).select(F.current_date().alias("calendar_date")))
+    return build_date_dimension(spark, f"{bounds['lo'].year}-01-01", f"{bounds['hi'].year}-12-31")
+
+
 def customer_name_history(clean_feed: DataFrame) -> DataFrame:
     """Dated versions of each customer's name: a slowly changing dimension.
 

@@ -407,3 +407,8 @@ def customer_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFra
 def unusual_sale_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale lines whose totals are unusually high for their product."""
     return analytics.unusual_sale_amounts(SalesInputs(spark, base_dir).enriched)
+
+
+def date_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar of every year with orders, one row per day."""
+    return dimensions.order_date_dimension(SalesInputs(spark, base_dir).clean_feed)
