@@ -24,6 +24,7 @@ from salesmart.operators import (
 from salesmart.sources import dimension_lookup, join_text
 from salesmart.plans import analytics, reports
 from salesmart.plans.inputs import SalesInputs
+from salesmart.session import run_dir, store_table
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
 
 DEFAULT_SUPPLIER = "Norvane, Inc."
@@ -45,8 +46,12 @@ def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_transaction_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transaction rows that cannot be stored, with the first broken rule."""
-    return cleansing.split_transaction_rejects(SalesInputs(spark, base_dir).pos_file_lines)
+    """Transaction rows that cannot be stored, with the first broken rule.
+
+    The rows are written to the rejects table ``rejects_transactions``.
+    """
+    rejects = cleansing.split_transaction_rejects(SalesInputs(spark, base_dir).pos_file_lines)
+    return store_table(rejects, "split_transaction_rejects", "rejects_transactions")
 
 
 def clean_product_master(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,10 +94,15 @@ def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_product_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sale lines whose product has no valid master row."""
+    """Sale lines whose product has no valid master row.
+
+    The orphan lines are written to the quarantine table ``orphan_sales``;
+    the valid lines are what the enrichment passes on.
+    """
     inputs = SalesInputs(spark, base_dir)
     _, orphans = joins.check_product_keys(inputs.sale_feed, inputs.valid_rows)
-    return orphans.select("feed_seq", "order_id", "product_id")
+    stored = store_table(orphans, "check_product_keys", "orphan_sales")
+    return stored.select("feed_seq", "order_id", "product_id")
 
 
 # ------------------------------------------------------------------ reports
@@ -292,9 +302,21 @@ def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_sale_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sale lines with at least one data issue, and the issues in order."""
+    """Sale lines with at least one data issue, and the issues in order.
+
+    The flagged lines are stored once; lines too long to store are copied
+    from them to the quarantine table ``quarantine_sale_feed``.
+    """
     inputs = SalesInputs(spark, base_dir)
-    return validated_feed(inputs).filter(F.size("issues") > 0).select("feed_seq", "issues")
+    flagged = store_table(
+        validated_feed(inputs).filter(F.size("issues") > 0), "validate_sale_feed", "flagged"
+    )
+    store_table(
+        flagged.filter(F.array_contains("issues", "too_long")),
+        "validate_sale_feed",
+        "quarantine_sale_feed",
+    )
+    return flagged.select("feed_seq", "issues")
 
 
 def validated_feed(inputs: SalesInputs) -> DataFrame:
@@ -328,7 +350,8 @@ def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_customer_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """dim_customers from the sale feed: latest name and gender per customer."""
     recency = dimensions.latest_key("order_date", "order_id", "feed_seq")
-    return dimensions.build_customer_dimension(SalesInputs(spark, base_dir).clean_feed, recency)
+    dim = dimensions.build_customer_dimension(SalesInputs(spark, base_dir).clean_feed, recency)
+    return store_table(dim, "build_customer_dimension", "dim_customers")
 
 
 def assign_fact_surrogate_keys(spark: SparkSession, base_dir: str, start: int = 1) -> DataFrame:
@@ -340,13 +363,19 @@ def assign_fact_surrogate_keys(spark: SparkSession, base_dir: str, start: int =
 
 
 def customer_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dated versions of each customer's name."""
-    return dimensions.customer_name_history(SalesInputs(spark, base_dir).clean_feed)
+    """Dated versions of each customer's name, written as a history table."""
+    history = dimensions.customer_name_history(SalesInputs(spark, base_dir).clean_feed)
+    return store_table(history, "customer_name_history", "customer_name_history")
 
 
 def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dated price versions of each product."""
-    return dimensions.product_price_history(SalesInputs(spark, base_dir).valid_rows)
+    """Dated price versions of each product, written as a history table.
+
+    The history is recomputed from all valid master rows, so merging a new
+    delivery and rebuilding give the same table.
+    """
+    history = dimensions.product_price_history(SalesInputs(spark, base_dir).valid_rows)
+    return store_table(history, "product_price_history", "product_price_history")
 
 
 def supplier_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,8 +392,18 @@ def lookup_products_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_join_result_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched sales rendered as a heading and eleven labelled lines each."""
-    return join_text.join_result_lines(SalesInputs(spark, base_dir).enriched)
+    """Enriched sales rendered as a heading and eleven labelled lines each.
+
+    The lines are stored once, then written as text files (each sale's
+    twelve lines together and in order) beside them.
+    """
+    lines = store_table(
+        join_text.join_result_lines(SalesInputs(spark, base_dir).enriched),
+        "write_join_result_text",
+        "join_result_lines",
+    )
+    join_text.write_join_result_text(lines, f"{run_dir(spark, 'write_join_result_text')}/text")
+    return lines
 
 
 # ------------------------------------------------------- approximate and analytic

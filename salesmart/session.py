@@ -47,3 +47,14 @@ def ensure_checkpoint_dir(spark: SparkSession, folder: str | None = None) -> Non
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def store_table(df, job: str, table: str):
+    """Write ``df`` as table ``table`` of a new run of ``job`` and read it back.
+
+    Returns the stored rows, so a job's result is what it persisted.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, job)}/{table}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -27,7 +27,7 @@ from salesmart.operators.joins import (
 )
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.schemas import SALE_FEED
-from salesmart.session import run_dir
+from salesmart.session import run_dir, shared_dir
 from salesmart.sources.join_text import join_result_lines, write_join_result_text
 from salesmart.sources.tables import read_product_master
 from salesmart.streaming import customers
@@ -197,10 +197,15 @@ def stream_units_per_store_hour(
     hourly = counted.groupBy("store_id", "window_start").agg(
         F.count(F.lit(1)).alias("sale_lines"),
         F.coalesce(F.sum("quantity_ordered").cast("long"), F.lit(0).cast("long")).alias("units"),
+        F.max("arrived_at").alias("last_arrival"),
     )
     _run_updates(hourly, log, run.checkpoint, "stream_units_per_store_hour")
     run_available(late_query)
-    return log.latest(spark).select(
+    return _store_hours(log.latest(spark))
+
+
+def _store_hours(latest: DataFrame) -> DataFrame:
+    return latest.select(
         "store_id",
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -209,6 +214,23 @@ def stream_units_per_store_hour(
     )
 
 
+def final_store_hours(
+    spark: SparkSession, log_folder: str, lateness_seconds: int = LATENESS_SECONDS
+) -> DataFrame:
+    """Hourly store windows of a running stream that can no longer change.
+
+    The feed arrives in order, so once a line arrived later than a window's
+    end plus the allowed lateness, no further line can count in that window.
+    The latest arrival seen in any window is that high-water mark.
+    """
+    latest = UpdateLog(log_folder, ["store_id", "window_start"]).latest(spark)
+    high_water = latest.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
+    if high_water is None:
+        return _store_hours(latest.limit(0))
+    close = (ntz_epoch_seconds("window_start") + F.lit(3600 + lateness_seconds)) * F.lit(1_000_000)
+    return _store_hours(latest.filter(close < F.lit(high_water)))
+
+
 # ------------------------------------------------------------ running totals
 
 

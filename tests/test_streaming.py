@@ -29,8 +29,24 @@ SINGLE_FILE = [
 
 
 @pytest.mark.parametrize("job,statement", SINGLE_FILE, ids=[c[0].__name__ for c in SINGLE_FILE])
-def test_stream_matches_reference_sql(spark, sf001, job, statement):
-    assert_same(job(spark, sf001), sf001, statement)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_matches_reference_sql(spark, folder, job, statement):
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/{folder}"
+    assert_same(job(spark, base), base, statement)
+
+
+def test_final_store_hours_are_closed_windows(spark, sf001):
+    all_hours = jobs.stream_units_per_store_hour(spark, sf001)
+    assert all_hours.count() > 0
+    runs = [p for p in os.listdir(jobs.shared_dir(spark)) if p.startswith("stream_units")]
+    assert runs
+    latest_run = max((os.path.join(jobs.shared_dir(spark), p) for p in runs), key=os.path.getmtime)
+    final = jobs.final_store_hours(spark, f"{latest_run}/output")
+    # Every final window is in the complete result with the same counts.
+    assert final.exceptAll(all_hours).count() == 0
+    assert 0 < final.count() <= all_hours.count()
 
 
 @pytest.fixture(scope="module")
