@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import broadcast_if_small
+
 # The payload of a sale line: everything the shop sent, without the feed's
 # own sequence number and arrival time.
 PAYLOAD = [
@@ -34,18 +36,22 @@ def _same_payload(left: str, right: str) -> Column:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per distinct payload: the payload and its first delivery.
+    """One row per distinct payload: the payload, its first delivery and copies.
 
     Payload values compare exactly, NULLs equal (grouping treats NULLs as
     one value).
     """
     return (
         feed.groupBy(*PAYLOAD)
-        .agg(F.min_by(F.struct("feed_seq", "arrived_at"), F.col("feed_seq")).alias("_first"))
+        .agg(
+            F.min_by(F.struct("feed_seq", "arrived_at"), F.col("feed_seq")).alias("_first"),
+            F.count(F.lit(1)).alias("deliveries"),
+        )
         .select(
             *PAYLOAD,
             F.col("_first.feed_seq").alias("first_feed_seq"),
             F.col("_first.arrived_at").alias("first_arrived_at"),
+            "deliveries",
         )
     )
 
@@ -54,10 +60,14 @@ def duplicate_delivery_report(feed: DataFrame) -> DataFrame:
     """Sale lines whose payload an earlier line already delivered.
 
     For each repeat: the first delivery's ``feed_seq`` and the whole seconds
-    between the two arrivals, rounded down.
+    between the two arrivals, rounded down. Only payloads delivered more
+    than once are joined back to the feed, through a broadcast when that set
+    is small enough.
     """
-    firsts = first_deliveries(feed)
-    joined = feed.alias("d").join(firsts.alias("f"), _same_payload("d", "f"))
+    repeated = broadcast_if_small(
+        first_deliveries(feed).filter(F.col("deliveries") > 1).drop("deliveries")
+    )
+    joined = feed.alias("d").join(repeated.alias("f"), _same_payload("d", "f"))
     repeats = joined.filter(F.col("d.feed_seq") > F.col("f.first_feed_seq"))
     delay_micros = F.unix_micros(F.col("d.arrived_at")) - F.unix_micros(
         F.col("f.first_arrived_at")

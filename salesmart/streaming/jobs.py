@@ -65,8 +65,9 @@ class StreamRun:
         return f"{self.root}/{name}"
 
 
-def _new_run(spark: SparkSession, job: str) -> StreamRun:
-    return StreamRun(run_dir(spark, job))
+def _new_run(spark: SparkSession, job: str, run_root: str | None = None) -> StreamRun:
+    """The run folder: ``run_root`` to continue an earlier run, else a new one."""
+    return StreamRun(run_root or run_dir(spark, job))
 
 
 def _feed(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None,
@@ -94,14 +95,16 @@ def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str, name: str) ->
 
 
 def enrich_sale_stream(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1,
+    feed_glob: str = FEED_FILE, run_root: str | None = None,
 ) -> DataFrame:
     """Continuously enrich arriving sale lines; the final output equals enrich_sales.
 
     The file sink and the checkpoint together give exactly-once output
-    across restarts.
+    across restarts: started again with the same ``run_root``, the query
+    processes only files that arrived since.
     """
-    run = _new_run(spark, "enrich_sale_stream")
+    run = _new_run(spark, "enrich_sale_stream", run_root)
     enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
                              _products(spark, base_dir))
     query = (
@@ -398,7 +401,8 @@ def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
 
 
 def load_sale_stream(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1,
+    feed_glob: str = FEED_FILE, run_root: str | None = None,
 ) -> DataFrame:
     """Store enriched sales from the live feed in fact_sales, replay-safe.
 
@@ -406,10 +410,11 @@ def load_sale_stream(
     lines go to ``rejects_sales``, and facts are written under partition
     (load_batch, order_year) with dynamic overwrite. Keys continue from the
     row counts that earlier batches recorded in ``fact_load_ledger``, so a
-    replayed batch rewrites the same rows with the same keys. The stored
-    summaries are refreshed when the stream has caught up.
+    replayed batch rewrites the same rows with the same keys, and a restart
+    with the same ``run_root`` continues with the files not yet loaded. The
+    stored summaries are refreshed when the stream has caught up.
     """
-    run = _new_run(spark, "load_sale_stream")
+    run = _new_run(spark, "load_sale_stream", run_root)
     wh = Warehouse(spark, run.side("warehouse"))
     query = (
         _feed(spark, base_dir, max_files_per_trigger, feed_glob)

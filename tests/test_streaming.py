@@ -115,3 +115,25 @@ def test_replayed_load_batch_adds_nothing(spark, sf0001):
     assert sorted(map(tuple, after.collect())) == snapshot
     ids = [k for _, k in snapshot]
     assert len(ids) == len(set(ids))
+
+
+def test_restart_continues_without_loss_or_repeats(spark, sf001, scratch_dir):
+    feed = pq.read_table(f"{sf001}/sale_feed.parquet").sort_by("feed_seq")
+    half = feed.num_rows // 2
+    folder = f"{scratch_dir}/feed"
+    os.makedirs(folder)
+    shutil.copy(f"{sf001}/product_master.parquet", f"{folder}/product_master.parquet")
+    pq.write_table(feed.slice(0, half), f"{folder}/sale_feed-0.parquet")
+    enrich_root, load_root = f"{scratch_dir}/enrich", f"{scratch_dir}/load"
+    glob = "sale_feed-*.parquet"
+    first = jobs.enrich_sale_stream(spark, folder, feed_glob=glob, run_root=enrich_root).count()
+    jobs.load_sale_stream(spark, folder, feed_glob=glob, run_root=load_root)
+    # The second file arrives after the first run stopped.
+    pq.write_table(feed.slice(half), f"{folder}/sale_feed-1.parquet")
+    enriched = jobs.enrich_sale_stream(spark, folder, feed_glob=glob, run_root=enrich_root)
+    facts = jobs.load_sale_stream(spark, folder, feed_glob=glob, run_root=load_root)
+    assert 0 < first < enriched.count()
+    assert_same(enriched, sf001, sql.ENRICH_SALE_STREAM_SQL)
+    assert facts.select("fact_sales_id").distinct().count() == facts.count()
+    expected = batch_sql.MISSING_DATE_SALES_SQL.replace("WHERE order_date IS NULL", "")
+    assert_same(facts.drop("fact_sales_id"), sf001, expected)
