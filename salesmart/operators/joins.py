@@ -148,17 +148,32 @@ def product_keys(valid_rows: DataFrame) -> DataFrame:
     return valid_rows.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
 
 
+def check_foreign_key(
+    facts: DataFrame, dimension: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split facts into (valid, orphans) by whether ``key`` exists in the dimension.
+
+    Orphans carry a non-NULL key the dimension lacks; a NULL key is valid,
+    as a nullable foreign key is. The dimension's distinct keys are
+    broadcast when small enough.
+    """
+    keys = broadcast_if_small(
+        dimension.filter(F.col(key).isNotNull()).select(key).distinct()
+    )
+    present = facts.filter(F.col(key).isNotNull())
+    orphans = present.join(keys, key, "left_anti").select(*facts.columns)
+    known = present.join(keys, key, "left_semi").select(*facts.columns)
+    valid = known.unionByName(facts.filter(F.col(key).isNull()))
+    return valid, orphans
+
+
 def check_product_keys(feed: DataFrame, valid_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split sale lines into (valid, orphans) by the product dimension.
 
     Orphans name a product with no valid row. A NULL product is not an
     orphan: such lines stay with the valid ones.
     """
-    keys = broadcast_if_small(product_keys(valid_rows))
-    orphans = feed.filter(F.col("product_id").isNotNull()).join(keys, "product_id", "left_anti")
-    known = feed.filter(F.col("product_id").isNotNull()).join(keys, "product_id", "left_semi")
-    valid = known.unionByName(feed.filter(F.col("product_id").isNull()))
-    return valid, orphans
+    return check_foreign_key(feed, valid_rows, "product_id")
 
 
 def with_known_product(feed: DataFrame, valid_rows: DataFrame) -> DataFrame:

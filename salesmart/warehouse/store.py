@@ -119,3 +119,35 @@ class Warehouse:
             return False
         self.write(df, table, mode="overwrite", partition_by=partition_by)
         return True
+
+
+def create_star_schema(
+    spark: SparkSession, root: str, database: str = "sales_dw", replace: bool = False
+) -> Warehouse:
+    """Create the warehouse database and its empty star-schema tables.
+
+    ``dim_products`` and ``dim_customers`` are written empty and
+    ``fact_sales`` is declared in the catalog, partitioned by order year,
+    when missing. With ``replace`` the dimensions are overwritten with empty
+    tables and every fact partition is replaced by none.
+    """
+    wh = Warehouse(spark, root, database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for table, schema in STAR_SCHEMA.items():
+        if replace or not wh.exists(table):
+            wh.write(spark.createDataFrame([], schema), table, mode="overwrite")
+    facts = T.StructType(FACT_SALES.fields + [T.StructField("order_year", T.IntegerType())])
+    if replace and wh.exists("fact_sales"):
+        (
+            spark.createDataFrame([], facts)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("order_year")
+            .parquet(wh.path("fact_sales"))
+        )
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in facts.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS `{database}`.`fact_sales` ({columns}) USING parquet "
+        f"PARTITIONED BY (order_year) LOCATION '{wh.path('fact_sales')}'"
+    )
+    return wh

@@ -78,3 +78,26 @@ def test_manifest_skips_recorded_files(spark, sf0001, scratch_dir):
     again = loads.incremental_file_load(lines, master, wh)
     assert again.count() == manifest.count()
     assert wh.read("file_facts").count() == facts_all > facts_one
+
+
+def test_star_schema_is_created_empty(spark, scratch_dir):
+    from salesmart.warehouse.store import create_star_schema
+
+    wh = create_star_schema(spark, f"{scratch_dir}/wh", database="star_schema_case")
+    for table in ("dim_products", "dim_customers", "fact_sales"):
+        assert not wh.has_rows(table)
+    facts = spark.table("star_schema_case.fact_sales")
+    assert facts.count() == 0 and "amount" in facts.columns and "order_year" in facts.columns
+    assert spark.table("star_schema_case.dim_products").count() == 0
+
+
+def test_foreign_key_check_keeps_null_keys_valid(spark):
+    from salesmart.operators.joins import check_foreign_key
+
+    # Made-up facts and customers: one known, one unknown, one NULL key.
+    facts = spark.createDataFrame([(1, 100), (2, 999), (3, None)], "feed_seq long, customer_id long")
+    customers = spark.createDataFrame([(100,), (100,), (101,)], "customer_id long")
+    valid, orphans = check_foreign_key(facts, customers, "customer_id")
+    assert sorted(r.feed_seq for r in valid.collect()) == [1, 3]
+    assert [r.feed_seq for r in orphans.collect()] == [2]
+    assert valid.columns == facts.columns == orphans.columns
