@@ -3,13 +3,11 @@
 from salesmart.functions.dates import (
     epoch_ntz,
     hour_floor,
-    instant_epoch_micros,
     is_zero_date,
     ntz_epoch_seconds,
     order_time_from_parts,
     order_time_parts,
     parse_order_time,
-    utc_wall_clock,
     with_order_time,
 )
 from salesmart.functions.text import (
@@ -30,7 +28,6 @@ __all__ = [
     "compared_name",
     "epoch_ntz",
     "hour_floor",
-    "instant_epoch_micros",
     "is_zero_date",
     "ntz_epoch_seconds",
     "order_time_from_parts",
@@ -40,6 +37,5 @@ __all__ = [
     "store_id_missing",
     "strict_integer",
     "too_long",
-    "utc_wall_clock",
     "with_order_time",
 ]

@@ -21,8 +21,6 @@ ORDER_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2
 # are repaired to the epoch.
 ZERO_DATES = ("00-00-0000 00:00:00", "0000-00-00 00:00:00")
 
-MICROS_PER_SECOND = 1_000_000
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,8 +44,8 @@ _EPOCH_TEXT = "01/01/1970 00:00"
 def order_time_parts(text: str | Column) -> Column:
     """The five numbers of a raw date text's matched start, as strings.
 
-    Month, day, year, hour and minute; an empty array element set when the
-    text does not match. All-zero dates read as the epoch.
+    Month, day, year and hour, minute; a single empty string when the text
+    does not match. All-zero dates read as the epoch.
     """
     t = _col(text)
     source = F.when(is_zero_date(t), F.lit(_EPOCH_TEXT)).otherwise(t)
@@ -107,11 +105,6 @@ def ntz_epoch_seconds(ts: str | Column) -> Column:
     return F.unix_seconds(_as_utc_instant(ts))
 
 
-def instant_epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of an instant (TIMESTAMP)."""
-    return F.unix_micros(_col(ts))
-
-
 def hour_floor(ts: str | Column) -> Column:
     """Start of the clock hour of a zone-free timestamp, zone-free.
 
@@ -119,22 +112,3 @@ def hour_floor(ts: str | Column) -> Column:
     """
     text = F.substring(_col(ts).cast("string"), 1, 13)
     return F.concat(text, F.lit(":00:00")).cast("timestamp_ntz")
-
-
-def utc_wall_clock(ts: str | Column) -> Column:
-    """An instant read as a UTC wall-clock time, zone-free."""
-    micros = F.unix_micros(_col(ts))
-    days = F.floor(micros / F.lit(86400 * MICROS_PER_SECOND)).cast("int")
-    rest = micros - days.cast("long") * F.lit(86400 * MICROS_PER_SECOND)
-    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
-    seconds = (rest % F.lit(60 * MICROS_PER_SECOND)).cast("decimal(20,0)") / F.lit(
-        MICROS_PER_SECOND
-    )
-    return F.make_timestamp_ntz(
-        F.year(day),
-        F.month(day),
-        F.dayofmonth(day),
-        (rest / F.lit(3600 * MICROS_PER_SECOND)).cast("int"),
-        ((rest / F.lit(60 * MICROS_PER_SECOND)) % 60).cast("int"),
-        seconds.cast("decimal(16,6)"),
-    )

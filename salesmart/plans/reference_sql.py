@@ -673,16 +673,16 @@ SELECT feed_seq, CAST(line_no AS INTEGER) AS line_no, text FROM labelled
 
 FREQUENT_PRODUCT_PAIRS_SQL = f"""
 WITH {SALES_CTES},
-n AS (SELECT count(DISTINCT order_id) AS orders FROM facts),
 baskets AS (SELECT DISTINCT order_id, product_id FROM facts WHERE product_id IS NOT NULL),
 pairs AS (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
     FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
     GROUP BY ALL
 )
-SELECT product_a, product_b, pairs.orders, pairs.orders / n.orders AS support
-FROM pairs, n
-WHERE pairs.orders >= 2 AND pairs.orders >= 0.001 * n.orders
+SELECT product_a, product_b, orders,
+       orders / (SELECT count(DISTINCT order_id) FROM facts) AS support
+FROM pairs
+WHERE orders >= 2 AND orders >= 0.001 * (SELECT count(DISTINCT order_id) FROM facts)
 """
 
 EXACT_DISTINCT_CUSTOMERS_SQL = f"""

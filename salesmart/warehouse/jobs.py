@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import loads as outcome_ops
 from salesmart.operators.cleansing import valid_product_rows
 from salesmart.plans.inputs import SalesInputs
 from salesmart.session import run_dir
@@ -69,7 +68,7 @@ def materialize_customer_store_sales(spark: SparkSession, base_dir: str) -> Data
 
 
 def upsert_product_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    """current_products after merging the master as deliveries, one per publication year.
+    """The current-products table after merging the master, one delivery per publication year.
 
     The master rows are delivered in the order they were published; each
     year's rows form one delivery, merged in year order.
@@ -91,11 +90,3 @@ def upsert_product_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
             "store_name",
         )
     return table
-
-
-def load_control_totals_after_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Control totals computed from the staged outcomes of a batch load."""
-    inputs = SalesInputs(spark, base_dir)
-    wh = new_warehouse(spark, "load_control_totals")
-    outcomes = loads.stage_line_outcomes(inputs.pos_file_lines, inputs.product_master, wh)
-    return outcome_ops.load_control_totals(outcomes)

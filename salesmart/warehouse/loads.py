@@ -171,11 +171,6 @@ def refresh_summaries(wh: Warehouse, facts: DataFrame, valid_rows: DataFrame) ->
         materialize_summary(wh, name, facts, valid_rows)
 
 
-def current_products(valid_rows: DataFrame) -> DataFrame:
-    """Per product, the cleaned values of its valid row with the largest md_row."""
-    return winning_product_rows(valid_rows)
-
-
 def merge_product_delivery(wh: Warehouse, delivery: DataFrame, table: str = "current_products") -> DataFrame:
     """Merge one master delivery (valid rows) into the current-products table.
 
