@@ -39,7 +39,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     group would otherwise be parsed by a single task. Large inputs already
     scan into many partitions and are returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
