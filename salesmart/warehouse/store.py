@@ -64,6 +64,10 @@ class Warehouse:
         """Name the table in the catalog (an external table over its folder)."""
         name = f"`{self.database}`.`{table}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            if self._location(name) != self._normalized(self.path(table)):
+                # The name belonged to another warehouse folder: point it here.
+                self.spark.sql(f"DROP TABLE {name}")
         if not self.spark.catalog.tableExists(f"{self.database}.{table}"):
             self.spark.catalog.createTable(name, path=self.path(table), source="parquet")
         try:
@@ -72,6 +76,17 @@ class Warehouse:
             pass
         self.spark.catalog.refreshTable(name)
 
+    def _location(self, name: str) -> str | None:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        for row in rows:
+            if row[0] == "Location":
+                return self._normalized(row[1])
+        return None
+
+    @staticmethod
+    def _normalized(path: str) -> str:
+        return path.removeprefix("file:").replace("///", "/").rstrip("/")
+
     # ------------------------------------------------------------- read/write
 
     def exists(self, table: str) -> bool:

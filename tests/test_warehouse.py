@@ -101,3 +101,12 @@ def test_foreign_key_check_keeps_null_keys_valid(spark):
     assert sorted(r.feed_seq for r in valid.collect()) == [1, 3]
     assert [r.feed_seq for r in orphans.collect()] == [2]
     assert valid.columns == facts.columns == orphans.columns
+
+
+def test_catalog_names_follow_the_latest_warehouse(spark, sf0001, scratch_dir):
+    master = read_product_master(spark, sf0001)
+    first = Warehouse(spark, f"{scratch_dir}/one", database="relocated_case")
+    second = Warehouse(spark, f"{scratch_dir}/two", database="relocated_case")
+    loads.load_product_master(master.limit(3), first)
+    loads.load_product_master(master, second)
+    assert spark.table("relocated_case.dim_products").count() == second.read("dim_products").count()
