@@ -67,15 +67,17 @@ def estimated_size_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its estimated size is within the limit.
 
-    Otherwise ``df`` is returned unchanged and the planner picks a shuffled
-    join, which adaptive execution can still turn into a broadcast once the
-    real size is known, or split when a key is skewed.
+    The limit defaults to ``BROADCAST_LIMIT_BYTES``. Otherwise ``df`` is
+    returned unchanged and the planner picks a shuffled join, which adaptive
+    execution can still turn into a broadcast once the real size is known,
+    or split when a key is skewed.
     """
+    limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
     size = estimated_size_bytes(df)
-    if size is not None and size <= limit_bytes:
+    if size is not None and size <= limit:
         return F.broadcast(df)
     return df
 

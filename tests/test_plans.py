@@ -61,3 +61,24 @@ def test_facts_never_meet_in_one_partition(spark, sf001):
 def test_top_k_is_distributed(spark, sf001):
     plan = plan_text(jobs.top_customers(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_large_product_side_falls_back_to_a_shuffled_join(spark, sf001, monkeypatch):
+    from salesmart.operators import joins
+    from salesmart.plans import reference_sql as sql
+    from tests.compare import assert_same
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        enriched = jobs.enrich_sales(spark, sf001)
+        plan = plan_text(enriched)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert_same(enriched, sf001, sql.ENRICH_SALES_SQL)
+        assert_same(jobs.supplier_sales_drilldown(spark, sf001), sf001,
+                    sql.SUPPLIER_SALES_DRILLDOWN_SQL, ordered=True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
