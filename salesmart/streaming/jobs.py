@@ -29,7 +29,7 @@ from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.schemas import SALE_FEED
 from salesmart.session import run_dir, shared_dir
 from salesmart.sources.join_text import join_result_lines, write_join_result_text
-from salesmart.sources.tables import read_product_master
+from salesmart.sources.tables import read_product_master, spread_small_scan
 from salesmart.streaming import customers
 from salesmart.streaming.feed import enrich_stream, product_snapshot, stream_sale_feed
 from salesmart.streaming.sinks import (
@@ -288,6 +288,7 @@ def stream_top_products_per_day(
 
 def _dedupe_batch(spark: SparkSession, folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread_small_scan(batch)
         firsts = (
             batch.groupBy(*PAYLOAD)
             .agg(F.min_by(F.struct(*batch.columns), F.col("feed_seq")).alias("_r"))
@@ -340,7 +341,9 @@ def upsert_customer_dimension(
     run = _new_run(spark, "upsert_customer_dimension")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        customers.merge_customer_batch(spark, run.output, clean_sale_feed(batch), batch_id)
+        customers.merge_customer_batch(
+            spark, run.output, clean_sale_feed(spread_small_scan(batch)), batch_id
+        )
 
     query = (
         _feed(spark, base_dir, max_files_per_trigger, feed_glob)
@@ -359,7 +362,7 @@ def upsert_customer_dimension(
 
 def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_sale_feed(batch).persist()
+        clean = clean_sale_feed(spread_small_scan(batch)).persist()
         # Master data is re-read every batch, so products published between
         # batches match the sales of later batches.
         products = _products(spark, base_dir)
