@@ -14,6 +14,25 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Session settings the jobs are designed for on a cluster: adaptive
+# execution re-plans joins from measured sizes, splits skewed join
+# partitions (a hot product or customer) and coalesces small shuffle
+# partitions; scans and shuffles aim at partitions of about 256 MB; large
+# streaming state lives in RocksDB instead of executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+# Target bytes of input per shuffle partition when sizing a job.
+PARTITION_BYTES = 256 * 1024 * 1024
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally if missing.
@@ -58,3 +77,15 @@ def store_table(df, job: str, table: str):
     path = f"{run_dir(spark, job)}/{table}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def with_cluster_settings(builder):
+    """A SparkSession builder with ``CLUSTER_SETTINGS`` applied."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Shuffle partitions for an input size: about 256 MB each, at least one per core."""
+    return max(cores, -(-input_bytes // PARTITION_BYTES))

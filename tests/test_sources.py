@@ -84,3 +84,10 @@ def test_order_date_dimension_covers_whole_years(spark, sf0001):
     years = {r.year for r in dim.select("year").distinct().collect()}
     assert years == {2018, 2019, 2020}
     assert dim.count() == 365 + 365 + 366
+
+
+def test_shuffle_partitions_follow_input_size():
+    from salesmart.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 8
+    assert shuffle_partitions_for(100 * 2**40, 8000) == 409600
