@@ -1,8 +1,8 @@
 """Joins of sales with product master data.
 
 Sales are the large, growing side; the product side is one row per product
-or per product row. Product 7-like hot keys (one product on a large share of
-lines) make a shuffled join on ``product_id`` skewed, so the product side is
+or per product row. A hot product (one product on a large share of lines)
+makes a shuffled join on ``product_id`` skewed, so the product side is
 broadcast whenever its estimated size is under a checked limit. Above the
 limit the planner's sort-merge join is kept and adaptive execution splits
 skewed partitions at run time.
