@@ -46,6 +46,10 @@ from salesmart.warehouse.store import Warehouse
 # Name of the feed's file inside an input folder of raw tables.
 FEED_FILE = "sale_feed.parquet"
 
+# Intake cap of one micro-batch, in files: large enough to keep a cluster
+# busy, small enough that a backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 @dataclass
 class StreamRun:
@@ -95,7 +99,7 @@ def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str, name: str) ->
 
 
 def enrich_sale_stream(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     feed_glob: str = FEED_FILE, run_root: str | None = None,
 ) -> DataFrame:
     """Continuously enrich arriving sale lines; the final output equals enrich_sales.
@@ -132,7 +136,7 @@ def _throughput(lines: DataFrame, window: str) -> DataFrame:
 
 def stream_arrival_throughput(
     spark: SparkSession, base_dir: str, window: str = "5 seconds",
-    max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
 ) -> DataFrame:
     """Arriving sale lines per fixed window of arrival time (the arrival rate)."""
     run = _new_run(spark, "stream_arrival_throughput")
@@ -144,7 +148,7 @@ def stream_arrival_throughput(
 
 def stream_service_throughput(
     spark: SparkSession, base_dir: str, window: str = "5 seconds",
-    max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
 ) -> DataFrame:
     """Enriched sales per fixed window of arrival time (the join's service rate)."""
     run = _new_run(spark, "stream_service_throughput")
@@ -162,7 +166,7 @@ LATENESS_SECONDS = 2 * 3600
 
 def stream_units_per_store_hour(
     spark: SparkSession, base_dir: str, lateness_seconds: int = LATENESS_SECONDS,
-    max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
 ) -> DataFrame:
     """Hourly units per store by order time, counting lines at most 2 hours late.
 
@@ -238,7 +242,7 @@ def final_store_hours(
 
 
 def stream_supplier_running_totals(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
 ) -> DataFrame:
     """Running lines, units and money per supplier over the enriched feed."""
     run = _new_run(spark, "stream_supplier_running_totals")
@@ -257,7 +261,7 @@ def stream_supplier_running_totals(
 
 
 def stream_top_products_per_day(
-    spark: SparkSession, base_dir: str, k: int = 3, max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str, k: int = 3, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
 ) -> DataFrame:
     """Per order day, the ``k`` products with the most units, from the live feed.
 
@@ -309,7 +313,7 @@ def _dedupe_batch(spark: SparkSession, folder: str):
 
 
 def stream_dedupe_deliveries(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
 ) -> DataFrame:
     """The feed without repeated deliveries: the first arrival of each payload.
 
@@ -335,7 +339,7 @@ def stream_dedupe_deliveries(
 
 
 def upsert_customer_dimension(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
 ) -> DataFrame:
     """Merge customers of the arriving feed into dim_customers, batch by batch."""
     run = _new_run(spark, "upsert_customer_dimension")
@@ -404,7 +408,7 @@ def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
 
 
 def load_sale_stream(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = 1,
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     feed_glob: str = FEED_FILE, run_root: str | None = None,
 ) -> DataFrame:
     """Store enriched sales from the live feed in fact_sales, replay-safe.
@@ -436,7 +440,7 @@ def load_sale_stream(
 
 
 def write_join_result_stream(spark: SparkSession, base_dir: str, output: str,
-                             max_files_per_trigger: int | None = 1, feed_glob: str = FEED_FILE) -> None:
+                             max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE) -> None:
     """Write every enriched sale of the feed as twelve text lines, as a stream."""
     run = _new_run(spark, "write_join_result_stream")
     enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
