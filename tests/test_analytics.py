@@ -43,9 +43,13 @@ def test_approx_distinct_customers_within_five_percent(spark, folder):
         assert abs(approx[(store, year, month)] - n) <= 0.05 * n
 
 
-def test_amount_quantiles_within_rank_error(spark, sf001):
-    result = {r.store_id: r for r in jobs.approx_amount_quantiles_per_store(spark, sf001).collect()}
-    _, rows = duckdb_rows(sf001, sql.SALE_TOTALS_BY_STORE_SQL)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_amount_quantiles_within_rank_error(spark, folder):
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/{folder}"
+    result = {r.store_id: r for r in jobs.approx_amount_quantiles_per_store(spark, base).collect()}
+    _, rows = duckdb_rows(base, sql.SALE_TOTALS_BY_STORE_SQL)
     by_store: dict = {}
     for store, total in rows:
         by_store.setdefault(store, []).append(total)
@@ -79,8 +83,12 @@ def test_heavy_hitters_meet_their_bounds(spark, sf001, share):
         assert abs(estimate - exact[product]) <= 0.01 * exact[product]
 
 
-def test_frequent_pairs_match_reference_sql(spark, sf001):
-    assert_same(jobs.frequent_product_pairs(spark, sf001), sf001, sql.FREQUENT_PRODUCT_PAIRS_SQL)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_frequent_pairs_match_reference_sql(spark, folder):
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/{folder}"
+    assert_same(jobs.frequent_product_pairs(spark, base), base, sql.FREQUENT_PRODUCT_PAIRS_SQL)
 
 
 def _facts(spark, rows):
