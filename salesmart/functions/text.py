@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import MAX_TEXT_LENGTH
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 PRICE_LIMIT = 100_000_000
 
 

@@ -77,18 +77,14 @@ def date_attributes(days: DataFrame) -> DataFrame:
 
 
 def order_date_dimension(clean_feed: DataFrame) -> DataFrame:
-    """The date dimension covering every calendar year with a known order.
+    """The date dimension: every day of each calendar year with an order time.
 
-    Repaired zero dates (the epoch) are not orders and do not widen it.
+    Repaired zero dates are stored as the epoch, so its year is included when
+    they occur and every dated fact finds its day.
     """
-    known = clean_feed.filter(
-        F.col("order_date").isNotNull() & (F.year("order_date") > F.lit(1970))
-    )
-    bounds = known.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
-    spark = clean_feed.sparkSession
-    if bounds["lo"] is None:
-        return date_attributes(spark.range(0).select(F.current_date().alias("calendar_date")))
-    return build_date_dimension(spark, f"{bounds['lo'].year}-01-01", f"{bounds['hi'].year}-12-31")
+    years = clean_feed.select(F.year("order_date").alias("year")).filter("year is not null").distinct()
+    first, last = F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31))
+    return date_attributes(years.select(F.explode(F.sequence(first, last)).alias("calendar_date")))
 
 
 def customer_name_history(clean_feed: DataFrame) -> DataFrame:

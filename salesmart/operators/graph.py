@@ -4,8 +4,9 @@ Supplier ids and names are many-to-many: one id may be spelled two ways and
 one name may belong to several ids. Linking each id to each compared name it
 appears with and taking connected components gives one identity per
 supplier. Components are found by label propagation with DataFrame joins:
-every round moves the smallest label one hop through names, and each round's
-labels are checkpointed so lineage stays one round long.
+every round moves the smallest label one hop through names and then replaces
+each label by that label's own, so long chains take few rounds. Each round's
+labels are checkpointed, so lineage stays one round long.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ def supplier_name_edges(valid_rows: DataFrame) -> DataFrame:
     )
 
 
-def connected_supplier_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_supplier_labels(edges: DataFrame) -> DataFrame:
     """Per supplier id, the smallest supplier id reachable through shared names."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("supplier_id").distinct().withColumn("group_id", F.col("supplier_id"))
-    for _ in range(max_rounds):
+    while True:
         by_name = (
             edges.join(labels, "supplier_id")
             .groupBy("name_key")
@@ -44,6 +45,12 @@ def connected_supplier_labels(edges: DataFrame, max_rounds: int = 1000) -> DataF
             .agg(F.min("_name_group").alias("group_id"))
             .checkpoint(eager=True)
         )
+        further = moved.select(F.col("supplier_id").alias("group_id"), F.col("group_id").alias("_next"))
+        moved = (
+            moved.join(further, "group_id")
+            .select("supplier_id", F.col("_next").alias("group_id"))
+            .checkpoint(eager=True)
+        )
         changed = (
             moved.alias("n")
             .join(labels.alias("o"), "supplier_id")
@@ -54,7 +61,6 @@ def connected_supplier_labels(edges: DataFrame, max_rounds: int = 1000) -> DataF
         labels = moved
         if changed == 0:
             return labels
-    raise RuntimeError(f"supplier groups did not settle within {max_rounds} rounds")
 
 
 def supplier_identity_groups(valid_rows: DataFrame) -> DataFrame:

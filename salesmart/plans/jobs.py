@@ -383,6 +383,19 @@ def supplier_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.supplier_identity_groups(SalesInputs(spark, base_dir).valid_rows)
 
 
+def supplier_identity_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and money per supplier identity and year."""
+    inputs = SalesInputs(spark, base_dir)
+    return reports.supplier_identity_sales(
+        inputs.enriched, graph.supplier_identity_groups(inputs.valid_rows)
+    )
+
+
+def customer_store_loyalty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's main store and its share of the customer's units."""
+    return reports.customer_store_loyalty(SalesInputs(spark, base_dir).enriched)
+
+
 def lookup_products_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw master rows of exactly the products the sale feed names."""
     inputs = SalesInputs(spark, base_dir)

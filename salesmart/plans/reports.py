@@ -302,3 +302,51 @@ def supplier_cumulative_units(enriched: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return monthly.withColumn("year_to_date", F.sum("units").over(to_date).cast("long"))
+
+
+def supplier_identity_sales(enriched: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sales, units and money per supplier identity group and year.
+
+    ``groups`` maps supplier ids to their group; an id without one is a group
+    of its own, and sales without a supplier id form the NULL group.
+    """
+    per_supplier = enriched.groupBy("supplier_id", F.year("order_date").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("sale_lines"),
+        F.coalesce(F.sum("quantity_ordered"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("total_sale"), F.lit(0)).alias("revenue"),
+    )
+    return (
+        per_supplier.join(groups.select("supplier_id", "group_id"), "supplier_id", "left")
+        .groupBy(F.coalesce("group_id", "supplier_id").alias("group_id"), "order_year")
+        .agg(
+            F.sum("sale_lines").alias("sale_lines"),
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        )
+    )
+
+
+def customer_store_loyalty(enriched: DataFrame) -> DataFrame:
+    """Per customer, the store with most of their units and its share of all of them.
+
+    Ties go to the smaller store id; the share is NULL without any units.
+    """
+    per_store = (
+        enriched.filter(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("customer_id", "store_id")
+        .agg(F.coalesce(F.sum("quantity_ordered"), F.lit(0)).cast("long").alias("store_units"))
+    )
+    best = F.max(F.struct("store_units", (-F.col("store_id")).alias("_place"), "store_id"))
+    return (
+        per_store.groupBy("customer_id")
+        .agg(best.alias("_best"), F.sum("store_units").alias("total_units"))
+        .select(
+            "customer_id",
+            F.col("_best.store_id").cast("long").alias("store_id"),
+            "_best.store_units",
+            "total_units",
+            F.when(
+                F.col("total_units") != 0, F.col("_best.store_units") / F.col("total_units")
+            ).alias("share"),
+        )
+    )

@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import TRANSACTION_FIELDS
 
-# A comma separates fields only when an even number of double quotes follows
-# it up to the end of the line, i.e. when it is outside a quoted value.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def without_trailing_cr(line: str | Column) -> Column:
     """The line with one trailing carriage return removed."""
     c = F.col(line) if isinstance(line, str) else line
@@ -35,10 +30,17 @@ def split_fields(text: str | Column) -> Column:
     """Array of the comma-separated fields of a line, quotes removed.
 
     A field wrapped in double quotes loses them and a doubled quote inside it
-    becomes one quote. Fields are not trimmed; an empty field is NULL.
+    becomes one quote. Fields are not trimmed; an empty field is NULL. After a
+    quote that is never closed, commas belong to the value.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.transform(F.split(c, FIELD_SEPARATOR, -1), _unquote)
+    # Pieces with an even index lie outside quotes; a line holds no line break,
+    # so that can stand for the commas there.
+    pieces = F.transform(
+        F.split(c, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece),
+    )
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), _unquote)
 
 
 def parse_transaction_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:

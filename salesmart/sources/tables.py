@@ -30,21 +30,3 @@ def read_sale_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_pos_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text lines of the delivered transaction files."""
     return spark.read.schema(POS_FILE_LINES).parquet(table_path(base_dir, "pos_file_lines"))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
-
-    Parsing and cleansing are CPU-bound, so a table stored as one large row
-    group would otherwise be parsed by a single task. Large inputs already
-    scan into many partitions and are returned unchanged, without a shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df

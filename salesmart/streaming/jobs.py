@@ -29,7 +29,7 @@ from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.schemas import SALE_FEED
 from salesmart.session import run_dir, shared_dir
 from salesmart.sources.join_text import join_result_lines, write_join_result_text
-from salesmart.sources.tables import read_product_master, spread_small_scan
+from salesmart.sources.tables import read_product_master
 from salesmart.streaming import customers
 from salesmart.streaming.feed import enrich_stream, product_snapshot, stream_sale_feed
 from salesmart.streaming.sinks import (
@@ -43,8 +43,8 @@ from salesmart.streaming.sinks import (
 from salesmart.warehouse.loads import refresh_summaries
 from salesmart.warehouse.store import Warehouse
 
-# Name of the feed's file inside an input folder of raw tables.
-FEED_FILE = "sale_feed.parquet"
+# The feed inside an input folder of raw tables: one file or a folder of part files.
+FEED_FILE = "sale_feed.parquet*"
 
 # Intake cap of one micro-batch, in files: large enough to keep a cluster
 # busy, small enough that a backlog is worked off in bounded batches.
@@ -292,7 +292,6 @@ def stream_top_products_per_day(
 
 def _dedupe_batch(spark: SparkSession, folder: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_small_scan(batch)
         firsts = (
             batch.groupBy(*PAYLOAD)
             .agg(F.min_by(F.struct(*batch.columns), F.col("feed_seq")).alias("_r"))
@@ -346,7 +345,7 @@ def upsert_customer_dimension(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         customers.merge_customer_batch(
-            spark, run.output, clean_sale_feed(spread_small_scan(batch)), batch_id
+            spark, run.output, clean_sale_feed(batch), batch_id
         )
 
     query = (
@@ -366,7 +365,7 @@ def upsert_customer_dimension(
 
 def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_sale_feed(spread_small_scan(batch)).persist()
+        clean = clean_sale_feed(batch).persist()
         # Master data is re-read every batch, so products published between
         # batches match the sales of later batches.
         products = _products(spark, base_dir)
@@ -394,9 +393,7 @@ def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
             .partitionBy("load_batch", "order_year")
             .parquet(wh.path("fact_sales"))
         )
-        loaded = spark.read.parquet(wh.path("fact_sales")).filter(
-            F.col("load_batch") == F.lit(batch_id)
-        ).count()
+        loaded = numbered.count()
         write_batch(
             spark.createDataFrame([(batch_id, loaded)], "batch_id long, rows long"),
             wh.path("fact_load_ledger"),

@@ -82,8 +82,9 @@ def test_date_dimension_of_2019(spark):
 def test_order_date_dimension_covers_whole_years(spark, sf0001):
     dim = jobs.date_dimension(spark, sf0001)
     years = {r.year for r in dim.select("year").distinct().collect()}
-    assert years == {2018, 2019, 2020}
-    assert dim.count() == 365 + 365 + 366
+    # Repaired zero dates are facts of 1970-01-01.
+    assert years == {1970, 2018, 2019, 2020}
+    assert dim.count() == 365 + 365 + 365 + 366
 
 
 def test_shuffle_partitions_follow_input_size():
@@ -91,3 +92,15 @@ def test_shuffle_partitions_follow_input_size():
 
     assert shuffle_partitions_for(0, 8) == 8
     assert shuffle_partitions_for(100 * 2**40, 8000) == 409600
+
+
+def test_fields_of_lines_with_stray_quotes(spark):
+    from salesmart.sources.csv_lines import split_fields
+
+    lines = ['1,"a, ""b""",2', '1,O"Neil,M,2', '"' * 20_000 + ",x", "a,,"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    rows = [r[0] for r in df.select(split_fields("line")).collect()]
+    assert rows[0] == ["1", 'a, "b"', "2"]
+    assert rows[1] == ["1", 'O"Neil,M,2']
+    assert rows[2][1] == "x"
+    assert rows[3] == ["a", None, None]

@@ -137,3 +137,17 @@ def test_restart_continues_without_loss_or_repeats(spark, sf001, scratch_dir):
     assert facts.select("fact_sales_id").distinct().count() == facts.count()
     expected = batch_sql.MISSING_DATE_SALES_SQL.replace("WHERE order_date IS NULL", "")
     assert_same(facts.drop("fact_sales_id"), sf001, expected)
+
+
+def test_feed_may_be_a_folder_of_part_files(spark, sf0001, scratch_dir):
+    spark.read.parquet(f"{sf0001}/sale_feed.parquet").repartition(3).write.parquet(
+        f"{scratch_dir}/sale_feed.parquet"
+    )
+    spark.read.parquet(f"{sf0001}/product_master.parquet").write.parquet(
+        f"{scratch_dir}/product_master.parquet"
+    )
+    one_file, parts = (
+        sorted(r.feed_seq for r in jobs.enrich_sale_stream(spark, folder).select("feed_seq").collect())
+        for folder in (sf0001, scratch_dir)
+    )
+    assert one_file and one_file == parts
