@@ -198,19 +198,16 @@ def product_versions_as_of(valid_rows: DataFrame) -> DataFrame:
     per_time = (
         valid_rows.filter(F.col("product_id").isNotNull())
         .groupBy("product_id", "published_at")
-        .agg(F.max("md_row").alias("_top"))
+        .agg(F.max(F.struct("md_row", *PRODUCT_ATTRIBUTES)).alias("_top"))
     )
     by_time = Window.partitionBy("product_id").orderBy("published_at")
-    intervals = per_time.select(
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_time.select(
         "product_id",
         F.col("published_at").alias("valid_from"),
         F.lead("published_at").over(by_time).alias("valid_to"),
-        F.max("_top")
-        .over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("md_row"),
-    )
-    rows = valid_rows.select("md_row", *PRODUCT_ATTRIBUTES)
-    return intervals.join(broadcast_if_small(rows), "md_row")
+        F.max("_top").over(so_far).alias("_winner"),
+    ).select("product_id", "valid_from", "valid_to", "_winner.*")
 
 
 def enrich_sales_as_of_arrival(clean_feed: DataFrame, valid_rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators.cleansing import clean_sale_feed, valid_product_rows
 from salesmart.operators.joins import enrich_sales, sale_facts, star_join
 from salesmart.sources.tables import (
+    read_customer_master,
     read_pos_file_lines,
     read_product_master,
     read_sale_feed,
@@ -39,6 +40,10 @@ class SalesInputs:
     def pos_file_lines(self) -> DataFrame:
         return read_pos_file_lines(self.spark, self.base_dir)
 
+    @cached_property
+    def customer_master(self) -> DataFrame:
+        return read_customer_master(self.spark, self.base_dir)
+
     @cached_property
     def valid_rows(self) -> DataFrame:
         """Cleaned product master rows that can be stored."""

@@ -22,7 +22,8 @@ from salesmart.operators import (
     sketches,
 )
 from salesmart.sources import dimension_lookup, join_text
-from salesmart.plans import analytics, reports
+from salesmart.operators.customer_ages import AGES_AS_OF, customer_ages
+from salesmart.plans import analytics, recommendations, reports
 from salesmart.plans.inputs import SalesInputs
 from salesmart.session import run_dir, store_table
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
@@ -396,6 +397,37 @@ def customer_store_loyalty(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_store_loyalty(SalesInputs(spark, base_dir).enriched)
 
 
+def store_sales_by_age_group(
+    spark: SparkSession, base_dir: str, as_of: str = AGES_AS_OF
+) -> DataFrame:
+    """Customers, units and money per store and ten-year age group."""
+    inputs = SalesInputs(spark, base_dir)
+    return reports.store_sales_by_age_group(
+        inputs.enriched, customer_ages(inputs.customer_master, as_of)
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each first-order month still buy in later months."""
+    return reports.customer_cohort_retention(SalesInputs(spark, base_dir).facts)
+
+
+def product_price_changes_vs_demand(
+    spark: SparkSession, base_dir: str, days: int = 30
+) -> DataFrame:
+    """Units sold before and after each product price change."""
+    inputs = SalesInputs(spark, base_dir)
+    history = dimensions.product_price_history(inputs.valid_rows)
+    return reports.product_price_changes_vs_demand(inputs.facts, history, days)
+
+
+def recommend_products(
+    spark: SparkSession, base_dir: str, k: int = 5, until: str | None = None
+) -> DataFrame:
+    """Products that each customer has not bought yet, best first."""
+    return recommendations.recommend_products(SalesInputs(spark, base_dir).enriched, k, until)
+
+
 def lookup_products_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw master rows of exactly the products the sale feed names."""
     inputs = SalesInputs(spark, base_dir)

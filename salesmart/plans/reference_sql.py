@@ -702,3 +702,72 @@ WITH {SALES_CTES}
 SELECT product_id, CAST(coalesce(sum(quantity_ordered), 0) AS BIGINT) AS units
 FROM facts GROUP BY product_id
 """
+
+# Each customer's latest readable birth date and age on the last day of 2019.
+CUSTOMER_AGE_CTES = r"""
+births AS (
+    SELECT customer_id, cm_row,
+           CASE WHEN regexp_full_match(trim(birth_date, ' '), '\d{4}-\d{2}-\d{2}')
+                THEN CAST(try_strptime(trim(birth_date, ' '), '%Y-%m-%d') AS DATE)
+                WHEN regexp_full_match(trim(birth_date, ' '), '\d{2}/\d{2}/\d{4}')
+                THEN CAST(try_strptime(trim(birth_date, ' '), '%m/%d/%Y') AS DATE) END AS born
+    FROM customer_master WHERE customer_id IS NOT NULL
+),
+ages AS (
+    SELECT customer_id,
+           CASE WHEN born <= DATE '2019-12-31'
+                THEN CAST(2019 - year(born) AS INTEGER) END AS age
+    FROM (SELECT customer_id, arg_max(born, cm_row) FILTER (WHERE born IS NOT NULL) AS born
+          FROM births GROUP BY customer_id)
+)"""
+
+STORE_SALES_BY_AGE_GROUP_SQL = f"""
+WITH {SALES_CTES}, {CUSTOMER_AGE_CTES}
+SELECT store_id, CAST(age // 10 * 10 AS INTEGER) AS age_from,
+       count(DISTINCT e.customer_id) AS customers,
+       CAST(coalesce(sum(quantity_ordered), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(total_sale), 0) AS DECIMAL(28,2)) AS revenue
+FROM enriched e LEFT JOIN ages a ON e.customer_id = a.customer_id
+GROUP BY ALL
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH {SALES_CTES},
+dated AS (
+    SELECT customer_id, order_date FROM facts
+    WHERE customer_id IS NOT NULL AND order_date <> TIMESTAMP '1970-01-01 00:00:00'
+),
+cohorts AS (
+    SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+    FROM dated GROUP BY customer_id
+),
+sizes AS (SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month,
+       CAST(date_diff('month', cohort_month, CAST(order_date AS DATE)) AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) / any_value(size) AS retention
+FROM dated JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY ALL
+"""
+
+PRODUCT_PRICE_CHANGES_VS_DEMAND_SQL = f"""
+WITH {SALES_CTES},
+versions AS (
+    SELECT product_id, md_row, published_at, product_price,
+           lag(product_price) OVER (PARTITION BY product_id ORDER BY published_at, md_row) AS old_price
+    FROM valid_rows WHERE product_id IS NOT NULL
+),
+changes AS (SELECT * FROM versions WHERE old_price <> product_price),
+sales AS (SELECT product_id, quantity_ordered, epoch_us(order_date) AS sold FROM facts)
+SELECT c.product_id, c.md_row, c.published_at AS changed_at, c.old_price,
+       c.product_price AS new_price,
+       CAST(coalesce(sum(quantity_ordered) FILTER (WHERE sold < epoch_us(published_at)), 0) AS BIGINT)
+           AS units_before,
+       CAST(coalesce(sum(quantity_ordered) FILTER (WHERE sold >= epoch_us(published_at)), 0) AS BIGINT)
+           AS units_after
+FROM changes c
+LEFT JOIN sales s ON s.product_id = c.product_id
+     AND sold >= epoch_us(published_at) - CAST(2592000000000 AS BIGINT)
+     AND sold < epoch_us(published_at) + CAST(2592000000000 AS BIGINT)
+GROUP BY ALL
+"""

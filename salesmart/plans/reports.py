@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import same_text_ignoring_case
+from salesmart.functions import epoch_ntz, ntz_epoch_seconds, same_text_ignoring_case
+from salesmart.operators.joins import broadcast_if_small
 
 REVENUE = "decimal(28,2)"
 
@@ -138,7 +139,7 @@ def top_weekend_products(facts: DataFrame, n: int = 5) -> DataFrame:
     return (
         weekend.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("total_sales"))
-        .orderBy(F.col("total_sales").desc(), F.col("product_id").asc())
+        .orderBy(F.col("total_sales").desc(), F.col("product_id").asc_nulls_last())
         .limit(n)
     )
 
@@ -350,3 +351,99 @@ def customer_store_loyalty(enriched: DataFrame) -> DataFrame:
             ).alias("share"),
         )
     )
+
+
+# ------------------------------------------------------- customers and prices
+
+
+def store_sales_by_age_group(enriched: DataFrame, ages: DataFrame) -> DataFrame:
+    """Customers, units and money per store and ten-year age group.
+
+    ``ages`` has one row per customer. Sales are summed per store and customer
+    before the ages are joined, so an account with a large share of all sales
+    is a few rows by then. Sales without a known age form the NULL group.
+    """
+    per_customer = enriched.groupBy("store_id", "customer_id").agg(
+        _units_or_zero(), _revenue_or_zero()
+    )
+    age_from = (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_from")
+    return (
+        per_customer.join(ages.select("customer_id", "age"), "customer_id", "left")
+        .groupBy("store_id", age_from)
+        .agg(
+            F.count("customer_id").alias("customers"),
+            F.sum("units").alias("units"),
+            F.sum("revenue").cast(REVENUE).alias("revenue"),
+        )
+    )
+
+
+def customer_cohort_retention(facts: DataFrame) -> DataFrame:
+    """Per month of first order, how many of its customers buy in each later month.
+
+    Repaired zero dates are no real order times and are left out, as are sales
+    without a date or customer.
+    """
+    month = F.trunc("order_date", "month").alias("_month")
+    active = (
+        facts.filter(F.col("customer_id").isNotNull() & (F.col("order_date") != epoch_ntz()))
+        .select("customer_id", month)
+        .distinct()
+    )
+    first = F.min("_month").over(Window.partitionBy("customer_id"))
+    months = 12 * (F.year("_month") - F.year("cohort_month")) + (
+        F.month("_month") - F.month("cohort_month")
+    )
+    counted = (
+        active.withColumn("cohort_month", first)
+        .groupBy("cohort_month", months.cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    started = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counted.withColumn("retention", F.col("customers") / started)
+
+
+def product_price_changes_vs_demand(
+    facts: DataFrame, history: DataFrame, days: int = 30
+) -> DataFrame:
+    """Units sold in the ``days`` before and after each product price change.
+
+    ``history`` holds the price versions of ``product_price_history``. A fact
+    counts for every change whose span holds its order time; changes without
+    sales keep their row.
+    """
+    by_time = Window.partitionBy("product_id").orderBy("valid_from", "md_row")
+    changes = (
+        history.withColumn("old_price", F.lag("product_price").over(by_time))
+        .withColumn("_version", F.row_number().over(by_time))
+        .filter(F.col("_version") > 1)
+        .select(
+            "product_id", "md_row", F.col("valid_from").alias("changed_at"), "old_price",
+            F.col("product_price").alias("new_price"),
+        )
+    )
+    span = days * 24 * 3600 * 1_000_000
+    sales = facts.filter(F.col("order_date").isNotNull()).select(
+        F.col("product_id").alias("_product"),
+        "quantity_ordered",
+        (ntz_epoch_seconds("order_date") * 1_000_000).alias("_sold"),
+    )
+    points = changes.select("product_id", "md_row", F.unix_micros("changed_at").alias("_changed"))
+    near = sales.join(
+        broadcast_if_small(points),
+        (F.col("_product") == F.col("product_id"))
+        & (F.col("_sold") >= F.col("_changed") - span)
+        & (F.col("_sold") < F.col("_changed") + span),
+    )
+    before = F.col("_sold") < F.col("_changed")
+    units = near.groupBy("md_row").agg(
+        F.sum(F.when(before, F.col("quantity_ordered"))).alias("_before"),
+        F.sum(F.when(~before, F.col("quantity_ordered"))).alias("_after"),
+    )
+    return changes.join(units, "md_row", "left").select(
+        "product_id", "md_row", "changed_at", "old_price", "new_price",
+        F.coalesce("_before", F.lit(0)).cast("long").alias("units_before"),
+        F.coalesce("_after", F.lit(0)).cast("long").alias("units_after"),
+    )

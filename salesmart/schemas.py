@@ -39,6 +39,15 @@ SALE_FEED = T.StructType(
     ]
 )
 
+# Customer master rows, one per delivered master-file row.
+CUSTOMER_MASTER = T.StructType(
+    [
+        T.StructField("cm_row", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("birth_date", T.StringType()),
+    ]
+)
+
 # Text lines of transaction CSV files delivered by shops.
 POS_FILE_LINES = T.StructType(
     [

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.schemas import POS_FILE_LINES, PRODUCT_MASTER, SALE_FEED
+from salesmart.schemas import CUSTOMER_MASTER, POS_FILE_LINES, PRODUCT_MASTER, SALE_FEED
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -30,3 +30,8 @@ def read_sale_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_pos_file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text lines of the delivered transaction files."""
     return spark.read.schema(POS_FILE_LINES).parquet(table_path(base_dir, "pos_file_lines"))
+
+
+def read_customer_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw customer master rows."""
+    return spark.read.schema(CUSTOMER_MASTER).parquet(table_path(base_dir, "customer_master"))

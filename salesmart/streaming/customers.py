@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.dimensions import latest_key
 from salesmart.operators.keys import assign_surrogate_keys
+from salesmart.schemas import DIM_CUSTOMERS
 from salesmart.streaming.sinks import earlier_batches, write_batch
+from salesmart.warehouse.store import Warehouse
 
 CUSTOMER_COLUMNS = ["customer_id", "dim_customers_id", "customer_name", "gender", "age"]
 
@@ -82,3 +84,9 @@ def current_customers(spark: SparkSession, folder: str) -> DataFrame:
     versions = spark.read.parquet(folder)
     newest = versions.agg(F.max("batch")).first()[0]
     return versions.filter(F.col("batch") == F.lit(newest)).select(*CUSTOMER_COLUMNS)
+
+
+def publish_customers(wh: Warehouse) -> None:
+    """Store the newest version of the dimension as the warehouse's ``dim_customers``."""
+    newest = current_customers(wh.spark, wh.path("dim_customers_versions"))
+    wh.write(newest.select(*DIM_CUSTOMERS.fieldNames()), "dim_customers", mode="overwrite")

@@ -4,15 +4,16 @@ Each job starts a Structured Streaming query over the feed files in an input
 folder, runs it until the available files are processed
 (``trigger(availableNow=True)``, the same code that runs continuously with a
 processing-time trigger), and returns its final result as a DataFrame read
-from the sink. Checkpoints and sinks live in a new folder under the shared
-checkpoint folder, so a stopped query restarts where it ended.
+from the sink. Checkpoints and sinks live in ``run_root``; started again with
+the same one, a query continues where it ended. Without one, a run gets a new
+folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import hour_floor, ntz_epoch_seconds
@@ -22,8 +23,10 @@ from salesmart.operators.joins import (
     ENRICHED_COLUMNS,
     FACT_COLUMNS,
     broadcast_if_small,
+    enrich_sales_as_of_arrival,
     enrich_with,
     sale_facts,
+    winning_product_rows,
 )
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.schemas import SALE_FEED
@@ -40,8 +43,8 @@ from salesmart.streaming.sinks import (
     run_available,
     write_batch,
 )
-from salesmart.warehouse.loads import refresh_summaries
-from salesmart.warehouse.store import Warehouse
+from salesmart.warehouse.loads import refresh_summaries, store_facts
+from salesmart.warehouse.store import STORED_FACTS, Warehouse
 
 # The feed inside an input folder of raw tables: one file or a folder of part files.
 FEED_FILE = "sale_feed.parquet*"
@@ -124,6 +127,35 @@ def enrich_sale_stream(
     return spark.read.parquet(run.output).select(*ENRICHED_COLUMNS)
 
 
+def enrich_sale_stream_as_of_arrival(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    feed_glob: str = FEED_FILE, run_root: str | None = None,
+) -> DataFrame:
+    """Enrich arriving sales with the product master as it stood at their arrival.
+
+    The master is read again for every micro-batch, so rows delivered while
+    the stream runs are seen. Only rows published up to a sale's arrival count
+    for it, so later deliveries and replays leave earlier sales as they are.
+    """
+    run = _new_run(spark, "enrich_sale_stream_as_of_arrival", run_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = valid_product_rows(read_product_master(spark, base_dir))
+        enriched = enrich_sales_as_of_arrival(clean_sale_feed(batch), valid)
+        write_batch(enriched.select(*ENRICHED_COLUMNS), run.output, batch_id)
+
+    query = (
+        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", run.checkpoint)
+        .queryName("enrich_sale_stream_as_of_arrival")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    return read_batches(spark, run.output).select(*ENRICHED_COLUMNS)
+
+
 # -------------------------------------------------------------- throughputs
 
 
@@ -137,9 +169,10 @@ def _throughput(lines: DataFrame, window: str) -> DataFrame:
 def stream_arrival_throughput(
     spark: SparkSession, base_dir: str, window: str = "5 seconds",
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
 ) -> DataFrame:
     """Arriving sale lines per fixed window of arrival time (the arrival rate)."""
-    run = _new_run(spark, "stream_arrival_throughput")
+    run = _new_run(spark, "stream_arrival_throughput", run_root)
     log = UpdateLog(run.output, ["window_start"])
     counts = _throughput(_feed(spark, base_dir, max_files_per_trigger, feed_glob), window)
     _run_updates(counts, log, run.checkpoint, "stream_arrival_throughput")
@@ -149,9 +182,10 @@ def stream_arrival_throughput(
 def stream_service_throughput(
     spark: SparkSession, base_dir: str, window: str = "5 seconds",
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
 ) -> DataFrame:
     """Enriched sales per fixed window of arrival time (the join's service rate)."""
-    run = _new_run(spark, "stream_service_throughput")
+    run = _new_run(spark, "stream_service_throughput", run_root)
     log = UpdateLog(run.output, ["window_start"])
     enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
                              _products(spark, base_dir))
@@ -167,6 +201,7 @@ LATENESS_SECONDS = 2 * 3600
 def stream_units_per_store_hour(
     spark: SparkSession, base_dir: str, lateness_seconds: int = LATENESS_SECONDS,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
 ) -> DataFrame:
     """Hourly units per store by order time, counting lines at most 2 hours late.
 
@@ -177,7 +212,7 @@ def stream_units_per_store_hour(
     is checkpointed and every batch's updated windows are logged; a window
     is final once arrivals have passed its end plus the allowed lateness.
     """
-    run = _new_run(spark, "stream_units_per_store_hour")
+    run = _new_run(spark, "stream_units_per_store_hour", run_root)
     enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
                              _products(spark, base_dir))
     dated = enriched.filter(F.col("order_date").isNotNull()).withColumn(
@@ -238,14 +273,88 @@ def final_store_hours(
     return _store_hours(latest.filter(close < F.lit(high_water)))
 
 
+# ------------------------------------------------------------- daily revenue
+
+DAY_SECONDS = 24 * 3600
+
+
+def _store_days(days: DataFrame) -> DataFrame:
+    """Totals per store and day over the parts that micro-batches contributed."""
+    return days.groupBy("store_id", "order_day").agg(
+        F.sum("sale_lines").alias("sale_lines"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def store_daily_revenue_stream(
+    spark: SparkSession, base_dir: str, late_by_seconds: int = DAY_SECONDS,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
+) -> DataFrame:
+    """Daily lines and money per store, each day published once when it is final.
+
+    A line counts when it arrives at most ``late_by_seconds`` after the midnight
+    that ends its order day. Every micro-batch stores its sums per store and
+    day. The feed arrives in order, so a day is final once a line has arrived
+    after that bound; the batch that sees this publishes the day to ``output``
+    and later ones never touch it. The result adds the days still open at the
+    end of the available feed; the run that closes them publishes them.
+    """
+    run = _new_run(spark, "store_daily_revenue_stream", run_root)
+    parts, clock = run.side("parts"), run.side("clock")
+
+    def closes() -> Column:
+        midnight = ntz_epoch_seconds(F.col("order_day").cast("timestamp_ntz")) + DAY_SECONDS
+        return (midnight + late_by_seconds) * 1_000_000
+
+    def latest_arrival(before_batch: int) -> int | None:
+        earlier = earlier_batches(spark, clock, before_batch)
+        return None if earlier is None else earlier.agg(F.max("arrival")).first()[0]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.agg(F.max(F.unix_micros("arrived_at")).alias("arrival"))
+        write_batch(arrivals, clock, batch_id)
+        enriched = enrich_with(clean_sale_feed(batch), _products(spark, base_dir))
+        counted = enriched.withColumn("order_day", F.to_date("order_date")).filter(
+            F.unix_micros("arrived_at") <= closes()
+        )
+        sums = counted.groupBy("store_id", "order_day").agg(
+            F.count(F.lit(1)).alias("sale_lines"),
+            F.coalesce(F.sum("total_sale"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        )
+        write_batch(sums, parts, batch_id)
+        before, now = latest_arrival(batch_id), latest_arrival(batch_id + 1)
+        stored = earlier_batches(spark, parts, batch_id + 1)
+        closed = stored.filter(closes() < F.lit(now))
+        if before is not None:
+            closed = closed.filter(closes() >= F.lit(before))
+        write_batch(_store_days(closed), run.output, batch_id)
+
+    query = (
+        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", run.checkpoint)
+        .queryName("store_daily_revenue_stream")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    published = read_batches(spark, run.output).drop("batch")
+    arrival = read_batches(spark, clock).agg(F.max("arrival")).first()[0]
+    still_open = read_batches(spark, parts).filter(closes() >= F.lit(arrival))
+    return published.unionByName(_store_days(still_open))
+
+
 # ------------------------------------------------------------ running totals
 
 
 def stream_supplier_running_totals(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
 ) -> DataFrame:
     """Running lines, units and money per supplier over the enriched feed."""
-    run = _new_run(spark, "stream_supplier_running_totals")
+    run = _new_run(spark, "stream_supplier_running_totals", run_root)
     enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
                              _products(spark, base_dir))
     totals = enriched.groupBy("supplier_id").agg(
@@ -261,14 +370,16 @@ def stream_supplier_running_totals(
 
 
 def stream_top_products_per_day(
-    spark: SparkSession, base_dir: str, k: int = 3, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str, k: int = 3,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
 ) -> DataFrame:
     """Per order day, the ``k`` products with the most units, from the live feed.
 
     The stream keeps units per (day, product) as checkpointed state; the
     ranking runs on the final totals with a per-day rank filter.
     """
-    run = _new_run(spark, "stream_top_products_per_day")
+    run = _new_run(spark, "stream_top_products_per_day", run_root)
     enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
                              _products(spark, base_dir))
     daily = (
@@ -312,7 +423,9 @@ def _dedupe_batch(spark: SparkSession, folder: str):
 
 
 def stream_dedupe_deliveries(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
 ) -> DataFrame:
     """The feed without repeated deliveries: the first arrival of each payload.
 
@@ -321,7 +434,7 @@ def stream_dedupe_deliveries(
     earlier batch are removed with an anti-join against the output table,
     which is the dedupe state and survives restarts.
     """
-    run = _new_run(spark, "stream_dedupe_deliveries")
+    run = _new_run(spark, "stream_dedupe_deliveries", run_root)
     query = (
         _feed(spark, base_dir, max_files_per_trigger, feed_glob)
         .writeStream.foreachBatch(_dedupe_batch(spark, run.output))
@@ -338,10 +451,12 @@ def stream_dedupe_deliveries(
 
 
 def upsert_customer_dimension(
-    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE
+    spark: SparkSession, base_dir: str,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+    run_root: str | None = None,
 ) -> DataFrame:
     """Merge customers of the arriving feed into dim_customers, batch by batch."""
-    run = _new_run(spark, "upsert_customer_dimension")
+    run = _new_run(spark, "upsert_customer_dimension", run_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         customers.merge_customer_batch(
@@ -363,12 +478,31 @@ def upsert_customer_dimension(
 # ------------------------------------------------------------- fact loading
 
 
-def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
+def _batch_master(spark: SparkSession, base_dir: str, wh: Warehouse, batch_id: int) -> DataFrame:
+    """Winning product rows of the master as the batch first saw it.
+
+    The largest ``md_row`` of a batch's first attempt is kept in
+    ``fact_load_master``. Later master rows have larger values, so a replay
+    sees the same rows and writes the same facts.
+    """
+    master = read_product_master(spark, base_dir)
+    folder = wh.path("fact_load_master")
+    seen = earlier_batches(spark, folder, batch_id + 1)
+    row = None if seen is None else seen.filter(F.col("batch") == batch_id).first()
+    if row is None:
+        last = master.agg(F.max("md_row")).first()[0]
+        row = (last if last is not None else -1,)
+        write_batch(spark.createDataFrame([row], "last_md_row long"), folder, batch_id)
+    rows = valid_product_rows(master.filter(F.col("md_row") <= row[0]))
+    return broadcast_if_small(winning_product_rows(rows))
+
+
+def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse, first_key: int = 1):
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = clean_sale_feed(batch).persist()
         # Master data is re-read every batch, so products published between
         # batches match the sales of later batches.
-        products = _products(spark, base_dir)
+        products = _batch_master(spark, base_dir, wh, batch_id)
         customers.merge_customer_batch(spark, wh.path("dim_customers_versions"), clean, batch_id)
 
         known = products.select("product_id", F.lit(True).alias("_known"))
@@ -384,15 +518,10 @@ def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
         earlier = earlier_batches(spark, wh.path("fact_load_ledger"), batch_id)
         offset = 0 if earlier is None else (earlier.agg(F.sum("rows")).first()[0] or 0)
         facts = sale_facts(enrich_with(clean, products))
-        numbered = assign_surrogate_keys(facts, ["feed_seq"], "fact_sales_id", start=offset + 1)
-        (
-            numbered.withColumn("load_batch", F.lit(batch_id).cast("long"))
-            .withColumn("order_year", F.year("order_date"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_batch", "order_year")
-            .parquet(wh.path("fact_sales"))
+        numbered = assign_surrogate_keys(
+            facts, ["feed_seq"], "fact_sales_id", start=first_key + offset
         )
+        store_facts(wh, numbered.withColumn("line_id", F.lit(None).cast("long")), batch_id)
         loaded = numbered.count()
         write_batch(
             spark.createDataFrame([(batch_id, loaded)], "batch_id long, rows long"),
@@ -404,6 +533,22 @@ def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse):
     return handle
 
 
+def load_feed(
+    spark: SparkSession, base_dir: str, wh: Warehouse, checkpoint: str, first_key: int = 1,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
+) -> None:
+    """Load the feed lines not loaded yet into ``wh``; fact keys start at ``first_key``."""
+    query = (
+        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
+        .writeStream.foreachBatch(_load_batch(spark, base_dir, wh, first_key))
+        .option("checkpointLocation", checkpoint)
+        .queryName("load_sale_stream")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+
+
 def load_sale_stream(
     spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     feed_glob: str = FEED_FILE, run_root: str | None = None,
@@ -412,24 +557,20 @@ def load_sale_stream(
 
     Per micro-batch: customers are merged into dim_customers first, unmatched
     lines go to ``rejects_sales``, and facts are written under partition
-    (load_batch, order_year) with dynamic overwrite. Keys continue from the
+    (order_year, load_batch) with dynamic overwrite. Keys continue from the
     row counts that earlier batches recorded in ``fact_load_ledger``, so a
-    replayed batch rewrites the same rows with the same keys, and a restart
-    with the same ``run_root`` continues with the files not yet loaded. The
-    stored summaries are refreshed when the stream has caught up.
+    replayed batch rewrites the same rows with the same keys, also after the
+    master has changed, and a restart with the same ``run_root`` continues
+    with the files not yet loaded. When the stream has caught up, the stored
+    summaries are refreshed and the tables are named in the catalog.
     """
     run = _new_run(spark, "load_sale_stream", run_root)
     wh = Warehouse(spark, run.side("warehouse"))
-    query = (
-        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
-        .writeStream.foreachBatch(_load_batch(spark, base_dir, wh))
-        .option("checkpointLocation", run.checkpoint)
-        .queryName("load_sale_stream")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    facts = spark.read.parquet(wh.path("fact_sales"))
+    load_feed(spark, base_dir, wh, run.checkpoint, 1, max_files_per_trigger, feed_glob)
+    customers.publish_customers(wh)
+    facts = wh.read("fact_sales", STORED_FACTS)
+    if not facts.isEmpty():
+        wh.register("fact_sales")
     refresh_summaries(wh, facts, valid_product_rows(read_product_master(spark, base_dir)))
     return facts.select(
         "feed_seq", "fact_sales_id", *[c for c in FACT_COLUMNS if c != "feed_seq"]

@@ -69,3 +69,12 @@ QUALIFY row_number() OVER (PARTITION BY order_id, order_date, product_id, custom
                                         customer_name, gender, quantity_ordered
                            ORDER BY feed_seq) = 1
 """
+
+STORE_DAILY_REVENUE_STREAM_SQL = f"""
+WITH {SALES_CTES}
+SELECT store_id, CAST(order_date AS DATE) AS order_day, count(*) AS sale_lines,
+       CAST(coalesce(sum(total_sale), 0) AS DECIMAL(28,2)) AS revenue
+FROM enriched
+WHERE epoch_us(arrived_at) <= epoch_us(date_trunc('day', order_date)) + CAST(172800000000 AS BIGINT)
+GROUP BY ALL
+"""

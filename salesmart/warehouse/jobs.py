@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleansing import valid_product_rows
+from salesmart.operators.customer_ages import AGES_AS_OF
 from salesmart.plans.inputs import SalesInputs
 from salesmart.session import run_dir
 from salesmart.warehouse import loads
@@ -29,6 +30,15 @@ def load_product_master(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.load_product_master(SalesInputs(spark, base_dir).product_master, wh)
 
 
+def load_customer_master(
+    spark: SparkSession, base_dir: str, as_of: str = AGES_AS_OF
+) -> DataFrame:
+    """dim_customers after loading the customer master, with ages on ``as_of``."""
+    inputs = SalesInputs(spark, base_dir)
+    wh = new_warehouse(spark, "load_customer_master")
+    return loads.load_customer_master(inputs.clean_feed, inputs.customer_master, wh, as_of)
+
+
 def load_warehouse_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored facts after a batch load of the delivered files and master."""
     inputs = SalesInputs(spark, base_dir)

@@ -11,6 +11,8 @@ the parse and join.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,24 @@ from salesmart.operators.cleansing import (
     product_master_rejects,
     valid_product_rows,
 )
-from salesmart.operators.dimensions import build_customer_dimension, latest_key
+from salesmart.operators.customer_ages import AGES_AS_OF, customer_ages, unreadable_birth_dates
+from salesmart.operators.dimensions import (
+    build_customer_dimension,
+    latest_customer_attributes,
+    latest_key,
+)
 from salesmart.operators.joins import broadcast_if_small, winning_product_rows
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.plans import reports
-from salesmart.schemas import DIM_PRODUCTS
-from salesmart.warehouse.store import Warehouse
+from salesmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS
+from salesmart.warehouse.store import STORED_FACTS, Warehouse
 
 DIM_PRODUCT_COLUMNS = [f.name for f in DIM_PRODUCTS.fields]
 
+# ``load_batch`` of facts loaded from delivered files; the micro-batches of the
+# live feed count from 0.
+FILE_BATCH = -1
+
 
 def load_product_master(master_raw: DataFrame, wh: Warehouse) -> DataFrame:
     """Load valid master rows into dim_products unless it already holds rows.
@@ -54,90 +65,138 @@ def load_warehouse_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse)
 
     Returns the stored facts. ``fact_sales_id`` numbers the stored rows in
     line order; facts are partitioned by order year. Rejected lines go to
-    ``rejects_transactions`` and orphan facts to ``orphan_facts``.
+    ``rejects_transactions`` and orphan facts to ``orphan_facts``. What is
+    loaded already is checked first, so a finished load reads no line again,
+    and one stopped before the summaries were stored only refreshes them.
     """
     wh.create_schema()
     load_product_master(master_raw, wh)
-    outcomes = stage_line_outcomes(lines, master_raw, wh)
-    accepted = outcomes.filter(F.col("kind").isin("fact", "orphan"))
+    if not has_file_facts(wh):
+        _load_line_outcomes(stage_line_outcomes(lines, master_raw, wh), wh)
+        refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
+    elif not all(wh.exists(name) for name in SUMMARIES):
+        refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
+    return file_facts(wh).select(*outcomes_ops.FACT_COLUMNS)
+
+
+def file_facts(wh: Warehouse) -> DataFrame:
+    """The stored facts that came from delivered files."""
+    return wh.read("fact_sales", STORED_FACTS).filter(F.col("load_batch") == FILE_BATCH)
 
+
+def has_file_facts(wh: Warehouse) -> bool:
+    """True when a load of delivered files has stored its facts."""
+    return wh.exists("fact_sales") and not file_facts(wh).isEmpty()
+
+
+def _load_line_outcomes(outcomes: DataFrame, wh: Warehouse) -> None:
+    """Store customers, rejects and orphans of staged lines, then their facts."""
+    accepted = outcomes.filter(F.col("kind").isin("fact", "orphan"))
     recency = latest_key("order_date", "order_id", "line_id")
-    wh.write_if_empty(build_customer_dimension(accepted, recency), "dim_customers")
+    if not wh.has_rows("dim_customers"):
+        wh.write(build_customer_dimension(accepted, recency), "dim_customers", mode="overwrite")
+    wh.write(
+        outcomes.filter(F.col("kind") == "rejected").select(
+            "line_id", "file_name", "line_no", "reject_reason"
+        ),
+        "rejects_transactions",
+        mode="overwrite",
+    )
+    wh.write(
+        outcomes.filter(F.col("kind") == "orphan").select(
+            "line_id", "file_name", "line_no", "order_id", "order_date", "product_id",
+            "customer_id", "quantity_ordered", F.lit("unknown_product").alias("reject_reason"),
+        ),
+        "orphan_facts",
+        mode="overwrite",
+    )
+    facts = outcomes.filter(F.col("kind") == "fact").select(
+        "line_id", "order_id", "order_date", "product_id", "customer_id", "quantity_ordered",
+        "amount",
+    )
+    numbered = assign_surrogate_keys(facts, ["line_id"], "fact_sales_id")
+    store_facts(wh, numbered.withColumn("feed_seq", F.lit(None).cast("long")), FILE_BATCH)
+    wh.register("fact_sales")
 
-    if not wh.has_rows("fact_sales"):
-        wh.write(
-            outcomes.filter(F.col("kind") == "rejected").select(
-                "line_id", "file_name", "line_no", "reject_reason"
-            ),
-            "rejects_transactions",
-            mode="overwrite",
-        )
-        wh.write(
-            outcomes.filter(F.col("kind") == "orphan").select(
-                "line_id", "file_name", "line_no", "order_id", "order_date", "product_id",
-                "customer_id", "quantity_ordered", F.lit("unknown_product").alias("reject_reason"),
-            ),
-            "orphan_facts",
-            mode="overwrite",
-        )
-        facts = outcomes.filter(F.col("kind") == "fact").select(
-            "line_id", "order_id", "order_date", "product_id", "customer_id", "quantity_ordered",
-            "amount",
-        )
-        numbered = assign_surrogate_keys(facts, ["line_id"], "fact_sales_id")
-        wh.write(
-            numbered.withColumn("order_year", F.year("order_date")),
-            "fact_sales",
-            mode="overwrite",
-            partition_by=["order_year"],
-        )
-        refresh_summaries(wh, wh.read("fact_sales"), valid_product_rows(master_raw))
-    return wh.read("fact_sales").select(*outcomes_ops.FACT_COLUMNS)
+
+def store_facts(wh: Warehouse, facts: DataFrame, load_batch: int) -> None:
+    """Store one load's facts by order year, replacing an earlier attempt of the same load.
+
+    Every load writes the same columns: ``line_id`` names the file line and
+    ``feed_seq`` the feed line that a fact came from.
+    """
+    (
+        facts.withColumn("order_year", F.year("order_date"))
+        .withColumn("load_batch", F.lit(load_batch))
+        .select(*STORED_FACTS.fieldNames())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_year", "load_batch")
+        .parquet(wh.path("fact_sales"))
+    )
 
 
 def incremental_file_load(lines: DataFrame, master_raw: DataFrame, wh: Warehouse) -> DataFrame:
     """Load only delivered files that the manifest does not record yet.
 
-    The files of one load form a batch named by a hash of their names; the
-    batch's facts and manifest rows overwrite partition ``load_batch`` of
-    their tables, so a load stopped half-way and run again writes the same
-    batch again instead of duplicating it. The manifest is written last:
-    a file counts as loaded only once its manifest row exists. Returns the
-    manifest after the load.
+    A load first notes the names of its files in ``file_batches``, then writes
+    their facts, the stored summaries and last the manifest rows. A load that
+    stopped on the way is finished first, with exactly its own files, and
+    overwrites what it had written; files that arrived since form the next
+    batch. So no file is stored twice. Returns the manifest after the load.
     """
     wh.create_schema()
     load_product_master(master_raw, wh)
-    pending = lines
+    for batch in _unfinished_batches(wh):
+        _load_file_batch(lines, master_raw, wh, batch)
+    pending = lines.select("file_name").distinct()
     if wh.exists("file_manifest"):
-        done = broadcast_if_small(wh.read("file_manifest").select("file_name").distinct())
-        pending = lines.join(done, "file_name", "left_anti")
-    files = pending.select("file_name").distinct().agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("names_hash"),
-    ).first()
-    if files["files"]:
-        batch = f"{files['files']}-{files['names_hash']}".replace("-", "n")
-        outcomes = stage_line_outcomes(pending, master_raw, wh)
-        facts = outcomes.filter(F.col("kind") == "fact").select(
-            *[c for c in outcomes_ops.FACT_COLUMNS if c != "fact_sales_id"]
-        )
+        done = broadcast_if_small(wh.read("file_manifest").select("file_name"))
+        pending = pending.join(done, "file_name", "left_anti")
+    if not pending.isEmpty():
+        batch = uuid.uuid4().hex
         wh.write(
-            facts.withColumn("load_batch", F.lit(batch)).withColumn(
-                "order_year", F.year("order_date")
-            ),
-            "file_facts",
-            mode="overwrite",
-            partition_by=["load_batch", "order_year"],
-        )
-        wh.write(
-            outcomes_ops.file_load_manifest(outcomes).withColumn("load_batch", F.lit(batch)),
-            "file_manifest",
+            pending.withColumn("load_batch", F.lit(f"b{batch}")),
+            "file_batches",
             mode="overwrite",
             partition_by=["load_batch"],
         )
+        _load_file_batch(lines, master_raw, wh, f"b{batch}")
     return wh.read("file_manifest").drop("load_batch")
 
 
+def _unfinished_batches(wh: Warehouse) -> list[str]:
+    """Names of noted loads without manifest rows: at most one per stopped load."""
+    if not wh.exists("file_batches"):
+        return []
+    noted = wh.read("file_batches").select("load_batch").distinct()
+    if wh.exists("file_manifest"):
+        noted = noted.join(wh.read("file_manifest").select("load_batch"), "load_batch", "left_anti")
+    return [row[0] for row in noted.collect()]
+
+
+def _load_file_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse, batch: str) -> None:
+    files = wh.read("file_batches").filter(F.col("load_batch") == batch).select("file_name")
+    own_lines = lines.join(broadcast_if_small(files), "file_name", "left_semi")
+    outcomes = stage_line_outcomes(own_lines, master_raw, wh)
+    facts = outcomes.filter(F.col("kind") == "fact").select(
+        *[c for c in outcomes_ops.FACT_COLUMNS if c != "fact_sales_id"]
+    )
+    wh.write(
+        facts.withColumn("load_batch", F.lit(batch)).withColumn("order_year", F.year("order_date")),
+        "file_facts",
+        mode="overwrite",
+        partition_by=["load_batch", "order_year"],
+    )
+    refresh_summaries(wh, wh.read("file_facts"), valid_product_rows(master_raw))
+    wh.write(
+        outcomes_ops.file_load_manifest(outcomes).withColumn("load_batch", F.lit(batch)),
+        "file_manifest",
+        mode="overwrite",
+        partition_by=["load_batch"],
+    )
+
+
 # ------------------------------------------------------------------ summaries
 
 SUMMARIES = {
@@ -171,6 +230,36 @@ def refresh_summaries(wh: Warehouse, facts: DataFrame, valid_rows: DataFrame) ->
         materialize_summary(wh, name, facts, valid_rows)
 
 
+def load_customer_master(
+    clean_feed: DataFrame, master: DataFrame, wh: Warehouse, as_of: str = AGES_AS_OF
+) -> DataFrame:
+    """Load the customer master and give ``dim_customers`` the customers' ages.
+
+    One row per customer of the sale lines or the master. Customers that the
+    table holds already keep their ``dim_customers_id``; new ones get ids after
+    the largest one. Master rows whose birth date is filled but unreadable go
+    to ``rejects_customer_master``. The new rows are checkpointed before they
+    replace the table that they were read from.
+    """
+    wh.create_schema()
+    wh.write(unreadable_birth_dates(master), "rejects_customer_master", mode="overwrite")
+    names = latest_customer_attributes(clean_feed, latest_key("order_date", "order_id", "feed_seq"))
+    customers = names.join(customer_ages(master, as_of), "customer_id", "full_outer")
+    known = wh.read("dim_customers").select("customer_id", "dim_customers_id")
+    last = known.agg(F.max("dim_customers_id")).first()[0] or 0
+    matched = customers.join(known, "customer_id", "left")
+    new = assign_surrogate_keys(
+        matched.filter(F.col("dim_customers_id").isNull()).drop("dim_customers_id"),
+        ["customer_id"],
+        "dim_customers_id",
+        start=last + 1,
+    )
+    rows = matched.filter(F.col("dim_customers_id").isNotNull()).unionByName(new)
+    rows = rows.select(*DIM_CUSTOMERS.fieldNames()).checkpoint(eager=True)
+    wh.write(rows, "dim_customers", mode="overwrite")
+    return wh.read("dim_customers").select(*DIM_CUSTOMERS.fieldNames())
+
+
 def merge_product_delivery(wh: Warehouse, delivery: DataFrame, table: str = "current_products") -> DataFrame:
     """Merge one master delivery (valid rows) into the current-products table.
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from salesmart.plans.reference_sql import (
     CLEAN_PRODUCT_MASTER_SQL,
+    CUSTOMER_AGE_CTES,
     CUSTOMER_STORE_SALES_SQL,
     MASTER_CLASSIFIED_CTES,
+    SALES_CTES,
     STORE_PRODUCT_SALES_SQL,
     SUPPLIER_MONTHLY_PERFORMANCE_SQL,
     TRANSACTION_CTES,
@@ -75,3 +77,78 @@ SELECT product_id, md_row, product_name, product_price, supplier_id, supplier_na
        store_name
 FROM winners
 """
+
+# dim_customers_id values are open; the other columns are those of the latest
+# sale line and of the customer master.
+CUSTOMERS_WITH_AGES_SQL = f"""
+WITH {SALES_CTES}, {CUSTOMER_AGE_CTES},
+latest AS (
+    SELECT customer_id, customer_name, gender FROM feed WHERE customer_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_id
+                               ORDER BY order_date DESC NULLS LAST, order_id DESC,
+                                        feed_seq DESC) = 1
+)
+SELECT customer_id, customer_name, gender, age FROM latest FULL JOIN ages USING (customer_id)
+"""
+
+# The standing questions over the facts of delivered files and feed together.
+RUN_SALES_WAREHOUSE_SQL = f"""
+WITH {_PLACED_CTES}{SALES_CTES.removeprefix(MASTER_CLASSIFIED_CTES)},
+stored AS (
+    SELECT order_date, product_id, customer_id, quantity_ordered AS q FROM placed WHERE NOT orphan
+    UNION ALL
+    SELECT order_date, product_id, customer_id, quantity_ordered FROM facts
+),
+dated AS (
+    SELECT *, year(order_date) AS y, quarter(order_date) AS n, month(order_date) AS m FROM stored
+),
+placed_sales AS (
+    SELECT d.*, v.supplier_id, v.supplier_name, v.store_id, v.store_name
+    FROM dated d JOIN valid_rows v ON d.product_id = v.product_id
+),
+answers AS (
+    SELECT 'supplier_sales_drilldown' AS question, supplier_id, NULL AS store_id,
+           NULL AS product_id, NULL AS customer_id, y AS order_year, n AS order_quarter,
+           m AS order_month, NULL AS unique_products_purchased, sum(q) AS total_sales
+    FROM placed_sales GROUP BY supplier_id, y, n, m
+    UNION ALL
+    SELECT 'supplier_product_rollup', NULL, NULL, product_id, NULL, y, NULL, m, NULL, sum(q)
+    FROM placed_sales WHERE lower(supplier_name) = 'norvane, inc.' AND y = 2019
+    GROUP BY ROLLUP (product_id, y, m) HAVING count(*) > 0
+    UNION ALL
+    (SELECT 'top_weekend_products', NULL, NULL, product_id, NULL, NULL, NULL, NULL, NULL, count(*) AS c
+     FROM stored WHERE isodow(order_date) > 5 GROUP BY product_id
+     ORDER BY c DESC, product_id NULLS LAST LIMIT 5)
+    UNION ALL
+    SELECT 'product_quarterly_sales', NULL, NULL, product_id, NULL, NULL, quarter, NULL, NULL,
+           CASE WHEN quarter IS NULL THEN sum(q)
+                ELSE sum(CASE WHEN n = quarter THEN coalesce(q, 0) ELSE 0 END) END
+    FROM dated, (VALUES (1), (2), (3), (4), (NULL)) quarters (quarter)
+    WHERE y = 2019 GROUP BY product_id, quarter
+    UNION ALL
+    SELECT 'store_product_sales', NULL, store_id, product_id, NULL, NULL, NULL, NULL, NULL, sum(q)
+    FROM placed_sales GROUP BY store_id, product_id
+    UNION ALL
+    SELECT 'store_monthly_slice', NULL, store_id, product_id, NULL, NULL, NULL, m, NULL, sum(q)
+    FROM placed_sales WHERE lower(store_name) = 'circuit corner' GROUP BY store_id, product_id, m
+    UNION ALL
+    SELECT 'supplier_monthly_performance', supplier_id, NULL, NULL, NULL, NULL, NULL, m, NULL, sum(q)
+    FROM placed_sales GROUP BY supplier_id, m
+    UNION ALL
+    (SELECT 'top_customers', NULL, NULL, NULL, customer_id, NULL, NULL, NULL,
+            count(DISTINCT product_id), sum(q) AS units
+     FROM dated WHERE y = 2019 GROUP BY customer_id
+     ORDER BY units DESC NULLS LAST, customer_id NULLS LAST LIMIT 5)
+    UNION ALL
+    SELECT 'customer_store_sales', NULL, store_id, NULL, customer_id, NULL, NULL, m, NULL, sum(q)
+    FROM placed_sales GROUP BY store_id, customer_id, m
+    UNION ALL
+    SELECT 'missing_date_sales', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(*)
+    FROM stored WHERE order_date IS NULL
+)
+SELECT question, supplier_id, store_id, product_id, customer_id,
+       CAST(order_year AS INTEGER) AS order_year, CAST(order_quarter AS INTEGER) AS order_quarter,
+       CAST(order_month AS INTEGER) AS order_month, unique_products_purchased,
+       CAST(total_sales AS BIGINT) AS total_sales
+FROM answers
+"""

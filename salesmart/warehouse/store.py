@@ -17,15 +17,21 @@ from pyspark.sql import types as T
 
 from salesmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, MONEY
 
-FACT_SALES = T.StructType(
+# Facts as the loads store them: with the file or feed line they came from, by
+# order year and load.
+STORED_FACTS = T.StructType(
     [
         T.StructField("fact_sales_id", T.LongType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("feed_seq", T.LongType()),
         T.StructField("order_id", T.LongType()),
         T.StructField("order_date", T.TimestampNTZType()),
         T.StructField("product_id", T.LongType()),
         T.StructField("customer_id", T.LongType()),
         T.StructField("quantity_ordered", T.IntegerType()),
         T.StructField("amount", MONEY),
+        T.StructField("order_year", T.IntegerType()),
+        T.StructField("load_batch", T.IntegerType()),
     ]
 )
 
@@ -61,7 +67,12 @@ class Warehouse:
                 self.write(self.spark.createDataFrame([], schema), table, mode="overwrite")
 
     def register(self, table: str) -> None:
-        """Name the table in the catalog (an external table over its folder)."""
+        """Name the table in the catalog (an external table over its folder).
+
+        A table without any file yet has no columns and is left out.
+        """
+        if not self.exists(table):
+            return
         name = f"`{self.database}`.`{table}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
@@ -151,18 +162,17 @@ def create_star_schema(
     for table, schema in STAR_SCHEMA.items():
         if replace or not wh.exists(table):
             wh.write(spark.createDataFrame([], schema), table, mode="overwrite")
-    facts = T.StructType(FACT_SALES.fields + [T.StructField("order_year", T.IntegerType())])
     if replace and wh.exists("fact_sales"):
         (
-            spark.createDataFrame([], facts)
+            spark.createDataFrame([], STORED_FACTS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
-            .partitionBy("order_year")
+            .partitionBy("order_year", "load_batch")
             .parquet(wh.path("fact_sales"))
         )
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in facts.fields)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_FACTS.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{database}`.`fact_sales` ({columns}) USING parquet "
-        f"PARTITIONED BY (order_year) LOCATION '{wh.path('fact_sales')}'"
+        f"PARTITIONED BY (order_year, load_batch) LOCATION '{wh.path('fact_sales')}'"
     )
     return wh

@@ -168,3 +168,25 @@ def test_unusual_amounts_flag_the_outlier(spark):
     enriched = spark.createDataFrame(rows, schema)
     flagged = analytics.unusual_sale_amounts(enriched).collect()
     assert [r.feed_seq for r in flagged] == [99]
+
+
+def test_recommendations_are_new_products_that_customers_go_on_to_buy(spark, sf001):
+    facts = jobs.enrich_sales(spark, sf001).filter("customer_id IS NOT NULL").select(
+        "customer_id", "product_id", "order_date"
+    ).toPandas()
+    early = facts[facts.order_date < "2020-07-01"]
+    bought = early.groupby("customer_id").product_id.agg(set)
+    products = early.product_id.nunique()
+    found = jobs.recommend_products(spark, sf001, until="2020-07-01").toPandas()
+    advice = found.sort_values("rank").groupby("customer_id")
+    assert (advice.size() == (products - bought.map(len)).clip(upper=5)).all()
+    assert all(rows.score.is_monotonic_decreasing for _, rows in advice)
+    chosen = advice.product_id.agg(list)
+    assert all(len(set(chosen[c])) == len(chosen[c]) and not bought[c] & set(chosen[c]) for c in chosen.index)
+
+    popular = early.drop_duplicates(["customer_id", "product_id"]).product_id.value_counts().index
+    later = facts[facts.order_date >= "2020-07-01"].groupby("customer_id").product_id.agg(set)
+    new = {c: later[c] - bought[c] for c in chosen.index if c in later.index and later[c] - bought[c]}
+    hits = sum(bool(new[c] & set(chosen[c])) for c in new)
+    by_popularity = sum(bool(new[c] & set([p for p in popular if p not in bought[c]][:5])) for c in new)
+    assert hits >= by_popularity / 4

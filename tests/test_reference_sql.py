@@ -57,6 +57,9 @@ CASES = [
     (jobs.customer_name_history, sql.CUSTOMER_NAME_HISTORY_SQL, False),
     (jobs.product_price_history, sql.PRODUCT_PRICE_HISTORY_SQL, False),
     (jobs.supplier_identity_groups, sql.SUPPLIER_IDENTITY_GROUPS_SQL, False),
+    (jobs.store_sales_by_age_group, sql.STORE_SALES_BY_AGE_GROUP_SQL, False),
+    (jobs.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL, False),
+    (jobs.product_price_changes_vs_demand, sql.PRODUCT_PRICE_CHANGES_VS_DEMAND_SQL, False),
     (jobs.lookup_products_by_key, sql.LOOKUP_PRODUCTS_BY_KEY_SQL, False),
 ]
 

@@ -25,6 +25,8 @@ SINGLE_FILE = [
     (jobs.stream_supplier_running_totals, sql.STREAM_SUPPLIER_RUNNING_TOTALS_SQL),
     (jobs.stream_top_products_per_day, sql.STREAM_TOP_PRODUCTS_PER_DAY_SQL),
     (jobs.stream_dedupe_deliveries, sql.STREAM_DEDUPE_DELIVERIES_SQL),
+    (jobs.store_daily_revenue_stream, sql.STORE_DAILY_REVENUE_STREAM_SQL),
+    (jobs.enrich_sale_stream_as_of_arrival, batch_sql.ENRICH_SALES_AS_OF_ARRIVAL_SQL),
 ]
 
 
@@ -68,6 +70,8 @@ SPLIT = [
     (jobs.stream_units_per_store_hour, sql.STREAM_UNITS_PER_STORE_HOUR_SQL),
     (jobs.stream_dedupe_deliveries, sql.STREAM_DEDUPE_DELIVERIES_SQL),
     (jobs.stream_supplier_running_totals, sql.STREAM_SUPPLIER_RUNNING_TOTALS_SQL),
+    (jobs.store_daily_revenue_stream, sql.STORE_DAILY_REVENUE_STREAM_SQL),
+    (jobs.enrich_sale_stream_as_of_arrival, batch_sql.ENRICH_SALES_AS_OF_ARRIVAL_SQL),
 ]
 
 
@@ -139,6 +143,64 @@ def test_restart_continues_without_loss_or_repeats(spark, sf001, scratch_dir):
     assert_same(facts.drop("fact_sales_id"), sf001, expected)
 
 
+RESTARTED = [
+    (jobs.stream_arrival_throughput, sql.STREAM_ARRIVAL_THROUGHPUT_SQL),
+    (jobs.stream_service_throughput, sql.STREAM_SERVICE_THROUGHPUT_SQL),
+    (jobs.stream_units_per_store_hour, sql.STREAM_UNITS_PER_STORE_HOUR_SQL),
+    (jobs.stream_dedupe_deliveries, sql.STREAM_DEDUPE_DELIVERIES_SQL),
+    (jobs.stream_supplier_running_totals, sql.STREAM_SUPPLIER_RUNNING_TOTALS_SQL),
+    (jobs.stream_top_products_per_day, sql.STREAM_TOP_PRODUCTS_PER_DAY_SQL),
+    (jobs.store_daily_revenue_stream, sql.STORE_DAILY_REVENUE_STREAM_SQL),
+    (jobs.enrich_sale_stream_as_of_arrival, batch_sql.ENRICH_SALES_AS_OF_ARRIVAL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,statement", RESTARTED, ids=[c[0].__name__ for c in RESTARTED])
+def test_stopped_stream_continues_with_later_files(spark, sf0001, scratch_dir, job, statement):
+    feed = pq.read_table(f"{sf0001}/sale_feed.parquet").sort_by("feed_seq")
+    half = feed.num_rows // 2
+    os.makedirs(f"{scratch_dir}/feed")
+    shutil.copy(f"{sf0001}/product_master.parquet", f"{scratch_dir}/feed/product_master.parquet")
+    for i, lines in enumerate([feed.slice(0, half), feed.slice(half)]):
+        pq.write_table(lines, f"{scratch_dir}/feed/sale_feed-{i}.parquet")
+        result = job(spark, f"{scratch_dir}/feed", feed_glob="sale_feed-*.parquet",
+                     run_root=f"{scratch_dir}/run")
+    assert_same(result, sf0001, statement)
+
+
+def test_replay_after_a_master_update_keeps_facts_and_keys(spark, sf0001, scratch_dir):
+    master = spark.read.parquet(f"{sf0001}/product_master.parquet")
+    half = master.approxQuantile("md_row", [0.5], 0.0)[0]
+    master.filter(F.col("md_row") <= half).write.parquet(f"{scratch_dir}/product_master.parquet")
+    wh = Warehouse(spark, f"{scratch_dir}/warehouse")
+    handle = jobs._load_batch(spark, scratch_dir, wh)
+    feed = spark.read.parquet(f"{sf0001}/sale_feed.parquet")
+
+    def stored():
+        facts = spark.read.parquet(wh.path("fact_sales"))
+        return sorted(map(tuple, facts.select("feed_seq", "fact_sales_id", "amount").collect()))
+
+    handle(feed.filter(F.col("feed_seq") <= 1500), 0)
+    first = stored()
+    master.filter(F.col("md_row") > half).write.mode("append").parquet(
+        f"{scratch_dir}/product_master.parquet"
+    )
+    handle(feed.filter(F.col("feed_seq") <= 1500), 0)
+    assert first and stored() == first
+    # The next batch sees the products delivered since.
+    handle(feed.filter(F.col("feed_seq") > 1500), 1)
+    keys = [key for _, key, _ in stored()]
+    assert len(set(keys)) == len(keys) > len(first)
+
+
+def test_feed_without_any_known_product_loads(spark, sf0001, scratch_dir):
+    feed = spark.read.parquet(f"{sf0001}/sale_feed.parquet")
+    feed.filter("product_id IS NULL").write.parquet(f"{scratch_dir}/sale_feed.parquet")
+    master = spark.read.parquet(f"{sf0001}/product_master.parquet")
+    master.write.parquet(f"{scratch_dir}/product_master.parquet")
+    assert jobs.load_sale_stream(spark, scratch_dir, run_root=f"{scratch_dir}/run").count() == 0
+
+
 def test_feed_may_be_a_folder_of_part_files(spark, sf0001, scratch_dir):
     spark.read.parquet(f"{sf0001}/sale_feed.parquet").repartition(3).write.parquet(
         f"{scratch_dir}/sale_feed.parquet"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.plans import jobs as batch_jobs
 from salesmart.plans import reference_sql as batch_sql
 from salesmart.sources.tables import read_pos_file_lines, read_product_master
-from salesmart.warehouse import jobs, loads
+from salesmart.warehouse import full_load, jobs, loads
 from salesmart.warehouse import reference_sql as sql
 from salesmart.warehouse.store import Warehouse
 from tests.compare import assert_same
@@ -20,6 +20,7 @@ CASES = [
     (jobs.materialize_store_analysis, sql.MATERIALIZE_STORE_ANALYSIS_SQL),
     (jobs.materialize_supplier_performance, sql.MATERIALIZE_SUPPLIER_PERFORMANCE_SQL),
     (jobs.materialize_customer_store_sales, sql.MATERIALIZE_CUSTOMER_STORE_SALES_SQL),
+    (full_load.run_sales_warehouse, sql.RUN_SALES_WAREHOUSE_SQL),
 ]
 
 
@@ -110,3 +111,78 @@ def test_catalog_names_follow_the_latest_warehouse(spark, sf0001, scratch_dir):
     loads.load_product_master(master.limit(3), first)
     loads.load_product_master(master, second)
     assert spark.table("relocated_case.dim_products").count() == second.read("dim_products").count()
+
+
+def test_stopped_file_load_resumes_with_its_own_files(spark, sf0001, scratch_dir, monkeypatch):
+    lines, master = read_pos_file_lines(spark, sf0001), read_product_master(spark, sf0001)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    first_file = lines.select(F.min("file_name")).first()[0]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loads, "refresh_summaries", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.incremental_file_load(lines.filter(F.col("file_name") == first_file), master, wh)
+    assert wh.has_rows("file_facts") and not wh.exists("file_manifest")
+    # More files have arrived by the time the load is started again.
+    manifest = loads.incremental_file_load(lines, master, wh)
+    assert manifest.count() == lines.select("file_name").distinct().count()
+    loaded = [r.line_id for r in wh.read("file_facts").select("line_id").collect()]
+    expected = jobs.load_warehouse_batch(spark, sf0001).select("line_id").collect()
+    assert sorted(loaded) == sorted(r.line_id for r in expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customers_get_ages_and_keep_their_keys(spark, folder, scratch_dir):
+    from salesmart.plans.inputs import SalesInputs
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/{folder}"
+    inputs = SalesInputs(spark, base)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    some = inputs.customer_master.filter("cm_row % 2 = 0")
+    loads.load_customer_master(inputs.clean_feed.filter("feed_seq % 2 = 0"), some, wh)
+    before = {r.customer_id: r.dim_customers_id for r in wh.read("dim_customers").collect()}
+    table = loads.load_customer_master(inputs.clean_feed, inputs.customer_master, wh)
+    after = {r.customer_id: r.dim_customers_id for r in table.collect()}
+    assert len(set(after.values())) == len(after) > 0
+    assert before.items() <= after.items()
+    assert_same(table.drop("dim_customers_id"), base, sql.CUSTOMERS_WITH_AGES_SQL)
+
+
+def test_ages_count_completed_years_of_real_dates(spark):
+    from salesmart.operators.customer_ages import customer_ages, unreadable_birth_dates
+
+    # Made-up customers, one birth date form each.
+    texts = ["2000-06-15", " 06/16/2000 ", "2000-02-30", "1999", "", None, "2030-01-01", "2000-6-15"]
+    master = spark.createDataFrame(
+        [(i, i, text) for i, text in enumerate(texts)] + [(90, 0, "unknown"), (91, 3, "1990-01-01")],
+        "cm_row long, customer_id long, birth_date string",
+    )
+    ages = {r.customer_id: r.age for r in customer_ages(master, "2020-06-15").collect()}
+    assert ages == {0: 20, 1: 19, 2: None, 3: 30, 4: None, 5: None, 6: None, 7: None}
+    assert sorted(r.cm_row for r in unreadable_birth_dates(master).collect()) == [2, 3, 7, 90]
+
+
+def test_second_run_of_the_full_load_adds_nothing(spark, sf0001, scratch_dir):
+    def run():
+        rows = full_load.run_sales_warehouse(spark, sf0001, run_root=scratch_dir)
+        facts = spark.table("sales_dw.fact_sales").select("fact_sales_id", "line_id", "feed_seq")
+        return sorted(map(str, rows.collect())), sorted(map(str, facts.collect()))
+
+    first = run()
+    assert run() == first
+    keys = spark.table("sales_dw.fact_sales").select("fact_sales_id")
+    assert keys.distinct().count() == keys.count() == len(first[1])
+    days = spark.table("sales_dw.dim_dates").select("calendar_date")
+    undated = spark.table("sales_dw.fact_sales").filter("order_date IS NOT NULL").join(
+        days, F.to_date("order_date") == F.col("calendar_date"), "left_anti"
+    )
+    assert undated.count() == 0
+
+
+def test_one_year_questions_read_one_partition(spark, sf0001, scratch_dir):
+    from salesmart.plans import reports
+
+    wh = full_load.load_sales_warehouse(spark, sf0001, scratch_dir)
+    facts = wh.read("fact_sales").filter(F.col("order_year") == 2019)
+    plan = reports.top_customers(facts, 2019)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan
