@@ -163,32 +163,35 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Adds ``n_entities``, the number of replaced mentions. Needs ``doc_id`` and
     ``text``; null and clean texts stay as they are, and so do all other
-    columns. Rows that repeat a doc_id are handled one by one. Only documents
-    with entities are joined with the surrogates.
+    columns. Rows that repeat a doc_id, or have none, are kept one by one. Only
+    documents with entities are joined with the surrogates.
     """
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    mentions = stored(
-        docs.select("doc_id", found.alias("found")).filter(F.size("found") > 0), "mentions"
-    )
-    single = mentions.select("doc_id", F.explode("found").alias("entity")).distinct()
+    # Matching is the costly part, so it runs once and later steps read what it found.
+    marked = stored(docs.select(F.struct("*").alias("doc"), found.alias("found")), "marked-documents")
+    private = marked.filter(F.size("found") > 0)
+    clean = marked.filter(F.coalesce(F.size("found"), F.lit(0)) <= 0)
+
+    single = private.select("doc.doc_id", F.explode("found").alias("entity")).distinct()
     by_doc = (
         # An entity on very many documents is one key of this join; adaptive execution splits it.
         single.join(stored(assign_surrogates(single, key), "surrogate-table"), "entity")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("surrogates"))
     )
-    marked = docs.withColumn("_found", found)
-    private = marked.filter(F.size("_found") > 0).join(by_doc, F.col("doc_id") == F.col("_id"))
-    between = F.split("text", ENTITY)
-    surrogates = F.transform("_found", lambda entity: F.element_at("_surrogates", entity))
+    between = F.split("doc.text", ENTITY)
+    surrogates = F.transform("found", lambda entity: F.element_at("surrogates", entity))
     text = F.array_join(
         F.zip_with(between, surrogates, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )
-    columns = [c for c in docs.columns if c != "n_entities"]
-    replaced = private.withColumn("text", text).select(
-        *columns, F.size("_found").cast("long").alias("n_entities")
+
+    def columns(new_text: Column) -> list[Column]:
+        kept = [c for c in docs.columns if c != "n_entities"]
+        return [(new_text if c == "text" else F.col("doc")[c]).alias(c) for c in kept]
+
+    replaced = private.join(by_doc, F.col("doc.doc_id").eqNullSafe(by_doc.doc_id)).select(
+        *columns(text), F.size("found").cast("long").alias("n_entities")
     )
-    clean = marked.filter("text is null or size(_found) = 0").select(
-        *columns, F.lit(0).cast("long").alias("n_entities")
+    return clean.select(*columns(F.col("doc.text")), F.lit(0).cast("long").alias("n_entities")).union(
+        replaced
     )
-    return clean.union(replaced)

@@ -202,6 +202,16 @@ def test_surrogates_keep_type_and_identity(spark):
     assert (rows[2].text, rows[3].text, rows[3].n_entities) == (None, values[3], 0)
 
 
+def test_surrogates_of_rows_without_id_and_with_clashing_columns(spark):
+    # The addresses are made up for the test.
+    rows = [(None, "a 10.2.3.4 b", 7), (None, "clean", 8), (1, "a 10.2.3.4 b", 9), (1, "x 10.9.9.9", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found int")
+    result = {r.found: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert sorted(result) == [7, 8, 9, 10]
+    assert result[7].text == result[9].text != rows[0][1]
+    assert [result[n].n_entities for n in (7, 8, 9, 10)] == [1, 0, 1, 1]
+
+
 def test_surrogates_never_collide(spark):
     mails = [f"{a}@x.de" for a in "abcdefghijklmnopqrst"]  # one letter leaves few choices
     table = surrogates.assign_surrogates(spark.createDataFrame([(m,) for m in mails], "entity string"), "k")
