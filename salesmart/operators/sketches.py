@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import broadcast_if_small
+from salesmart.session import ensure_checkpoint_dir
 
 # Relative standard deviation asked of HyperLogLog++: 1%, so a 5% error is
 # five standard deviations away.
@@ -27,7 +28,6 @@ DISTINCT_RSD = 0.01
 
 # Greenwald-Khanna accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
-from salesmart.session import ensure_checkpoint_dir
 
 
 def approx_distinct_customers(enriched: DataFrame) -> DataFrame:
@@ -138,9 +138,12 @@ def frequent_product_pairs(facts: DataFrame, min_support: float = 0.001) -> Data
     one order are bounded by the number of frequent products, never by the
     order's size.
     """
-    orders = facts.select("order_id").distinct().count()
+    ensure_checkpoint_dir(facts.sparkSession)
+    # Everything below reads the distinct baskets, so the facts are computed once.
+    lines = facts.select("order_id", "product_id").distinct().checkpoint()
+    orders = lines.select("order_id").distinct().count()
     need = max(2.0, min_support * orders)
-    baskets = facts.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    baskets = lines.filter(F.col("product_id").isNotNull())
     frequent = (
         baskets.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_orders"))

@@ -22,11 +22,16 @@ from salesmart.sources.tables import (
 
 
 class SalesInputs:
-    """Raw tables of one input folder and the DataFrames derived from them."""
+    """Raw tables of one input folder and the DataFrames derived from them.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Jobs that use no order time set ``order_times`` to False: the feed's
+    ``order_date`` then stays unparsed text, which their scans leave out.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, order_times: bool = True):
         self.spark = spark
         self.base_dir = base_dir
+        self.order_times = order_times
 
     @cached_property
     def product_master(self) -> DataFrame:
@@ -51,8 +56,8 @@ class SalesInputs:
 
     @cached_property
     def clean_feed(self) -> DataFrame:
-        """The sale feed with order times parsed."""
-        return clean_sale_feed(self.sale_feed)
+        """The sale feed, with order times parsed unless the job uses none."""
+        return clean_sale_feed(self.sale_feed) if self.order_times else self.sale_feed
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -25,8 +25,9 @@ from salesmart.sources import dimension_lookup, join_text
 from salesmart.operators.customer_ages import AGES_AS_OF, customer_ages
 from salesmart.plans import analytics, recommendations, reports
 from salesmart.plans.inputs import SalesInputs
-from salesmart.session import run_dir, store_table
+from salesmart.session import run_dir
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
+from salesmart.warehouse.store import store_table
 
 DEFAULT_SUPPLIER = "Norvane, Inc."
 DEFAULT_STORE = "Circuit Corner"
@@ -143,7 +144,7 @@ def missing_date_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_product_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units per store and product."""
-    return reports.store_product_sales(SalesInputs(spark, base_dir).joined)
+    return reports.store_product_sales(SalesInputs(spark, base_dir, order_times=False).joined)
 
 
 def store_monthly_slice(
@@ -189,12 +190,12 @@ def supplier_yearly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_rank_within_store(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Best-selling products of each store."""
-    return reports.product_rank_within_store(SalesInputs(spark, base_dir).enriched, k)
+    return reports.product_rank_within_store(SalesInputs(spark, base_dir, order_times=False).enriched, k)
 
 
 def top_products_per_supplier(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Products earning the most money for each supplier."""
-    return reports.top_products_per_supplier(SalesInputs(spark, base_dir).enriched, k)
+    return reports.top_products_per_supplier(SalesInputs(spark, base_dir, order_times=False).enriched, k)
 
 
 def customer_purchase_span(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,7 +311,7 @@ def validate_sale_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     inputs = SalesInputs(spark, base_dir)
     flagged = store_table(
-        validated_feed(inputs).filter(F.size("issues") > 0), "validate_sale_feed", "flagged"
+        validated_feed(inputs).filter(F.size("issues") > 0), "validate_sale_feed", "flagged_sale_feed"
     )
     store_table(
         flagged.filter(F.array_contains("issues", "too_long")),
@@ -439,16 +440,16 @@ def lookup_products_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_join_result_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched sales rendered as a heading and eleven labelled lines each.
 
-    The lines are stored once, then written as text files (each sale's
-    twelve lines together and in order) beside them.
+    The rendered sales are stored once, then written as text files (each
+    sale's twelve lines together and in order) beside them.
     """
-    lines = store_table(
-        join_text.join_result_lines(SalesInputs(spark, base_dir).enriched),
+    results = store_table(
+        join_text.join_results(SalesInputs(spark, base_dir).enriched),
         "write_join_result_text",
-        "join_result_lines",
+        "join_results",
     )
-    join_text.write_join_result_text(lines, f"{run_dir(spark, 'write_join_result_text')}/text")
-    return lines
+    join_text.write_join_result_text(results, f"{run_dir(spark, 'write_join_result_text')}/text")
+    return join_text.join_result_lines(results)
 
 
 # ------------------------------------------------------- approximate and analytic
@@ -461,21 +462,21 @@ def approx_distinct_customers_per_store_month(spark: SparkSession, base_dir: str
 
 def approx_amount_quantiles_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of sale totals per store."""
-    return sketches.approx_amount_quantiles(SalesInputs(spark, base_dir).enriched)
+    return sketches.approx_amount_quantiles(SalesInputs(spark, base_dir, order_times=False).enriched)
 
 
 def approx_heavy_hitter_products(
     spark: SparkSession, base_dir: str, share: float = 0.01
 ) -> DataFrame:
     """Products carrying at least ``share`` of all units, found in one pass."""
-    return sketches.approx_heavy_hitters(SalesInputs(spark, base_dir).facts, share)
+    return sketches.approx_heavy_hitters(SalesInputs(spark, base_dir, order_times=False).facts, share)
 
 
 def frequent_product_pairs(
     spark: SparkSession, base_dir: str, min_support: float = 0.001
 ) -> DataFrame:
     """Product pairs bought together in many orders."""
-    return sketches.frequent_product_pairs(SalesInputs(spark, base_dir).facts, min_support)
+    return sketches.frequent_product_pairs(SalesInputs(spark, base_dir, order_times=False).facts, min_support)
 
 
 def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

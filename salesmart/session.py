@@ -46,7 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} must name a shared folder when running on {master}"
             )
@@ -68,17 +68,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def store_table(df, job: str, table: str):
-    """Write ``df`` as table ``table`` of a new run of ``job`` and read it back.
-
-    Returns the stored rows, so a job's result is what it persisted.
-    """
-    spark = df.sparkSession
-    path = f"{run_dir(spark, job)}/{table}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def with_cluster_settings(builder):
     """A SparkSession builder with ``CLUSTER_SETTINGS`` applied."""
     for key, value in CLUSTER_SETTINGS.items():

@@ -30,25 +30,22 @@ JOIN_RESULT_LABELS = [
 HEADING = "Join Result:"
 
 
-def join_result_lines(enriched: DataFrame) -> DataFrame:
-    """Twelve rows (feed_seq, line_no, text) per enriched sale."""
-    rendered = [F.struct(F.lit(1).alias("line_no"), F.lit(HEADING).alias("text"))]
-    for i, (label, column) in enumerate(JOIN_RESULT_LABELS, start=2):
-        value = F.coalesce(F.col(column).cast("string"), F.lit("null"))
-        rendered.append(
-            F.struct(F.lit(i).alias("line_no"), F.concat(F.lit(f"{label}: "), value).alias("text"))
-        )
-    return enriched.select("feed_seq", F.explode(F.array(*rendered)).alias("_l")).select(
-        "feed_seq", "_l.line_no", "_l.text"
+def join_results(enriched: DataFrame) -> DataFrame:
+    """One row (feed_seq, lines) per enriched sale, with its twelve text lines in order."""
+    values = [
+        F.concat(F.lit(f"{label}: "), F.coalesce(F.col(column).cast("string"), F.lit("null")))
+        for label, column in JOIN_RESULT_LABELS
+    ]
+    return enriched.select("feed_seq", F.array(F.lit(HEADING), *values).alias("lines"))
+
+
+def join_result_lines(results: DataFrame) -> DataFrame:
+    """Twelve rows (feed_seq, line_no, text) per sale of ``join_results``."""
+    return results.select("feed_seq", F.posexplode("lines").alias("_pos", "text")).select(
+        "feed_seq", (F.col("_pos") + 1).alias("line_no"), "text"
     )
 
 
-def write_join_result_text(lines: DataFrame, path: str) -> None:
-    """Write rendered lines as text files, each sale's twelve lines together in order."""
-    (
-        lines.repartition("feed_seq")
-        .sortWithinPartitions("feed_seq", "line_no")
-        .select("text")
-        .write.mode("overwrite")
-        .text(path)
-    )
+def write_join_result_text(results: DataFrame, path: str) -> None:
+    """Write the lines of ``join_results`` as text files, each sale's together in order."""
+    results.select(F.array_join("lines", "\n")).write.mode("overwrite").text(path)

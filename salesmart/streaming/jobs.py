@@ -11,6 +11,7 @@ folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +32,7 @@ from salesmart.operators.joins import (
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.schemas import SALE_FEED
 from salesmart.session import run_dir, shared_dir
-from salesmart.sources.join_text import join_result_lines, write_join_result_text
+from salesmart.sources.join_text import join_results, write_join_result_text
 from salesmart.sources.tables import read_product_master
 from salesmart.streaming import customers
 from salesmart.streaming.feed import enrich_stream, product_snapshot, stream_sale_feed
@@ -43,6 +44,7 @@ from salesmart.streaming.sinks import (
     run_available,
     write_batch,
 )
+from salesmart.streaming.windows import WindowTable
 from salesmart.warehouse.loads import refresh_summaries, store_facts
 from salesmart.warehouse.store import STORED_FACTS, Warehouse
 
@@ -86,10 +88,12 @@ def _products(spark: SparkSession, base_dir: str) -> DataFrame:
     return broadcast_if_small(product_snapshot(spark, base_dir))
 
 
-def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str, name: str) -> None:
+def _run_batches(feed: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                 name: str, mode: str = "append") -> None:
+    """Give every available micro-batch to ``handle``, once unless a failure repeats it."""
     query = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(log.writer())
+        feed.writeStream.outputMode(mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
@@ -98,6 +102,10 @@ def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str, name: str) ->
     run_available(query)
 
 
+def _run_updates(agg: DataFrame, log: UpdateLog, checkpoint: str, name: str) -> None:
+    _run_batches(agg, log.writer(), checkpoint, name, mode="update")
+
+
 # ---------------------------------------------------------------- enrichment
 
 
@@ -144,26 +152,33 @@ def enrich_sale_stream_as_of_arrival(
         enriched = enrich_sales_as_of_arrival(clean_sale_feed(batch), valid)
         write_batch(enriched.select(*ENRICHED_COLUMNS), run.output, batch_id)
 
-    query = (
-        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", run.checkpoint)
-        .queryName("enrich_sale_stream_as_of_arrival")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    _run_batches(_feed(spark, base_dir, max_files_per_trigger, feed_glob), handle, run.checkpoint,
+                 "enrich_sale_stream_as_of_arrival")
     return read_batches(spark, run.output).select(*ENRICHED_COLUMNS)
 
 
 # -------------------------------------------------------------- throughputs
 
 
-def _throughput(lines: DataFrame, window: str) -> DataFrame:
-    w = F.window("arrived_at", window)
-    return lines.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("records")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records"
-    )
+def _throughput(run: StreamRun, feed: DataFrame, window: str, name: str,
+                counted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lines per window of arrival time among those that ``counted`` keeps of each batch."""
+    # A line that arrives at a window's end belongs to the next one.
+    table = WindowTable(run.output, ["window_start", "window_end"],
+                        lambda: F.unix_micros("window_end") - 1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = counted(batch).groupBy(F.window("arrived_at", window).alias("w")).agg(
+            F.count(F.lit(1)).alias("records"), F.max("arrived_at").alias("last_arrival")
+        )
+        table.add(
+            lines.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "records", "last_arrival"),
+            batch_id,
+        )
+
+    _run_batches(feed, handle, run.checkpoint, name)
+    return table.totals(feed.sparkSession).select("window_start", "window_end", "records")
 
 
 def stream_arrival_throughput(
@@ -173,10 +188,8 @@ def stream_arrival_throughput(
 ) -> DataFrame:
     """Arriving sale lines per fixed window of arrival time (the arrival rate)."""
     run = _new_run(spark, "stream_arrival_throughput", run_root)
-    log = UpdateLog(run.output, ["window_start"])
-    counts = _throughput(_feed(spark, base_dir, max_files_per_trigger, feed_glob), window)
-    _run_updates(counts, log, run.checkpoint, "stream_arrival_throughput")
-    return log.latest(spark).select("window_start", "window_end", "records")
+    feed = _feed(spark, base_dir, max_files_per_trigger, feed_glob)
+    return _throughput(run, feed, window, "stream_arrival_throughput", lambda batch: batch)
 
 
 def stream_service_throughput(
@@ -186,11 +199,10 @@ def stream_service_throughput(
 ) -> DataFrame:
     """Enriched sales per fixed window of arrival time (the join's service rate)."""
     run = _new_run(spark, "stream_service_throughput", run_root)
-    log = UpdateLog(run.output, ["window_start"])
-    enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
-                             _products(spark, base_dir))
-    _run_updates(_throughput(enriched, window), log, run.checkpoint, "stream_service_throughput")
-    return log.latest(spark).select("window_start", "window_end", "records")
+    feed = _feed(spark, base_dir, max_files_per_trigger, feed_glob)
+    products = _products(spark, base_dir).select("product_id")
+    return _throughput(run, feed, window, "stream_service_throughput",
+                       lambda batch: batch.join(products, "product_id", "left_semi"))
 
 
 # --------------------------------------------------------- event-time windows
@@ -208,46 +220,46 @@ def stream_units_per_store_hour(
     A line counts when its arrival, as UTC wall-clock time, is at most
     ``lateness_seconds`` after the end of its hour window. The rule is
     applied per line, so the result does not depend on batch boundaries;
-    later lines go to the side table ``late_lines``. The aggregation state
-    is checkpointed and every batch's updated windows are logged; a window
-    is final once arrivals have passed its end plus the allowed lateness.
+    later lines go to the side table ``late_lines``. Each window is published
+    once, when arrivals have passed its end plus the allowed lateness
+    (``final_store_hours``); the result adds the windows still open.
     """
     run = _new_run(spark, "stream_units_per_store_hour", run_root)
-    enriched = enrich_stream(_feed(spark, base_dir, max_files_per_trigger, feed_glob),
-                             _products(spark, base_dir))
-    dated = enriched.filter(F.col("order_date").isNotNull()).withColumn(
-        "window_start", hour_floor("order_date")
-    )
-    close_micros = (ntz_epoch_seconds("window_start") + F.lit(3600 + lateness_seconds)) * F.lit(
-        1_000_000
-    )
-    on_time = F.unix_micros("arrived_at") <= close_micros
-    counted = dated.filter(on_time)
-    late = dated.filter(~on_time)
+    table = _store_hour_table(run.output, lateness_seconds)
+    products = _products(spark, base_dir)
 
-    late_query = (
-        late.select("feed_seq", "arrived_at", "order_date", "store_id", "product_id",
-                    "quantity_ordered")
-        .writeStream.format("parquet")
-        .option("path", run.side("late_lines"))
-        .option("checkpointLocation", run.side("late_checkpoint"))
-        .queryName("late_lines")
-        .trigger(availableNow=True)
-        .start()
-    )
-    log = UpdateLog(run.output, ["store_id", "window_start"])
-    hourly = counted.groupBy("store_id", "window_start").agg(
-        F.count(F.lit(1)).alias("sale_lines"),
-        F.coalesce(F.sum("quantity_ordered").cast("long"), F.lit(0).cast("long")).alias("units"),
-        F.max("arrived_at").alias("last_arrival"),
-    )
-    _run_updates(hourly, log, run.checkpoint, "stream_units_per_store_hour")
-    run_available(late_query)
-    return _store_hours(log.latest(spark))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = (
+            enrich_stream(batch, products)
+            .filter(F.col("order_date").isNotNull())
+            .select("feed_seq", "arrived_at", "order_date", "store_id", "product_id",
+                    "quantity_ordered", hour_floor("order_date").alias("window_start"))
+            .persist()
+        )
+        on_time = F.unix_micros("arrived_at") <= table.closes()
+        write_batch(lines.filter(~on_time).drop("window_start"), run.side("late_lines"), batch_id)
+        hourly = lines.filter(on_time).groupBy("store_id", "window_start").agg(
+            F.count(F.lit(1)).alias("sale_lines"),
+            F.coalesce(F.sum("quantity_ordered").cast("long"), F.lit(0).cast("long")).alias("units"),
+            F.max("arrived_at").alias("last_arrival"),
+        )
+        table.add(hourly, batch_id)
+        lines.unpersist()
 
+    _run_batches(_feed(spark, base_dir, max_files_per_trigger, feed_glob), handle, run.checkpoint,
+                 "stream_units_per_store_hour")
+    return _store_hours(table.totals(spark))
 
-def _store_hours(latest: DataFrame) -> DataFrame:
-    return latest.select(
+
+def _store_hour_table(folder: str, lateness_seconds: int) -> WindowTable:
+    def closes() -> Column:
+        return (ntz_epoch_seconds("window_start") + 3600 + lateness_seconds) * 1_000_000
+
+    return WindowTable(folder, ["store_id", "window_start"], closes)
+
+
+def _store_hours(windows: DataFrame) -> DataFrame:
+    return windows.select(
         "store_id",
         "window_start",
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -257,20 +269,10 @@ def _store_hours(latest: DataFrame) -> DataFrame:
 
 
 def final_store_hours(
-    spark: SparkSession, log_folder: str, lateness_seconds: int = LATENESS_SECONDS
+    spark: SparkSession, folder: str, lateness_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
-    """Hourly store windows of a running stream that can no longer change.
-
-    The feed arrives in order, so once a line arrived later than a window's
-    end plus the allowed lateness, no further line can count in that window.
-    The latest arrival seen in any window is that high-water mark.
-    """
-    latest = UpdateLog(log_folder, ["store_id", "window_start"]).latest(spark)
-    high_water = latest.agg(F.max(F.unix_micros("last_arrival"))).first()[0]
-    if high_water is None:
-        return _store_hours(latest.limit(0))
-    close = (ntz_epoch_seconds("window_start") + F.lit(3600 + lateness_seconds)) * F.lit(1_000_000)
-    return _store_hours(latest.filter(close < F.lit(high_water)))
+    """Published hourly store windows of a running stream: those that can no longer change."""
+    return _store_hours(_store_hour_table(folder, lateness_seconds).published(spark))
 
 
 # ------------------------------------------------------------- daily revenue
@@ -278,14 +280,6 @@ def final_store_hours(
 DAY_SECONDS = 24 * 3600
 
 
-def _store_days(days: DataFrame) -> DataFrame:
-    """Totals per store and day over the parts that micro-batches contributed."""
-    return days.groupBy("store_id", "order_day").agg(
-        F.sum("sale_lines").alias("sale_lines"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-    )
-
-
 def store_daily_revenue_stream(
     spark: SparkSession, base_dir: str, late_by_seconds: int = DAY_SECONDS,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
@@ -294,26 +288,19 @@ def store_daily_revenue_stream(
     """Daily lines and money per store, each day published once when it is final.
 
     A line counts when it arrives at most ``late_by_seconds`` after the midnight
-    that ends its order day. Every micro-batch stores its sums per store and
-    day. The feed arrives in order, so a day is final once a line has arrived
-    after that bound; the batch that sees this publishes the day to ``output``
-    and later ones never touch it. The result adds the days still open at the
-    end of the available feed; the run that closes them publishes them.
+    that ends its order day. The feed arrives in order, so a day is final once a
+    line has arrived after that bound; the batch that sees this publishes the
+    day. The result adds the days still open at the end of the available feed.
     """
     run = _new_run(spark, "store_daily_revenue_stream", run_root)
-    parts, clock = run.side("parts"), run.side("clock")
 
     def closes() -> Column:
         midnight = ntz_epoch_seconds(F.col("order_day").cast("timestamp_ntz")) + DAY_SECONDS
         return (midnight + late_by_seconds) * 1_000_000
 
-    def latest_arrival(before_batch: int) -> int | None:
-        earlier = earlier_batches(spark, clock, before_batch)
-        return None if earlier is None else earlier.agg(F.max("arrival")).first()[0]
+    table = WindowTable(run.output, ["store_id", "order_day"], closes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.agg(F.max(F.unix_micros("arrived_at")).alias("arrival"))
-        write_batch(arrivals, clock, batch_id)
         enriched = enrich_with(clean_sale_feed(batch), _products(spark, base_dir))
         counted = enriched.withColumn("order_day", F.to_date("order_date")).filter(
             F.unix_micros("arrived_at") <= closes()
@@ -321,28 +308,13 @@ def store_daily_revenue_stream(
         sums = counted.groupBy("store_id", "order_day").agg(
             F.count(F.lit(1)).alias("sale_lines"),
             F.coalesce(F.sum("total_sale"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+            F.max("arrived_at").alias("last_arrival"),
         )
-        write_batch(sums, parts, batch_id)
-        before, now = latest_arrival(batch_id), latest_arrival(batch_id + 1)
-        stored = earlier_batches(spark, parts, batch_id + 1)
-        closed = stored.filter(closes() < F.lit(now))
-        if before is not None:
-            closed = closed.filter(closes() >= F.lit(before))
-        write_batch(_store_days(closed), run.output, batch_id)
+        table.add(sums, batch_id)
 
-    query = (
-        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", run.checkpoint)
-        .queryName("store_daily_revenue_stream")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    published = read_batches(spark, run.output).drop("batch")
-    arrival = read_batches(spark, clock).agg(F.max("arrival")).first()[0]
-    still_open = read_batches(spark, parts).filter(closes() >= F.lit(arrival))
-    return published.unionByName(_store_days(still_open))
+    _run_batches(_feed(spark, base_dir, max_files_per_trigger, feed_glob), handle, run.checkpoint,
+                 "store_daily_revenue_stream")
+    return table.totals(spark).select("store_id", "order_day", "sale_lines", "revenue")
 
 
 # ------------------------------------------------------------ running totals
@@ -401,27 +373,6 @@ def stream_top_products_per_day(
 # ------------------------------------------------------------------ dedupe
 
 
-def _dedupe_batch(spark: SparkSession, folder: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = (
-            batch.groupBy(*PAYLOAD)
-            .agg(F.min_by(F.struct(*batch.columns), F.col("feed_seq")).alias("_r"))
-            .select("_r.*")
-        )
-        seen = earlier_batches(spark, folder, batch_id)
-        if seen is not None:
-            cond = None
-            for c in PAYLOAD:
-                term = F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
-                cond = term if cond is None else cond & term
-            firsts = firsts.alias("n").join(
-                seen.select(*PAYLOAD).alias("s"), cond, "left_anti"
-            )
-        write_batch(firsts.select(*SALE_FEED.fieldNames()), folder, batch_id)
-
-    return handle
-
-
 def stream_dedupe_deliveries(
     spark: SparkSession, base_dir: str,
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE,
@@ -429,21 +380,27 @@ def stream_dedupe_deliveries(
 ) -> DataFrame:
     """The feed without repeated deliveries: the first arrival of each payload.
 
-    Within a micro-batch the first delivery per payload is found with a
-    partially aggregated ``min_by``; payloads already delivered by an
-    earlier batch are removed with an anti-join against the output table,
-    which is the dedupe state and survives restarts.
+    The feed arrives in order, and the first delivery of every payload is
+    checkpointed state of the stream. A micro-batch touches the state of its own payloads only, and appends those
+    whose first delivery it holds.
     """
     run = _new_run(spark, "stream_dedupe_deliveries", run_root)
-    query = (
-        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
-        .writeStream.foreachBatch(_dedupe_batch(spark, run.output))
-        .option("checkpointLocation", run.checkpoint)
-        .queryName("stream_dedupe_deliveries")
-        .trigger(availableNow=True)
-        .start()
+    # Within a micro-batch the current time is one fixed value, also when it runs again.
+    feed = _feed(spark, base_dir, max_files_per_trigger, feed_glob).withColumn(
+        "_batch_time", F.current_timestamp()
     )
-    run_available(query)
+    firsts = (
+        feed.groupBy(*PAYLOAD)
+        .agg(
+            F.min("feed_seq").alias("feed_seq"),
+            F.min_by("arrived_at", "feed_seq").alias("arrived_at"),
+            F.min_by("_batch_time", "feed_seq").alias("_first_seen"),
+        )
+        .filter(F.col("_first_seen") == F.current_timestamp())
+        .select(*SALE_FEED.fieldNames())
+    )
+    _run_batches(firsts, lambda batch, batch_id: write_batch(batch, run.output, batch_id),
+                 run.checkpoint, "stream_dedupe_deliveries", mode="update")
     return read_batches(spark, run.output).select(*SALE_FEED.fieldNames())
 
 
@@ -463,15 +420,8 @@ def upsert_customer_dimension(
             spark, run.output, clean_sale_feed(batch), batch_id
         )
 
-    query = (
-        _feed(spark, base_dir, max_files_per_trigger, feed_glob)
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", run.checkpoint)
-        .queryName("upsert_customer_dimension")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    _run_batches(_feed(spark, base_dir, max_files_per_trigger, feed_glob), handle, run.checkpoint,
+                 "upsert_customer_dimension")
     return customers.current_customers(spark, run.output)
 
 
@@ -585,7 +535,7 @@ def write_join_result_stream(spark: SparkSession, base_dir: str, output: str,
                              _products(spark, base_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_join_result_text(join_result_lines(batch), batch_path(output, batch_id))
+        write_join_result_text(join_results(batch), batch_path(output, batch_id))
 
     query = (
         enriched.writeStream.foreachBatch(handle)

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from salesmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, MONEY
+from salesmart.session import run_dir
+
+# Catalog database of the tables that single jobs leave behind.
+JOB_DATABASE = "sales_jobs"
 
 # Facts as the loads store them: with the file or feed line they came from, by
 # order year and load.
@@ -176,3 +180,15 @@ def create_star_schema(
         f"PARTITIONED BY (order_year, load_batch) LOCATION '{wh.path('fact_sales')}'"
     )
     return wh
+
+
+def store_table(df: DataFrame, job: str, table: str) -> DataFrame:
+    """Write ``df`` as ``sales_jobs.<table>`` and read it back.
+
+    Each run of ``job`` writes a folder of its own and then points the name at
+    it, so the name gives the latest run's rows and results that still read an
+    earlier run stay whole.
+    """
+    wh = Warehouse(df.sparkSession, run_dir(df.sparkSession, job), JOB_DATABASE)
+    wh.write(df, table, mode="overwrite")
+    return wh.read(table)

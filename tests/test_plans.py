@@ -46,6 +46,11 @@ def test_feed_scan_is_pruned_and_filtered(spark, sf001):
     assert all("customer_name" not in line and "arrived_at" not in line for line in scan)
 
 
+@pytest.mark.parametrize("job", [jobs.store_product_sales, jobs.product_rank_within_store])
+def test_jobs_without_order_times_do_not_read_them(spark, sf001, job):
+    assert "order_date" not in plan_text(job(spark, sf001))
+
+
 def test_facts_never_meet_in_one_partition(spark, sf001):
     inputs = SalesInputs(spark, sf001)
     frames = {

@@ -186,3 +186,10 @@ def test_one_year_questions_read_one_partition(spark, sf0001, scratch_dir):
     facts = wh.read("fact_sales").filter(F.col("order_year") == 2019)
     plan = reports.top_customers(facts, 2019)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan
+
+
+def test_side_tables_are_named_and_show_the_latest_run(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        orphans = batch_jobs.check_product_keys(spark, folder)
+        named = spark.table("sales_jobs.orphan_sales").select(orphans.columns)
+        assert sorted(map(tuple, named.collect())) == sorted(map(tuple, orphans.collect()))
