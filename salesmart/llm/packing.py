@@ -15,8 +15,9 @@ source are summed over the cluster; ids are never shuffled.
 from __future__ import annotations
 
 import json
+import re
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,13 @@ ROWS_PER_BATCH = 500
 WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# tiktoken fails to split a run of about a million white-space characters (as WORD_PATTERN has them).
+LONG_BLANK = 100_000
+LONG_BLANKS = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
 
 
-def load_byte_bpe(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE model of a tokenizers JSON file, without special tokens.
+def load_byte_bpe(path: str) -> Callable[[str], list[int]]:
+    """An encoder with the byte-level BPE model of a tokenizers JSON file, without special tokens.
 
     tiktoken encodes several times faster than the tokenizers library. It merges by token id, which gives the same ids if the file's
     merges come in the order of their ids; otherwise this raises ValueError.
@@ -60,10 +64,26 @@ def load_byte_bpe(path: str) -> tiktoken.Encoding:
     single = [model["vocab"][char] for char in byte_of]
     words = {i: word for word, i in model["vocab"].items()}
     ranks = {bytes(byte_of[c] for c in words[i]): i for i in [*single, *merged]}
-    return tiktoken.Encoding(
-        "byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    encode, encode_word = (
+        tiktoken.Encoding(
+            "byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+        for pattern in (WORD_PATTERN, r"(?s).+")
     )
 
+    def encode_any(text: str) -> list[int]:
+        if len(text) < LONG_BLANK:
+            return encode(text)
+        ids, at = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            # The run is one word, but its last character goes with what follows.
+            end = run.end() - (run.end() < len(text))
+            ids += encode(text[at : run.start()]) + encode_word(text[run.start() : end])
+            at = end
+        return ids + encode(text[at:])
+
+    return encode_any
+
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Token ids of each row's text and their place in the queue of its source.
@@ -73,7 +93,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, filled = load_byte_bpe(tokenizer_path).encode_ordinary, {}
+        encode, filled = load_byte_bpe(tokenizer_path), {}
         task = TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):

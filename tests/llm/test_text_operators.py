@@ -156,6 +156,20 @@ def test_packing_places_every_token_once(spark, weights):
     assert set(filled[:-1]) <= {64} and filled[-1] <= 64
 
 
+def test_encoding_of_very_long_white_space():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, tokenizer = packing.load_byte_bpe(path), Tokenizer.from_file(path)
+    long = packing.LONG_BLANK
+    for text in (
+        "a" + " " * 1_100_000 + "b",
+        "\n" * 1_100_001,
+        "a " + "\n" * long + "b" + " \n\t" * long + "\x1c" + "\u3000\n" * long + "\nc " + " " * (long - 2) + "d",
+    ):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def brute_force_components(values):
     sets, names = {}, {}
     for i, text in enumerate(values):
