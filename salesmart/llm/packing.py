@@ -46,13 +46,16 @@ LONG_BLANKS = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
 
 
 def load_byte_bpe(path: str) -> Callable[[str], list[int]]:
-    """An encoder with the byte-level BPE model of a tokenizers JSON file, without special tokens.
+    """An encoder with the byte-level BPE model of a tokenizers JSON file.
 
-    tiktoken encodes several times faster than the tokenizers library. It merges by token id, which gives the same ids if the file's
-    merges come in the order of their ids; otherwise this raises ValueError.
+    As in that library, an added token that stands in a text becomes its own id.
+    tiktoken encodes several times faster. It merges by token id, which gives the
+    same ids if the file's merges come in the order of their ids; otherwise this
+    raises ValueError.
     """
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     # Printable characters stand for their own byte, the others for those from 256 up.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -71,7 +74,7 @@ def load_byte_bpe(path: str) -> Callable[[str], list[int]]:
         for pattern in (WORD_PATTERN, r"(?s).+")
     )
 
-    def encode_any(text: str) -> list[int]:
+    def encode_plain(text: str) -> list[int]:
         if len(text) < LONG_BLANK:
             return encode(text)
         ids, at = [], 0
@@ -82,6 +85,15 @@ def load_byte_bpe(path: str) -> Callable[[str], list[int]]:
             at = end
         return ids + encode(text[at:])
 
+    longest_first = sorted(added, key=len, reverse=True)
+    around_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+
+    def encode_any(text: str) -> list[int]:
+        if not any(token in text for token in added):
+            return encode_plain(text)
+        parts = around_added.split(text)
+        return [i for part in parts for i in ([added[part]] if part in added else encode_plain(part))]
+
     return encode_any
 
 

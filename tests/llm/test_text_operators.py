@@ -133,10 +133,9 @@ def test_packing_places_every_token_once(spark, weights):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    values = [*made_up_texts(), "two  blanks \n\n and <|endoftext|>"]
+    values = [*made_up_texts(), "two  blanks \n\n and  <|endoftext|><|endoftext|> more"]
     pieces = packing.pack_documents(texts(spark, values), path, 1, 64, weights).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
