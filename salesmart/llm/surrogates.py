@@ -19,26 +19,58 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
 
-MALE = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
-FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
-NAME = r"\p{Lu}[\p{L}'’-]+"
+# The French "M." is no initial ("J. M. Keynes") and no unit ("5 M.").
+MALE = ["Mr", "Herrn?", "Monsieur", r"(?<!\d ?|\p{Lu}\. ?)M(?=\.)", "Señor", "Sr", "Господин"]
+FEMALE = [
+    "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Señorita", "Sra", "Srta",
+    "Госпожа",
+]
+TITLE = r"(?:Dr|Dra|Prof|Professor|Professeur|Profesora?|Doctora?|Docteur|Доктор)\.? "
+# A capital after "M." or "Dr." may also begin a sentence ("size M. The").
+OPENER = (
+    "(?:The|This|That|These|It|He|She|We|They|You|But|And|If|In|Il|Elle|Les|Nous|Vous|On|Ce|Cette|Une?"
+    r"|Der|Die|Das|Es|Er|Sie|Wir|Eine?|El|Los|Las|Se|Una)(?!\p{L})"
+)
+NAME = rf"(?!{OPENER})\p{{Lu}}[\p{{L}}'’-]+"
+
+# Phone numbers without a country code, as written in France, Germany, Britain and Spain.
+NATIONAL = "|".join(
+    [
+        r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})",
+        r"0[1-9]\d{1,2}(?: ?/ ?|[ -])\d{6,8}(?:-\d{1,4})?",
+        r"0[1-9]\d{3}(?: ?/ ?|[ -])\d{5,8}(?:-\d{1,4})?",
+        r"(?=\d(?:[ -]?\d){8})0[1-9]\d{1,3}(?:(?: \d{2,4}){2,4}|(?:-\d{3,4}){2})",
+        r"[6-9]\d\d(?: \d\d){3}",
+        # Not a number in groups of three, like an amount or a count of people.
+        r"(?<!\d )[6-9]\d\d(?:(?: \d{3}){2}|(?:-\d{3}){2})(?! ?[€$£%\d]| (?:[Ee]uro|d[oó]l|habitant|persona|Einwohner))",
+    ]
+)
+HEX = "[0-9A-Fa-f]"
 
 # What each kind looks like, in order of precedence.
 KINDS = {
     "mail": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "token": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    # Address ranges in use begin with 2, 3, fc to fe or ff.
+    "address6": (
+        rf"(?<![\p{{L}}\p{{N}}:.])(?:[23]{HEX}{{3}}|[Ff][C-Fc-f]{HEX}{{2}})(?:(?::{HEX}{{1,4}}){{7}}"
+        rf"|(?::{HEX}{{1,4}}){{0,6}}::(?:{HEX}{{1,4}}(?::{HEX}{{1,4}}){{0,5}})?)(?:(?:\.\d{{1,3}}){{3}})?(?!:?[\p{{L}}\p{{N}}])"
+    ),
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "phone": (
         r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){2,6}"
-        r"|\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\d{3}[-. ]\d{3}[-. ]\d{4})(?![\p{L}\p{N}])"
+        r"|\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\d{3}[-. ]\d{3}[-. ]\d{4}"
+        rf"|(?=[06-9])(?<!\d[.,:/-]|ISBN:? )(?:{NATIONAL}))(?![\p{{L}}\p{{N}}])"
     ),
     "identity": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "man": rf"(?<!\p{{L}})(?:{'|'.join(MALE)})\.? {NAME}(?: {NAME})?",
-    "woman": rf"(?<!\p{{L}})(?:{'|'.join(FEMALE)})\.? {NAME}(?: {NAME})?",
+    "man": rf"(?<!\p{{L}})(?:{'|'.join(MALE)})\.? (?:{TITLE})*+{NAME}(?: {NAME})?",
+    "woman": rf"(?<!\p{{L}})(?:{'|'.join(FEMALE)})\.? (?:{TITLE})*+{NAME}(?: {NAME})?",
+    "titled": rf"(?<!\p{{L}})(?:{TITLE})++{NAME}(?: {NAME})?",
 }
 ENTITY = "|".join(KINDS.values())
+ADDRESS = rf"^(?:(?:{'|'.join(MALE + FEMALE)})\.? )?(?:{TITLE})*"
 
 SYLLABLES = {
     "latin": "ba be da do fe ga go ha ka ke la le lo ma me na ne ra re ro sa se ta te to va".split(),
@@ -106,22 +138,28 @@ def _surrogate(entity: Column, kind: Column, key: Column) -> Column:
     )
     hexadecimal = [(r"\d", "0123456789"), ("a-f", "abcdef"), ("A-F", "ABCDEF")]
     octets = F.array_join(F.array(*[_draw(seed, n, 256).cast("string") for n in range(4)]), ".")
-    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?!\d)|[A-Z]{2}|)", 1)
+    groups = F.array(*[F.lpad(F.lower(F.hex(_draw(seed, n, 65536))), 4, "0") for n in range(7)])
+    address6 = F.concat_ws(":", F.substring(entity, 1, 4), F.array_join(groups, ":"))
+    # What tells a number's country or that it is a national one stays.
+    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?!\d)|[A-Z]{2}|0(?=[1-9])|)", 1)
     number = F.concat(country, _respell(F.expr("substring(entity, length(country) + 1)"), seed))
 
-    words = F.split(entity, " ")
-    address, last = F.element_at(words, 1), F.element_at(words, -1)
+    address = F.regexp_extract(entity, ADDRESS, 0)
+    words = F.split(F.regexp_replace(entity, ADDRESS, ""), " ")
 
     def person(given: dict[str, str]) -> Column:
-        first = F.when(F.size(words) > 2, _name(F.element_at(words, 2), key, given))
-        return F.concat_ws(" ", address, first, _name(last, key, {"latin": "n", "cyrillic": "н"}))
+        first = F.when(F.size(words) > 1, _name(F.element_at(words, 1), key, given))
+        last = _name(F.element_at(words, -1), key, {"latin": "n", "cyrillic": "н"})
+        return F.concat(address, F.concat_ws(" ", first, last))
 
     return (
         F.when(kind == "mail", mail)
         .when(kind == "token", _respell(entity, seed, hexadecimal))
         .when(kind == "address", octets)
+        .when(kind == "address6", address6)
         .when(kind == "man", person({"latin": "r", "cyrillic": "р"}))
         .when(kind == "woman", person({"latin": "ia", "cyrillic": "ия"}))
+        .when(kind == "titled", person({"latin": "i", "cyrillic": "и"}))
         .otherwise(number)
     ), country
 

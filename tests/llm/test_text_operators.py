@@ -215,6 +215,31 @@ def test_surrogates_keep_type_and_identity(spark):
     assert (rows[2].text, rows[3].text, rows[3].n_entities) == (None, values[3], 0)
 
 
+def test_surrogates_of_national_forms(spark):
+    # All personal data here is made up for the test.
+    private = [
+        "06 12 34 56 78", "06.12.34.56.78", "0612345678", "030 12345678", "0171/1234567", "04321 12345",
+        "030 123 45 67", "020 7946 0958", "07700 900123", "01632 960 001", "612 34 56 78", "912 345 678",
+        "2001:db8::8a2e:370:7334", "fe80::1", "2001:0db8:0:0:0:0:0:1", "Dr. Anna Lee", "M. Dupont",
+        "M. Jean Dupont", "Frau Dr. Schmidt", "Prof. Dr. Karl Lee", "Herrn Lee",
+    ]
+    alike = [
+        "01.02.2019 10:30", "01-02-2019 03:45", "2019-05-12 10:20:30", "3.0612345678", "ISBN 0306406152",
+        "912 345 678 €", "1 912 345 678", "01067 Dresden", "std::cafe", "00:1a:2b:3c:4d:5e", "J. M. Keynes",
+        "size M. The next", "5 M. Elle", "Oak Dr. The house", "0123 2019",
+    ]
+    docs = texts(spark, [f"so {value}, then" for value in private + alike])
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    found = [value for i, value in enumerate(private + alike) if rows[i].n_entities]
+    assert found == private
+    for i, value in enumerate(private):
+        assert rows[i].text.startswith("so ") and rows[i].text.endswith(", then")
+        assert value not in rows[i].text
+    new = [rows[i].text[3:-6] for i in range(len(private))]
+    assert re.fullmatch(r"0\d( \d\d){4}", new[0]) and re.fullmatch(r"fe80(:[0-9a-f]{4}){7}", new[13])
+    assert re.fullmatch(r"Frau Dr\. \w+n", new[18]) and re.fullmatch(r"M\. \w+r \w+n", new[17])
+
+
 def test_surrogates_of_rows_without_id_and_with_clashing_columns(spark):
     # The addresses are made up for the test.
     rows = [(None, "a 10.2.3.4 b", 7), (None, "clean", 8), (1, "a 10.2.3.4 b", 9), (1, "x 10.9.9.9", 10)]
