@@ -26,11 +26,16 @@ from salesmart.llm.sample_pages import PageMaker
 # Elements that stand inside a line of text.
 INLINE = set(
     "a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    # Formulas
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text.
-HIDDEN = set("script style template noscript title svg iframe object math select textarea".split())
+HIDDEN = set(
+    "script style template noscript title svg iframe select textarea annotation annotation-xml mphantom".split()
+)
 # Open elements that end when the given one begins.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -70,7 +75,7 @@ class PageParser(HTMLParser):
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.links += tag == "a"
-        if tag == "br":
+        if tag in ("br", "mtd"):
             self.handle_data(" ")
         if tag in HIDDEN and tag not in VOID:
             self.hidden.append(tag)

@@ -299,6 +299,21 @@ def test_articles_without_their_surroundings(spark):
     assert rows == {1: "The title\nFirst & main paragraph, with text.\nSecond one.\npoint", 2: "", 3: ""}
 
 
+def test_articles_with_formulas_and_objects(spark):
+    page = """<html><body><nav><a href="/">Home</a></nav><article><h1>The title</h1>
+      <p>The energy, as a rule, is <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>
+      <annotation encoding="application/x-tex">E=mc^2</annotation></semantics></math> for a body at rest, and more in motion.</p>
+      <object data="a.pdf"><param name="p"><p>The drawing shows a body at rest, seen from the side, with its axes.</p></object>
+      <p>The last paragraph, which ends the article, is as long as the first one.</p></article></body></html>"""
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert html_text.extract_articles(pages).first().text.split("\n") == [
+        "The title",
+        "The energy, as a rule, is E=mc2 for a body at rest, and more in motion.",
+        "The drawing shows a body at rest, seen from the side, with its axes.",
+        "The last paragraph, which ends the article, is as long as the first one.",
+    ]
+
+
 def test_exact_copies_keep_the_largest_id(spark):
     values = ["Same", "same", "ÉTÉ", "été", None, "", "other"]
     rows = {r.doc_id: r for r in exact_dedup.deduplicate_once(texts(spark, values)).collect()}
