@@ -8,7 +8,8 @@ digests and the root all sections' digests, so equal roots mean equal texts.
 A fingerprint is one string: the root, then ``;`` and a digest for each
 section, ``,`` and a digest for each paragraph in it, ``.`` and a short hash
 for each of its phrases. Comparing two of them needs no text: branches with
-equal digests are skipped, the others hold the edits.
+equal digests are skipped, the others hold the edits. In a short text an edit may
+leave no phrase whole, so after its tree follow ``:`` and a hash for each word.
 """
 
 from __future__ import annotations
@@ -25,15 +26,17 @@ from salesmart.operators.keys import assign_surrogate_keys
 SECTION_BREAK = r"(?<=\n[ \t\r]{0,8}\n)(?![ \t\r]*\n)"
 PHRASE = r"\s*+\S++(?:(?<![.!?])\s++\S++){0,7}+|\s++"
 
+SHORT_TEXT = r"^\s*+(?:\S++\s*+){1,32}+\z"
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once."""
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _phrase(phrase: Column) -> Column:
+def _leaf(phrase: Column, mark: str = ".") -> Column:
     digits = F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(phrase), 32)))
-    return F.concat(F.lit("."), F.lpad(digits, 8, "0"))
+    return F.concat(F.lit(mark), F.lpad(digits, 8, "0"))
 
 
 def _paragraph(paragraph: Column) -> Column:
@@ -42,7 +45,7 @@ def _paragraph(paragraph: Column) -> Column:
     return F.struct(
         digest.alias("digest"),
         F.concat(
-            F.lit(","), F.substring(digest, 1, 8), F.array_join(F.transform(phrases, _phrase), "")
+            F.lit(","), F.substring(digest, 1, 8), F.array_join(F.transform(phrases, lambda phrase: _leaf(phrase)), "")
         ).alias("tree"),
     )
 
@@ -64,12 +67,15 @@ def fingerprint(text: Column) -> Column:
     def section(part: Column) -> Column:
         return _let(F.transform(F.split(part, "\n"), _paragraph), lambda nodes: _parent(nodes, ";"))
 
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\S++"), F.lit(0)))
+    hashes = F.array_join(F.transform(words, lambda word: _leaf(word, ":")), "")
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_BREAK), section)
     return _let(
         sections,
         lambda nodes: F.concat(
             F.substring(F.sha2(F.array_join(nodes["digest"], ""), 256), 1, 32),
             F.array_join(nodes["tree"], ""),
+            F.when(text.rlike(SHORT_TEXT), hashes).otherwise(""),
         ),
     )
 
@@ -83,19 +89,23 @@ def likeness(a: Column, b: Column) -> Column:
     """Share of phrases that two fingerprints have in common, from 0 to 1.
 
     Twice the distinct phrases found in both over the sum of the distinct
-    phrases of each; 1 for equal roots, also of empty texts.
+    phrases of each; 1 for equal roots, also of empty texts. Two short texts are
+    compared by their words instead.
     """
 
-    def phrases(print_: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(print_, F.lit(r"\.([0-9a-f]{8})"), F.lit(1)))
+    def leaves(print_: Column, mark: str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(print_, F.lit(mark + "([0-9a-f]{8})"), F.lit(1)))
 
     def compare(both: Column) -> Column:
         total = F.size(both["a"]) + F.size(both["b"])
         common = 2.0 * F.size(F.array_intersect(both["a"], both["b"]))
         return F.when(total > 0, common / total).otherwise(0.0)
 
-    shared = _let(F.struct(phrases(a).alias("a"), phrases(b).alias("b")), compare)
-    return F.when(root(a) == root(b), 1.0).otherwise(shared)
+    def shared(mark: str) -> Column:
+        return _let(F.struct(leaves(a, mark).alias("a"), leaves(b, mark).alias("b")), compare)
+
+    short = a.contains(":") & b.contains(":")
+    return F.when(root(a) == root(b), 1.0).when(short, shared(":")).otherwise(shared(r"\."))
 
 
 def edited_paragraphs(before: Column, after: Column) -> Column:

@@ -62,6 +62,12 @@ def test_fingerprints_of_spliced_texts(spark):
         assert (rows[i].fingerprint == rows[i].edited_fingerprint) == (text == edited)
 
 
+def test_short_texts_are_like_their_edited_versions(spark):
+    values = [" ".join(f"w{n}x{i}" for i in range(n)) for n in range(2, 30)]
+    for row in fingerprints.compare_with_spliced(texts(spark, values)).collect():
+        assert 0.2 < row.near_edited < 1 and row.near_next == 0
+
+
 def test_fingerprints_locate_edits(spark):
     before, after = "a b.\n\nsecond one\nthird", "a b.\n\nsecond two\nthird\nfourth"
     df = spark.createDataFrame([(before, after)], "a string, b string").select(
