@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import (
     exact_dedup,
+    fill_in_middle,
     fingerprints,
     html_text,
     language_id,
+    line_dedup,
     mixing,
     ngram_join,
     packing,
     quality,
+    spelling,
     surrogates,
     warc,
 )
@@ -94,3 +97,31 @@ def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of the documents with an equal text stays."""
     return exact_dedup.deduplicate_once(read_table(spark, folder, "documents"))
+
+
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses when lines that ten documents share go, and what stays."""
+    docs = read_table(spark, folder, "documents")
+    index = line_dedup.LineIndex.empty(spark, min_docs=10).add(docs)
+    return line_dedup.drop_repeated_lines(docs, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, with digests of output and round trip."""
+    rows = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    """The usual spelling of every longer word of ``docs``."""
+    return spelling.group_spellings(spelling.count_words(docs))
