@@ -27,7 +27,8 @@ from salesmart.plans import analytics, recommendations, reports
 from salesmart.plans.inputs import SalesInputs
 from salesmart.session import run_dir
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
-from salesmart.warehouse.store import store_table
+from salesmart.warehouse.loads import merge_price_delivery
+from salesmart.warehouse.store import JOB_DATABASE, Warehouse, store_table
 
 DEFAULT_SUPPLIER = "Norvane, Inc."
 DEFAULT_STORE = "Circuit Corner"
@@ -98,11 +99,12 @@ def star_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_product_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale lines whose product has no valid master row.
 
-    The orphan lines are written to the quarantine table ``orphan_sales``;
-    the valid lines are what the enrichment passes on.
+    The orphan lines are written to the quarantine table ``orphan_sales``, the
+    valid ones to ``checked_sales`` for the jobs that go on with them.
     """
     inputs = SalesInputs(spark, base_dir)
-    _, orphans = joins.check_product_keys(inputs.sale_feed, inputs.valid_rows)
+    valid, orphans = joins.check_product_keys(inputs.sale_feed, inputs.valid_rows)
+    store_table(valid, "check_product_keys", "checked_sales")
     stored = store_table(orphans, "check_product_keys", "orphan_sales")
     return stored.select("feed_seq", "order_id", "product_id")
 
@@ -371,13 +373,10 @@ def customer_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Dated price versions of each product, written as a history table.
-
-    The history is recomputed from all valid master rows, so merging a new
-    delivery and rebuilding give the same table.
-    """
-    history = dimensions.product_price_history(SalesInputs(spark, base_dir).valid_rows)
-    return store_table(history, "product_price_history", "product_price_history")
+    """Dated price versions of each product, merged into a stored history table."""
+    wh = Warehouse(spark, run_dir(spark, "product_price_history"), JOB_DATABASE)
+    history = merge_price_delivery(wh, SalesInputs(spark, base_dir).valid_rows)
+    return history.select("product_id", "md_row", "product_price", "valid_from", "valid_to")
 
 
 def supplier_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:

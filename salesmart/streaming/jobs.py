@@ -34,7 +34,6 @@ from salesmart.schemas import SALE_FEED
 from salesmart.session import run_dir, shared_dir
 from salesmart.sources.join_text import join_results, write_join_result_text
 from salesmart.sources.tables import read_product_master
-from salesmart.streaming import customers
 from salesmart.streaming.feed import enrich_stream, product_snapshot, stream_sale_feed
 from salesmart.streaming.sinks import (
     UpdateLog,
@@ -45,8 +44,10 @@ from salesmart.streaming.sinks import (
     write_batch,
 )
 from salesmart.streaming.windows import WindowTable
-from salesmart.warehouse.loads import refresh_summaries, store_facts
+from salesmart.warehouse import customers
+from salesmart.warehouse.loads import store_facts
 from salesmart.warehouse.store import STORED_FACTS, Warehouse
+from salesmart.warehouse.summaries import SUMMARIES, refresh_summaries
 
 # The feed inside an input folder of raw tables: one file or a folder of part files.
 FEED_FILE = "sale_feed.parquet*"
@@ -414,15 +415,14 @@ def upsert_customer_dimension(
 ) -> DataFrame:
     """Merge customers of the arriving feed into dim_customers, batch by batch."""
     run = _new_run(spark, "upsert_customer_dimension", run_root)
+    dimension = customers.customer_table(spark, run.output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        customers.merge_customer_batch(
-            spark, run.output, clean_sale_feed(batch), batch_id
-        )
+        customers.merge_customers(dimension, clean_sale_feed(batch), f"feed-{batch_id}")
 
     _run_batches(_feed(spark, base_dir, max_files_per_trigger, feed_glob), handle, run.checkpoint,
                  "upsert_customer_dimension")
-    return customers.current_customers(spark, run.output)
+    return dimension.read().select(*customers.CUSTOMER_COLUMNS)
 
 
 # ------------------------------------------------------------- fact loading
@@ -448,12 +448,14 @@ def _batch_master(spark: SparkSession, base_dir: str, wh: Warehouse, batch_id: i
 
 
 def _load_batch(spark: SparkSession, base_dir: str, wh: Warehouse, first_key: int = 1):
+    dimension = customers.customer_table(spark, wh.path("dim_customers"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = clean_sale_feed(batch).persist()
         # Master data is re-read every batch, so products published between
         # batches match the sales of later batches.
         products = _batch_master(spark, base_dir, wh, batch_id)
-        customers.merge_customer_batch(spark, wh.path("dim_customers_versions"), clean, batch_id)
+        customers.merge_customers(dimension, clean, f"feed-{batch_id}")
 
         known = products.select("product_id", F.lit(True).alias("_known"))
         flagged = clean.join(known, "product_id", "left")
@@ -517,11 +519,11 @@ def load_sale_stream(
     run = _new_run(spark, "load_sale_stream", run_root)
     wh = Warehouse(spark, run.side("warehouse"))
     load_feed(spark, base_dir, wh, run.checkpoint, 1, max_files_per_trigger, feed_glob)
-    customers.publish_customers(wh)
     facts = wh.read("fact_sales", STORED_FACTS)
     if not facts.isEmpty():
-        wh.register("fact_sales")
-    refresh_summaries(wh, facts, valid_product_rows(read_product_master(spark, base_dir)))
+        refresh_summaries(wh, facts, valid_product_rows(read_product_master(spark, base_dir)))
+        for table in ("fact_sales", "dim_customers", *SUMMARIES):
+            wh.register(table)
     return facts.select(
         "feed_seq", "fact_sales_id", *[c for c in FACT_COLUMNS if c != "feed_seq"]
     )

@@ -12,17 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleansing import clean_transactions
 from salesmart.operators.dimensions import order_date_dimension
 from salesmart.plans import reports
 from salesmart.plans.inputs import SalesInputs
 from salesmart.plans.jobs import DEFAULT_STORE, DEFAULT_SUPPLIER, DEFAULT_YEAR
 from salesmart.session import run_dir
-from salesmart.streaming import customers
 from salesmart.streaming.jobs import load_feed
-from salesmart.streaming.sinks import earlier_batches
 from salesmart.warehouse import loads
 from salesmart.warehouse.store import STORED_FACTS, Warehouse
+from salesmart.warehouse.summaries import SUMMARIES, joined_facts, refresh_summaries
 
 ANSWER_TYPES = {
     "question": "string",
@@ -43,25 +41,18 @@ def load_sales_warehouse(spark: SparkSession, base_dir: str, root: str) -> Wareh
 
     Files are loaded once, the feed continues where its last load ended. Feed
     facts are numbered after the file facts. Customers of both sources share
-    ``dim_customers``: those of the files are its version before the feed's
-    first micro-batch. ``dim_dates`` covers the year of every stored fact.
+    ``dim_customers``. ``dim_dates`` covers the year of every stored fact.
     """
     inputs = SalesInputs(spark, base_dir)
     wh = Warehouse(spark, f"{root}/warehouse")
-    versions = wh.path("dim_customers_versions")
-    if earlier_batches(spark, versions, 0) is None:
-        buyers = clean_transactions(inputs.pos_file_lines).withColumnRenamed("line_id", "feed_seq")
-        customers.merge_customer_batch(spark, versions, buyers, loads.FILE_BATCH)
-        customers.publish_customers(wh)
     file_facts = loads.load_warehouse_batch(inputs.pos_file_lines, inputs.product_master, wh)
     last_key = file_facts.agg(F.max("fact_sales_id")).first()[0] or 0
     load_feed(spark, base_dir, wh, f"{root}/checkpoint", first_key=last_key + 1)
 
-    customers.publish_customers(wh)
     facts = wh.read("fact_sales", STORED_FACTS)
     wh.write(order_date_dimension(facts), "dim_dates", mode="overwrite")
-    loads.refresh_summaries(wh, facts, wh.read("dim_products"))
-    for table in ("fact_sales", "rejects_sales"):
+    refresh_summaries(wh, facts, wh.read("dim_products"))
+    for table in ("fact_sales", "rejects_sales", "dim_customers", *SUMMARIES):
         wh.register(table)
     return wh
 
@@ -98,10 +89,10 @@ def answer_standing_questions(
     )
     answers = {
         "supplier_sales_drilldown": reports.supplier_sales_drilldown(
-            loads.joined_facts(facts, products)
+            joined_facts(facts, products)
         ),
         "supplier_product_rollup": reports.supplier_product_rollup(
-            loads.joined_facts(in_year, products), supplier_name, year
+            joined_facts(in_year, products), supplier_name, year
         ),
         "top_weekend_products": reports.top_weekend_products(facts),
         "product_quarterly_sales": quarterly,
@@ -109,7 +100,7 @@ def answer_standing_questions(
             "store_total", "total_sales"
         ),
         "store_monthly_slice": reports.store_monthly_slice(
-            loads.joined_facts(facts, products), store_name
+            joined_facts(facts, products), store_name
         ),
         "supplier_monthly_performance": wh.read("supplier_performance"),
         "top_customers": reports.top_customers(in_year, year),

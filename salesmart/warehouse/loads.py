@@ -23,16 +23,15 @@ from salesmart.operators.cleansing import (
     valid_product_rows,
 )
 from salesmart.operators.customer_ages import AGES_AS_OF, customer_ages, unreadable_birth_dates
-from salesmart.operators.dimensions import (
-    build_customer_dimension,
-    latest_customer_attributes,
-    latest_key,
-)
+from salesmart.operators.dimensions import product_price_history
 from salesmart.operators.joins import broadcast_if_small, winning_product_rows
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.plans import reports
-from salesmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS
+from salesmart.schemas import DIM_PRODUCTS
+from salesmart.warehouse import customers
+from salesmart.warehouse.keyed_table import KeyedTable, newer_rows
 from salesmart.warehouse.store import STORED_FACTS, Warehouse
+from salesmart.warehouse.summaries import joined_facts, refresh_summaries
 
 DIM_PRODUCT_COLUMNS = [f.name for f in DIM_PRODUCTS.fields]
 
@@ -67,15 +66,13 @@ def load_warehouse_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse)
     line order; facts are partitioned by order year. Rejected lines go to
     ``rejects_transactions`` and orphan facts to ``orphan_facts``. What is
     loaded already is checked first, so a finished load reads no line again,
-    and one stopped before the summaries were stored only refreshes them.
+    and one stopped before the summaries took it in only refreshes them.
     """
     wh.create_schema()
     load_product_master(master_raw, wh)
     if not has_file_facts(wh):
         _load_line_outcomes(stage_line_outcomes(lines, master_raw, wh), wh)
-        refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
-    elif not all(wh.exists(name) for name in SUMMARIES):
-        refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
+    refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
     return file_facts(wh).select(*outcomes_ops.FACT_COLUMNS)
 
 
@@ -92,9 +89,9 @@ def has_file_facts(wh: Warehouse) -> bool:
 def _load_line_outcomes(outcomes: DataFrame, wh: Warehouse) -> None:
     """Store customers, rejects and orphans of staged lines, then their facts."""
     accepted = outcomes.filter(F.col("kind").isin("fact", "orphan"))
-    recency = latest_key("order_date", "order_id", "line_id")
-    if not wh.has_rows("dim_customers"):
-        wh.write(build_customer_dimension(accepted, recency), "dim_customers", mode="overwrite")
+    dimension = customers.customer_table(wh.spark, wh.path("dim_customers"))
+    customers.merge_customers(dimension, accepted, "files", line="line_id")
+    wh.register("dim_customers")
     wh.write(
         outcomes.filter(F.col("kind") == "rejected").select(
             "line_id", "file_name", "line_no", "reject_reason"
@@ -199,35 +196,20 @@ def _load_file_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse, bat
 
 # ------------------------------------------------------------------ summaries
 
-SUMMARIES = {
+SUMMARY_REPORTS = {
     "store_analysis": reports.store_product_sales,
     "supplier_performance": reports.supplier_monthly_performance,
     "customer_store_sales": reports.customer_store_sales,
 }
 
 
-def joined_facts(facts: DataFrame, valid_rows: DataFrame) -> DataFrame:
-    """Stored facts joined to every valid product row of their product."""
-    side = broadcast_if_small(
-        valid_rows.filter(F.col("product_id").isNotNull()).select(
-            "product_id", "md_row", "supplier_id", "supplier_name", "store_id", "store_name"
-        )
-    )
-    return facts.select(
-        "order_id", "order_date", "product_id", "customer_id", "quantity_ordered"
-    ).join(side, "product_id")
-
-
 def materialize_summary(wh: Warehouse, name: str, facts: DataFrame, valid_rows: DataFrame) -> DataFrame:
     """Replace stored summary ``name`` with its value over the current facts."""
-    wh.write(SUMMARIES[name](joined_facts(facts, valid_rows)), name, mode="overwrite")
+    wh.write(SUMMARY_REPORTS[name](joined_facts(facts, valid_rows)), name, mode="overwrite")
     return wh.read(name)
 
 
-def refresh_summaries(wh: Warehouse, facts: DataFrame, valid_rows: DataFrame) -> None:
-    """Refresh every stored summary after a fact load."""
-    for name in SUMMARIES:
-        materialize_summary(wh, name, facts, valid_rows)
+# ----------------------------------------------------------- master deliveries
 
 
 def load_customer_master(
@@ -236,28 +218,15 @@ def load_customer_master(
     """Load the customer master and give ``dim_customers`` the customers' ages.
 
     One row per customer of the sale lines or the master. Customers that the
-    table holds already keep their ``dim_customers_id``; new ones get ids after
-    the largest one. Master rows whose birth date is filled but unreadable go
-    to ``rejects_customer_master``. The new rows are checkpointed before they
-    replace the table that they were read from.
+    table holds already keep their ``dim_customers_id``. Master rows whose birth
+    date is filled but unreadable go to ``rejects_customer_master``.
     """
-    wh.create_schema()
     wh.write(unreadable_birth_dates(master), "rejects_customer_master", mode="overwrite")
-    names = latest_customer_attributes(clean_feed, latest_key("order_date", "order_id", "feed_seq"))
-    customers = names.join(customer_ages(master, as_of), "customer_id", "full_outer")
-    known = wh.read("dim_customers").select("customer_id", "dim_customers_id")
-    last = known.agg(F.max("dim_customers_id")).first()[0] or 0
-    matched = customers.join(known, "customer_id", "left")
-    new = assign_surrogate_keys(
-        matched.filter(F.col("dim_customers_id").isNull()).drop("dim_customers_id"),
-        ["customer_id"],
-        "dim_customers_id",
-        start=last + 1,
-    )
-    rows = matched.filter(F.col("dim_customers_id").isNotNull()).unionByName(new)
-    rows = rows.select(*DIM_CUSTOMERS.fieldNames()).checkpoint(eager=True)
-    wh.write(rows, "dim_customers", mode="overwrite")
-    return wh.read("dim_customers").select(*DIM_CUSTOMERS.fieldNames())
+    dimension = customers.customer_table(wh.spark, wh.path("dim_customers"))
+    customers.merge_customers(dimension, clean_feed)
+    customers.merge_ages(dimension, customer_ages(master, as_of))
+    wh.register("dim_customers")
+    return customers.dimension_rows(dimension)
 
 
 def merge_product_delivery(wh: Warehouse, delivery: DataFrame, table: str = "current_products") -> DataFrame:
@@ -265,38 +234,42 @@ def merge_product_delivery(wh: Warehouse, delivery: DataFrame, table: str = "cur
 
     Per product the row with the larger ``md_row`` wins, so merging in any
     split gives the same final rows and re-merging a delivery changes
-    nothing. ``dim_products_id`` is kept for known products; new products
-    get ids after the largest one in product id order. The merged table is
-    checkpointed before it replaces the old one, which it was read from.
+    nothing. Only the buckets of delivered products are written, and known
+    products keep their ``dim_products_id``.
     """
     incoming = winning_product_rows(delivery).select(
-        "product_id", "md_row", "product_name", "product_price", "supplier_id",
-        "supplier_name", "store_id", "store_name",
+        "product_id", F.lit(None).cast("long").alias("dim_products_id"), "md_row", "product_name",
+        "product_price", "supplier_id", "supplier_name", "store_id", "store_name",
     )
-    if not wh.exists(table):
-        merged = assign_surrogate_keys(incoming, ["product_id"], "dim_products_id")
-    else:
-        current = wh.read(table)
-        top = current.agg(F.max("dim_products_id")).first()[0] or 0
-        both = current.alias("c").join(incoming.alias("i"), "product_id", "full_outer")
-        take_new = F.col("c.md_row").isNull() | (F.col("i.md_row") > F.col("c.md_row"))
-        cols = [c for c in incoming.columns if c != "product_id"]
-        chosen = both.select(
-            "product_id",
-            F.col("c.dim_products_id").alias("dim_products_id"),
-            *[F.when(take_new, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols],
-        )
-        known = chosen.filter(F.col("dim_products_id").isNotNull())
-        new = assign_surrogate_keys(
-            chosen.filter(F.col("dim_products_id").isNull()).drop("dim_products_id"),
-            ["product_id"],
-            "dim_products_id",
-            start=top + 1,
-        )
-        merged = known.unionByName(new)
-    merged = merged.select(
-        "product_id", "dim_products_id", "md_row", "product_name", "product_price",
-        "supplier_id", "supplier_name", "store_id", "store_name",
-    ).checkpoint(eager=True)
-    wh.write(merged, table, mode="overwrite")
-    return wh.read(table)
+    products = KeyedTable(wh.spark, wh.path(table), ["product_id"], "dim_products_id")
+    products.merge(
+        incoming,
+        lambda current, new: newer_rows(current, new, "product_id", "md_row", ["dim_products_id"]),
+        [],
+    )
+    wh.register(table)
+    return products.read()
+
+
+def merge_price_delivery(wh: Warehouse, delivery: DataFrame, table: str = "product_price_history") -> DataFrame:
+    """Splice one master delivery (valid rows) into the stored price history.
+
+    The table keeps every delivered price, and ``valid_from`` only where a
+    version starts, so a delivery may also bring prices from between earlier
+    ones. Only buckets of delivered products are computed again. Returns the
+    versions of all products.
+    """
+    prices = delivery.filter(F.col("product_id").isNotNull()).select(
+        "product_id", "md_row", "product_price", "published_at"
+    )
+    history = KeyedTable(wh.spark, wh.path(table), ["product_id"])
+
+    def combine(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if current is None else current.select(*new.columns).unionByName(new)
+        rows = rows.dropDuplicates(["md_row"])
+        versions = product_price_history(rows).select("md_row", "valid_from", "valid_to")
+        return rows.join(versions, "md_row", "left").select(*new.columns, "valid_from", "valid_to")
+
+    history.merge(prices, combine, [])
+    wh.register(table)
+    return history.read().filter("valid_from IS NOT NULL").drop("published_at")

@@ -4,7 +4,8 @@ Tables live at ``<root>/<table>`` so they outlive any session and any
 catalog; each is also registered as an external table of the catalog
 database, so SQL users can name it. Writes that may be repeated (a replayed
 stream batch, a restarted file load) overwrite only their own partitions
-(``partitionOverwriteMode=dynamic``), which makes them idempotent.
+(``partitionOverwriteMode=dynamic``), which makes them idempotent. Tables that
+change by key are ``KeyedTable``s; they are read and named like any other.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from salesmart.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, MONEY
 from salesmart.session import run_dir
+from salesmart.warehouse.keyed_table import BUCKET, KeyedTable
 
 # Catalog database of the tables that single jobs leave behind.
 JOB_DATABASE = "sales_jobs"
@@ -79,6 +81,10 @@ class Warehouse:
             return
         name = f"`{self.database}`.`{table}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        keyed = KeyedTable(self.spark, self.path(table))
+        if keyed.exists():
+            self._register_keyed(name, keyed)
+            return
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
             if self._location(name) != self._normalized(self.path(table)):
                 # The name belonged to another warehouse folder: point it here.
@@ -91,6 +97,18 @@ class Warehouse:
             pass
         self.spark.catalog.refreshTable(name)
 
+    def _register_keyed(self, name: str, keyed: KeyedTable) -> None:
+        """Name the table with a partition per bucket, each at its current version."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.read().schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}, {BUCKET} INT) USING parquet "
+            f"PARTITIONED BY ({BUCKET}) LOCATION '{keyed.folder}/rows'"
+        )
+        places = [f"PARTITION ({BUCKET}={b}) LOCATION '{path}'" for b, path in keyed.bucket_folders().items()]
+        if places:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
+
     def _location(self, name: str) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         for row in rows:
@@ -105,6 +123,8 @@ class Warehouse:
     # ------------------------------------------------------------- read/write
 
     def exists(self, table: str) -> bool:
+        if KeyedTable(self.spark, self.path(table)).exists():
+            return True
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
@@ -114,6 +134,9 @@ class Warehouse:
             raise
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        keyed = KeyedTable(self.spark, self.path(table))
+        if keyed.exists():
+            return keyed.read()
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
