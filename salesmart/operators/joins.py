@@ -20,6 +20,9 @@ from salesmart.schemas import MONEY
 # and is checked on every call rather than assumed.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Tasks among which a stream's sales of one product are dealt in a shuffled join.
+PARTS = 16
+
 # Columns a sale takes from its product row.
 PRODUCT_ATTRIBUTES = [
     "product_name",
@@ -67,6 +70,12 @@ def estimated_size_bytes(df: DataFrame) -> int | None:
         return None
 
 
+def is_small(df: DataFrame, limit_bytes: int | None = None) -> bool:
+    """True when the optimizer estimates ``df`` within the limit, by default ``BROADCAST_LIMIT_BYTES``."""
+    size = estimated_size_bytes(df)
+    return size is not None and size <= (BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes)
+
+
 def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its estimated size is within the limit.
 
@@ -75,11 +84,7 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int | None = None) -> DataFra
     execution can still turn into a broadcast once the real size is known,
     or split when a key is skewed.
     """
-    limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
-    size = estimated_size_bytes(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, limit_bytes) else df
 
 
 def sale_total(quantity: str = "quantity_ordered", price: str = "product_price"):
@@ -103,13 +108,29 @@ def winning_product_rows(valid_rows: DataFrame) -> DataFrame:
 
 
 def enrich_with(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Inner lookup join of sales with one product row per product id."""
-    side = broadcast_if_small(products.select("product_id", "md_row", *PRODUCT_ATTRIBUTES))
-    return (
-        sales.filter(F.col("product_id").isNotNull())
-        .join(side, "product_id")
-        .withColumn("total_sale", sale_total())
-    )
+    """Inner lookup join of sales with one product row per product id.
+
+    ``sales`` need a ``feed_seq``. A stream's plan is not adapted to skew at run
+    time, so there a product side too large to broadcast is joined in parts.
+    """
+    side = products.select("product_id", "md_row", *PRODUCT_ATTRIBUTES)
+    known = sales.filter(F.col("product_id").isNotNull())
+    if sales.isStreaming and not is_small(side):
+        joined = join_in_parts(known, side, "product_id", "feed_seq")
+    else:
+        joined = known.join(broadcast_if_small(side), "product_id")
+    return joined.withColumn("total_sale", sale_total())
+
+
+def join_in_parts(rows: DataFrame, side: DataFrame, key: str, spread_by: str, parts: int = PARTS) -> DataFrame:
+    """Inner join on ``key`` that deals the rows of one key to ``parts`` tasks.
+
+    Every row of ``side`` is repeated once per part, and a row joins the copy
+    that the hash of ``spread_by`` names.
+    """
+    copies = side.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    return spread.join(copies, [key, "_part"]).drop("_part")
 
 
 def enrich_sales(clean_feed: DataFrame, valid_rows: DataFrame) -> DataFrame:
@@ -230,3 +251,27 @@ def enrich_sales_as_of_arrival(clean_feed: DataFrame, valid_rows: DataFrame) ->
         .select("s.*", "v.md_row", *[F.col(f"v.{c}") for c in PRODUCT_ATTRIBUTES])
     )
     return joined.withColumn("total_sale", sale_total())
+
+
+def sales_with_delivered_product(clean_feed: DataFrame, valid_rows: DataFrame) -> DataFrame:
+    """Sale lines with the product row they are stored with, and from when on.
+
+    That is the row winning when the sale arrived. A sale that came before its
+    product takes the row winning at the product's first publication, and
+    ``stored_from`` is that time instead of the arrival. Sales whose product has
+    no row yet are left out.
+    """
+    in_time = Window.partitionBy("product_id").orderBy("valid_from")
+    versions = product_versions_as_of(valid_rows).select(
+        "product_id", "valid_from", "valid_to", "product_price",
+        F.lag("valid_from").over(in_time).isNull().alias("first"),
+    )
+    cond = (
+        (F.col("s.product_id") == F.col("v.product_id"))
+        & (F.col("v.first") | (F.col("s.arrived_at") >= F.col("v.valid_from")))
+        & (F.col("v.valid_to").isNull() | (F.col("s.arrived_at") < F.col("v.valid_to")))
+    )
+    joined = clean_feed.alias("s").join(broadcast_if_small(versions).alias("v"), cond)
+    return joined.select(
+        "s.*", "v.product_price", F.greatest("s.arrived_at", "v.valid_from").alias("stored_from")
+    ).withColumn("amount", sale_total())

@@ -18,6 +18,7 @@ from salesmart.sources.tables import (
     read_pos_file_lines,
     read_product_master,
     read_sale_feed,
+    read_store_master,
 )
 
 
@@ -49,6 +50,10 @@ class SalesInputs:
     def customer_master(self) -> DataFrame:
         return read_customer_master(self.spark, self.base_dir)
 
+    @cached_property
+    def store_master(self) -> DataFrame:
+        return read_store_master(self.spark, self.base_dir)
+
     @cached_property
     def valid_rows(self) -> DataFrame:
         """Cleaned product master rows that can be stored."""

@@ -19,7 +19,9 @@ from salesmart.operators import (
     joins,
     keys,
     loads,
+    order_dates,
     sketches,
+    stores,
 )
 from salesmart.sources import dimension_lookup, join_text
 from salesmart.operators.customer_ages import AGES_AS_OF, customer_ages
@@ -379,6 +381,31 @@ def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.select("product_id", "md_row", "product_price", "valid_from", "valid_to")
 
 
+def comparable_store_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly growth of the stores that are open long enough to compare."""
+    inputs = SalesInputs(spark, base_dir)
+    known = stores.store_attributes(inputs.store_master, inputs.valid_rows)
+    return stores.comparable_store_growth(inputs.enriched, known)
+
+
+def recover_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts without an order date, with the date that the rest of their order gives.
+
+    All facts are stored by the year of the date known for them, as
+    ``sales_jobs.recovered_sales``.
+    """
+    inputs = SalesInputs(spark, base_dir)
+    dated = order_dates.with_recovered_dates(inputs.facts, inputs.clean_feed)
+    wh = Warehouse(spark, run_dir(spark, "recover_order_dates"), JOB_DATABASE)
+    year = F.year(F.coalesce("recovered_date", "order_date"))
+    wh.write(dated.withColumn("order_year", year), "recovered_sales", "overwrite", ["order_year"])
+    return (
+        wh.read("recovered_sales", dated.schema)
+        .filter(order_dates.missing_order_time())
+        .select("feed_seq", "order_id", "order_date", "recovered_date")
+    )
+
+
 def supplier_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supplier ids grouped into identities linked through shared names."""
     return graph.supplier_identity_groups(SalesInputs(spark, base_dir).valid_rows)

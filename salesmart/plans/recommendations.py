@@ -9,18 +9,16 @@ from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.session import ensure_checkpoint_dir
 
-# Candidates per recommended product, among which a customer's own stores decide.
-CANDIDATES_PER_RANK = 4
-
 
 def recommend_products(enriched: DataFrame, k: int = 5, until: str | None = None) -> DataFrame:
     """Per customer, the ``k`` best products that they have not bought yet.
 
-    Products rank by their number of distinct buyers. A customer with n products
-    has at least m new ones among the first n + m, so those are the candidates,
-    and the work grows with the purchases, not with customers times products.
-    A candidate's score is its buyers times one plus the share of the
-    customer's products that come from the candidate's store. With ``until``
+    A product's score is its number of distinct buyers times one plus the share
+    of the customer's products that come from the product's store. Within a store
+    the order by buyers holds, so a customer with m products of a store needs no
+    more than its first m + k, and of stores new to them no more than the first
+    n + k products overall. These candidates hold the exact k best, and the work
+    grows with the purchases, not with customers times products. With ``until``
     only orders before that time count. Fewer than ``k`` rows come only for
     customers with fewer products left.
     """
@@ -37,11 +35,25 @@ def recommend_products(enriched: DataFrame, k: int = 5, until: str | None = None
     per_store = bought.groupBy("customer_id", "store_id").agg(F.count(F.lit(1)).alias("_here"))
     totals = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_products"))
 
-    last = F.col("_products") + k * CANDIDATES_PER_RANK
+    in_store = Window.partitionBy("store_id").orderBy("place")
+    popular = popular.withColumn("_store_place", F.row_number().over(in_store))
+    overall = totals.select(
+        "customer_id", F.explode(F.sequence(F.lit(1), F.col("_products") + k)).alias("place")
+    ).join(broadcast_if_small(popular), "place")
+    own_stores = per_store.select(
+        "customer_id", F.col("store_id").alias("_own"),
+        F.explode(F.sequence(F.lit(1), F.col("_here") + k)).alias("_own_place"),
+    ).join(
+        broadcast_if_small(popular),
+        F.col("_own").eqNullSafe(F.col("store_id")) & (F.col("_own_place") == F.col("_store_place")),
+    )
+    columns = ["customer_id", "product_id", "store_id", "buyers"]
     candidates = (
-        totals.select("customer_id", "_products", F.explode(F.sequence(F.lit(1), last)).alias("place"))
-        .join(broadcast_if_small(popular), "place")
+        overall.select(*columns)
+        .union(own_stores.select(*columns))
+        .distinct()
         .join(bought.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
+        .join(totals, "customer_id")
     )
     affinity = F.coalesce(F.col("_here"), F.lit(0)) / F.col("_products")
     same_store = (F.col("c.customer_id") == F.col("s.customer_id")) & F.col("c.store_id").eqNullSafe(

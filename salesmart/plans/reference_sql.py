@@ -771,3 +771,68 @@ LEFT JOIN sales s ON s.product_id = c.product_id
      AND sold < epoch_us(published_at) + CAST(2592000000000 AS BIGINT)
 GROUP BY ALL
 """
+
+# Each store's latest filled attributes, names completed from product rows.
+STORE_CTES = r"""
+store_rows AS (
+    SELECT sm_row, TRY_CAST(digits AS BIGINT) AS store_id,
+           nullif(trim(store_name, ' '), '') AS store_name, nullif(trim(city, ' '), '') AS city,
+           CASE WHEN regexp_full_match(trim(opened_on, ' '), '\d{4}-\d{2}-\d{2}')
+                THEN CAST(try_strptime(trim(opened_on, ' '), '%Y-%m-%d') AS DATE)
+                WHEN regexp_full_match(trim(opened_on, ' '), '\d{2}/\d{2}/\d{4}')
+                THEN CAST(try_strptime(trim(opened_on, ' '), '%m/%d/%Y') AS DATE) END AS opened_on
+    FROM (SELECT *, regexp_replace(store_id, '[^0-9.]', '', 'g') AS digits FROM store_master)
+    WHERE regexp_full_match(digits, '[0-9]+')
+),
+store_names AS (
+    SELECT store_id, 1 AS source, sm_row AS place, store_name FROM store_rows
+    UNION ALL
+    SELECT store_id, 0, md_row, nullif(trim(store_name, ' '), '') FROM valid_rows
+),
+stores AS (
+    SELECT n.store_id, n.store_name, r.city, r.opened_on
+    FROM (SELECT store_id, arg_max(store_name, (source, place)) FILTER (store_name IS NOT NULL) AS store_name
+          FROM store_names WHERE store_id IS NOT NULL GROUP BY store_id) n
+    LEFT JOIN (SELECT store_id, arg_max(city, sm_row) FILTER (city IS NOT NULL) AS city,
+                      arg_max(opened_on, sm_row) FILTER (opened_on IS NOT NULL) AS opened_on
+               FROM store_rows GROUP BY store_id) r ON n.store_id = r.store_id
+)"""
+
+STORES_SQL = f"""
+WITH {MASTER_CLASSIFIED_CTES}, {STORE_CTES}
+SELECT store_id, store_name, city, opened_on FROM stores
+"""
+
+COMPARABLE_STORE_GROWTH_SQL = f"""
+WITH {SALES_CTES}, {STORE_CTES},
+yearly AS (
+    SELECT year(order_date) AS y, store_id, coalesce(sum(total_sale), 0) AS revenue
+    FROM enriched WHERE order_date IS NOT NULL GROUP BY ALL
+),
+compared AS (
+    SELECT a.y, a.store_id, a.revenue, b.revenue AS prev_revenue
+    FROM yearly a JOIN yearly b ON a.store_id = b.store_id AND a.y = b.y + 1
+    JOIN stores s ON a.store_id = s.store_id AND s.opened_on <= make_date(b.y, 1, 1)
+),
+sums AS (
+    SELECT y, store_id, sum(revenue) AS revenue, sum(prev_revenue) AS prev_revenue
+    FROM compared GROUP BY GROUPING SETS ((y, store_id), (y))
+)
+SELECT CAST(y AS INTEGER) AS order_year, store_id, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+       CAST(prev_revenue AS DECIMAL(28,2)) AS prev_revenue,
+       CASE WHEN prev_revenue <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(prev_revenue AS DOUBLE) - 1 END AS growth
+FROM sums
+"""
+
+RECOVER_ORDER_DATES_SQL = f"""
+WITH {SALES_CTES},
+times AS (
+    SELECT order_id, order_date, count(*) AS n FROM feed
+    WHERE order_date <> TIMESTAMP '1970-01-01' GROUP BY order_id, order_date
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY n DESC, order_date) = 1
+)
+SELECT feed_seq, f.order_id, f.order_date, t.order_date AS recovered_date
+FROM facts f LEFT JOIN times t ON f.order_id = t.order_id
+WHERE f.order_date IS NULL OR f.order_date = TIMESTAMP '1970-01-01'
+"""

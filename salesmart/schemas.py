@@ -48,6 +48,20 @@ CUSTOMER_MASTER = T.StructType(
     ]
 )
 
+# Store master rows, one per delivered master-file row.
+STORE_MASTER = T.StructType(
+    [
+        T.StructField("sm_row", T.LongType()),
+        T.StructField("store_id", T.StringType()),
+        T.StructField("store_name", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("opened_on", T.StringType()),
+    ]
+)
+
+# Master rows of products registered after shops began to sell them.
+LATE_PRODUCTS = T.StructType([T.StructField("lp_row", T.LongType()), *PRODUCT_MASTER.fields[1:]])
+
 # Text lines of transaction CSV files delivered by shops.
 POS_FILE_LINES = T.StructType(
     [

@@ -26,12 +26,14 @@ from salesmart.schemas import MASTER_FIELDS
 _RECORD_BITS = 33
 
 
-def read_transaction_files(spark: SparkSession, path: str) -> DataFrame:
+def read_transaction_files(
+    spark: SparkSession, path: str | list[str], first_id: int = 1
+) -> DataFrame:
     """Lines of delivered transaction files, numbered per file from 1.
 
     Lines are split on ``\\n`` only, so a trailing carriage return stays in
-    the text for validation to see. ``line_id`` numbers all lines in
-    (file, line) order.
+    the text for validation to see. ``line_id`` numbers all lines from
+    ``first_id`` on in (file, line) order.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -59,7 +61,7 @@ def read_transaction_files(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("int").alias("line_no"),
         "line",
     )
-    return assign_surrogate_keys(numbered, ["file_name", "line_no"], "line_id").select(
+    return assign_surrogate_keys(numbered, ["file_name", "line_no"], "line_id", first_id).select(
         "line_id", "file_name", "line_no", "line"
     )
 

@@ -30,11 +30,12 @@ from salesmart.operators.joins import (
     winning_product_rows,
 )
 from salesmart.operators.keys import assign_surrogate_keys
-from salesmart.schemas import SALE_FEED
+from salesmart.schemas import POS_FILE_LINES, SALE_FEED
 from salesmart.session import run_dir, shared_dir
 from salesmart.sources.join_text import join_results, write_join_result_text
 from salesmart.sources.tables import read_product_master
 from salesmart.streaming.feed import enrich_stream, product_snapshot, stream_sale_feed
+from salesmart.streaming.late_products import LateProductLoad
 from salesmart.streaming.sinks import (
     UpdateLog,
     batch_path,
@@ -43,6 +44,7 @@ from salesmart.streaming.sinks import (
     run_available,
     write_batch,
 )
+from salesmart.streaming.transaction_files import load_line_batch, numbered_lines
 from salesmart.streaming.windows import WindowTable
 from salesmart.warehouse import customers
 from salesmart.warehouse.loads import store_facts
@@ -529,6 +531,68 @@ def load_sale_stream(
     )
 
 
+def load_late_product_sales(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    feed_glob: str = FEED_FILE, run_root: str | None = None,
+) -> DataFrame:
+    """Store each sale of the live feed once its product is delivered, before or after the sale.
+
+    Sales of unknown products wait in ``rejects_sales`` and leave it when a
+    master row comes: with the next micro-batch, or when a run ends. Later
+    master rows never change a stored sale.
+    """
+    run = _new_run(spark, "load_late_product_sales", run_root)
+    load = LateProductLoad(spark, base_dir, Warehouse(spark, run.side("warehouse")))
+    _run_batches(_feed(spark, base_dir, max_files_per_trigger, feed_glob), load.load_batch,
+                 run.checkpoint, "load_late_product_sales")
+    load.retry()
+    return load.facts()
+
+
+# ------------------------------------------------------------ delivered files
+
+
+def _file_facts(wh: Warehouse) -> DataFrame:
+    for table in ("fact_sales", "dim_customers", "rejects_transactions", "orphan_facts"):
+        wh.register(table)
+    return wh.read("fact_sales", STORED_FACTS).select(
+        "line_id", "fact_sales_id", *[c for c in FACT_COLUMNS if c != "feed_seq"]
+    )
+
+
+def stream_transaction_files(
+    spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+    lines_glob: str = "pos_file_lines.parquet*", run_root: str | None = None,
+) -> DataFrame:
+    """Load the lines of delivered transaction files into the warehouse as they arrive."""
+    run = _new_run(spark, "stream_transaction_files", run_root)
+    wh = Warehouse(spark, run.side("warehouse"))
+    reader = spark.readStream.schema(POS_FILE_LINES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    valid = valid_product_rows(read_product_master(spark, base_dir))
+    _run_batches(reader.parquet(f"{base_dir.rstrip('/')}/{lines_glob}"), load_line_batch(wh, valid),
+                 run.checkpoint, "stream_transaction_files")
+    return _file_facts(wh)
+
+
+def stream_text_files(
+    spark: SparkSession, folder: str, product_master: DataFrame, run_root: str,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
+    """:func:`stream_transaction_files` for the CSV files themselves, arriving in ``folder``."""
+    run = StreamRun(run_root)
+    wh = Warehouse(spark, run.side("warehouse"))
+    files = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        .text(folder)
+        .select(F.col("_metadata.file_path").alias("file"))
+    )
+    handle = load_line_batch(wh, valid_product_rows(product_master))
+    _run_batches(files, numbered_lines(spark, wh, handle), run.checkpoint, "stream_text_files")
+    return _file_facts(wh)
+
+
 def write_join_result_stream(spark: SparkSession, base_dir: str, output: str,
                              max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER, feed_glob: str = FEED_FILE) -> None:
     """Write every enriched sale of the feed as twelve text lines, as a stream."""

@@ -6,7 +6,8 @@ these statements over the raw tables, whatever the split into micro-batches.
 
 from __future__ import annotations
 
-from salesmart.plans.reference_sql import SALES_CTES
+from salesmart.plans.reference_sql import MASTER_CLASSIFIED_CTES, SALES_CTES, order_time_sql
+from salesmart.warehouse.reference_sql import LOAD_WAREHOUSE_BATCH_SQL
 
 ENRICH_SALE_STREAM_SQL = f"""
 WITH {SALES_CTES}
@@ -78,3 +79,31 @@ FROM enriched
 WHERE epoch_us(arrived_at) <= epoch_us(date_trunc('day', order_date)) + CAST(172800000000 AS BIGINT)
 GROUP BY ALL
 """
+
+# A fact's key is its line's id here.
+STREAM_TRANSACTION_FILES_SQL = f"SELECT * REPLACE (line_id AS fact_sales_id) FROM ({LOAD_WAREHOUSE_BATCH_SQL})"
+
+# Rows of late registrations come after all others in the order of md_row.
+LOAD_LATE_PRODUCT_SALES_SQL = f"""
+WITH delivered AS (
+    SELECT * FROM product_master
+    UNION ALL
+    SELECT lp_row + 1099511627776, * EXCLUDE (lp_row) FROM late_products
+),
+{MASTER_CLASSIFIED_CTES.replace("FROM product_master", "FROM delivered")},
+choices AS (
+    SELECT s.*, v.product_price, v.published_at, v.md_row, v.published_at > s.arrived_at AS waits
+    FROM sale_feed s JOIN valid_rows v ON s.product_id = v.product_id
+),
+chosen AS (
+    SELECT * FROM choices
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_seq
+        ORDER BY waits, CASE WHEN waits THEN published_at END, md_row DESC
+    ) = 1
+)
+SELECT feed_seq, order_id, {order_time_sql('order_date')} AS order_date, product_id, customer_id,
+       quantity_ordered, CAST(quantity_ordered * product_price AS DECIMAL(18,2)) AS amount,
+       greatest(arrived_at, published_at) AS stored_from
+FROM chosen
+"""

@@ -48,21 +48,42 @@ def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFram
 
 
 class UpdateLog:
-    """Sink of an update-mode aggregation, read back as latest value per key."""
+    """Sink of an update-mode aggregation, read back as latest value per key.
 
-    def __init__(self, folder: str, keys: Sequence[str]):
+    Every ``snapshot_every`` batches the latest values are written as a
+    snapshot, so a reader needs the newest snapshot and the batches since.
+    """
+
+    def __init__(self, folder: str, keys: Sequence[str], snapshot_every: int = 50):
         self.folder = folder.rstrip("/")
+        self.snapshots = f"{self.folder}-snapshots"
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
 
     def writer(self) -> Callable[[DataFrame, int], None]:
         def write(df: DataFrame, batch_id: int) -> None:
             write_batch(df, self.folder, batch_id)
+            if (batch_id + 1) % self.snapshot_every == 0:
+                latest = self._latest(df.sparkSession, batch_id + 1)
+                write_batch(latest, self.snapshots, batch_id)
 
         return write
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The latest emitted row of every key."""
+        return self._latest(spark, None)
+
+    def _latest(self, spark: SparkSession, before: int | None) -> DataFrame:
+        """Latest rows of all batches, or of those before ``before``."""
         log = spark.read.parquet(self.folder)
+        if before is not None:
+            log = log.filter(F.col("batch") < before)
+        snapshots = earlier_batches(spark, self.snapshots, (1 << 31) - 1 if before is None else before - 1)
+        newest = None if snapshots is None else snapshots.agg(F.max("batch")).first()[0]
+        if newest is not None:
+            log = log.filter(F.col("batch") > newest).unionByName(
+                snapshots.filter(F.col("batch") == newest)
+            )
         values = [c for c in log.columns if c not in self.keys and c != "batch"]
         return (
             log.groupBy(*self.keys)

@@ -16,6 +16,7 @@ from salesmart.plans.inputs import SalesInputs
 from salesmart.session import run_dir
 from salesmart.warehouse import loads
 from salesmart.warehouse.store import Warehouse
+from salesmart.warehouse.summaries import publish_changes
 
 
 def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
@@ -39,6 +40,13 @@ def load_customer_master(
     return loads.load_customer_master(inputs.clean_feed, inputs.customer_master, wh, as_of)
 
 
+def load_store_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """dim_stores after loading the store master and the stores that products name."""
+    inputs = SalesInputs(spark, base_dir)
+    wh = new_warehouse(spark, "load_store_master")
+    return loads.load_store_master(inputs.store_master, inputs.valid_rows, wh)
+
+
 def load_warehouse_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored facts after a batch load of the delivered files and master."""
     inputs = SalesInputs(spark, base_dir)
@@ -77,6 +85,15 @@ def materialize_customer_store_sales(spark: SparkSession, base_dir: str) -> Data
     return _materialize(spark, base_dir, "customer_store_sales")
 
 
+def publish_summary_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each month of arriving sales changed in the stored summaries."""
+    inputs = SalesInputs(spark, base_dir)
+    day = F.floor(F.unix_micros("arrived_at") / (24 * 3600 * 1_000_000)).cast("int")
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), day), "month")
+    facts = inputs.clean_feed.withColumn("load_month", month)
+    return publish_changes(new_warehouse(spark, "publish_summary_changes"), facts, inputs.valid_rows)
+
+
 def upsert_product_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-products table after merging the master, one delivery per publication year.
 

@@ -26,6 +26,7 @@ from salesmart.operators.customer_ages import AGES_AS_OF, customer_ages, unreada
 from salesmart.operators.dimensions import product_price_history
 from salesmart.operators.joins import broadcast_if_small, winning_product_rows
 from salesmart.operators.keys import assign_surrogate_keys
+from salesmart.operators.stores import store_attributes, store_rejects
 from salesmart.plans import reports
 from salesmart.schemas import DIM_PRODUCTS
 from salesmart.warehouse import customers
@@ -229,6 +230,31 @@ def load_customer_master(
     return customers.dimension_rows(dimension)
 
 
+def load_store_master(master: DataFrame, valid_products: DataFrame, wh: Warehouse) -> DataFrame:
+    """Load a store master delivery into ``dim_stores``, complete for the stores of ``valid_products``.
+
+    Stores keep their ``dim_stores_id`` and what a delivery leaves open. Rows
+    without a usable store id go to ``rejects_store_master``.
+    """
+    wh.write(store_rejects(master), "rejects_store_master", mode="overwrite")
+    dimension = KeyedTable(wh.spark, wh.path("dim_stores"), ["store_id"], "dim_stores_id")
+
+    def combine(current: DataFrame | None, new: DataFrame) -> DataFrame:
+        if current is None:
+            return new
+        both = current.alias("c").join(new.alias("i"), "store_id", "full_outer")
+        return both.select(
+            *[F.col(c) if c == "store_id" else F.coalesce(f"i.{c}", f"c.{c}").alias(c) for c in new.columns]
+        )
+
+    stores = store_attributes(master, valid_products)
+    dimension.merge(
+        stores.select(F.lit(None).cast("long").alias("dim_stores_id"), *stores.columns), combine, []
+    )
+    wh.register("dim_stores")
+    return dimension.read()
+
+
 def merge_product_delivery(wh: Warehouse, delivery: DataFrame, table: str = "current_products") -> DataFrame:
     """Merge one master delivery (valid rows) into the current-products table.
 

@@ -152,3 +152,29 @@ SELECT question, supplier_id, store_id, product_id, customer_id,
        CAST(total_sales AS BIGINT) AS total_sales
 FROM answers
 """
+
+PUBLISH_SUMMARY_CHANGES_SQL = f"""
+WITH {SALES_CTES},
+loaded AS (
+    SELECT CAST(date_trunc('month', e.arrived_at AT TIME ZONE 'UTC') AS DATE) AS load_month,
+           v.store_id, v.supplier_id, v.product_id, e.customer_id,
+           CAST(month(e.order_date) AS INTEGER) AS order_month, coalesce(e.quantity_ordered, 0) AS q
+    FROM feed e JOIN valid_rows v ON e.product_id = v.product_id
+),
+added AS (
+    SELECT 'store_analysis' AS summary, load_month, store_id, NULL AS supplier_id, product_id,
+           NULL AS customer_id, NULL AS order_month, sum(q) AS units FROM loaded GROUP BY ALL
+    UNION ALL
+    SELECT 'supplier_performance', load_month, NULL, supplier_id, NULL, NULL, order_month, sum(q)
+    FROM loaded GROUP BY ALL
+    UNION ALL
+    SELECT 'customer_store_sales', load_month, store_id, NULL, NULL, customer_id, order_month, sum(q)
+    FROM loaded GROUP BY ALL
+)
+SELECT summary, load_month, store_id, supplier_id, product_id, customer_id, order_month,
+       CAST(units AS BIGINT) AS units_added,
+       CAST(sum(units) OVER (
+           PARTITION BY summary, store_id, supplier_id, product_id, customer_id, order_month
+           ORDER BY load_month) AS BIGINT) AS units_total
+FROM added
+"""

@@ -101,7 +101,8 @@ def publish_changes(wh: Warehouse, facts: DataFrame, valid_rows: DataFrame) -> D
             units.alias("units_added"),
             F.sum(units).over(since).alias("units_total"),
         )
-        wh.write(changes.filter("load_month is not null"), "summary_changes", mode="overwrite",
+        changes = changes.filter("load_month is not null").hint("rebalance", "load_month")
+        wh.write(changes, "summary_changes", mode="overwrite",
                  partition_by=["summary", "load_month"])
         _add(summary, _summed(added, groups, measure, measure), measure, [str(month) for month in new])
         wh.register(name)

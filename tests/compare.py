@@ -9,7 +9,9 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("product_master", "sale_feed", "pos_file_lines", "customer_master")
+TABLES = (
+    "product_master", "sale_feed", "pos_file_lines", "customer_master", "store_master", "late_products",
+)
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -190,3 +190,21 @@ def test_recommendations_are_new_products_that_customers_go_on_to_buy(spark, sf0
     hits = sum(bool(new[c] & set(chosen[c])) for c in new)
     by_popularity = sum(bool(new[c] & set([p for p in popular if p not in bought[c]][:5])) for c in new)
     assert hits >= by_popularity / 4
+
+
+def test_recommendations_are_the_exact_best(spark, sf0001):
+    from salesmart.plans.inputs import SalesInputs
+
+    bought = SalesInputs(spark, sf0001).enriched.filter("customer_id IS NOT NULL").select(
+        "customer_id", "product_id", "store_id"
+    ).distinct().toPandas()
+    buyers = bought.product_id.value_counts()
+    store = bought.drop_duplicates("product_id").set_index("product_id").store_id.fillna(-1)
+    found = jobs.recommend_products(spark, sf0001).toPandas().sort_values("rank").groupby("customer_id")
+    for customer, own in bought.fillna(-1).groupby("customer_id"):
+        share = own.store_id.value_counts() / len(own)
+        new = [p for p in buyers.index if p not in set(own.product_id)]
+        scores = {p: buyers[p] * (1 + share.get(store[p], 0)) for p in new}
+        best = sorted(new, key=lambda p: (-round(scores[p], 9), p))[:5]
+        rows = found.get_group(customer)
+        assert [round(x, 6) for x in rows.score] == [round(scores[p], 6) for p in best]

@@ -60,6 +60,8 @@ CASES = [
     (jobs.store_sales_by_age_group, sql.STORE_SALES_BY_AGE_GROUP_SQL, False),
     (jobs.customer_cohort_retention, sql.CUSTOMER_COHORT_RETENTION_SQL, False),
     (jobs.product_price_changes_vs_demand, sql.PRODUCT_PRICE_CHANGES_VS_DEMAND_SQL, False),
+    (jobs.comparable_store_growth, sql.COMPARABLE_STORE_GROWTH_SQL, False),
+    (jobs.recover_order_dates, sql.RECOVER_ORDER_DATES_SQL, False),
     (jobs.lookup_products_by_key, sql.LOOKUP_PRODUCTS_BY_KEY_SQL, False),
 ]
 

@@ -27,6 +27,8 @@ SINGLE_FILE = [
     (jobs.stream_dedupe_deliveries, sql.STREAM_DEDUPE_DELIVERIES_SQL),
     (jobs.store_daily_revenue_stream, sql.STORE_DAILY_REVENUE_STREAM_SQL),
     (jobs.enrich_sale_stream_as_of_arrival, batch_sql.ENRICH_SALES_AS_OF_ARRIVAL_SQL),
+    (jobs.load_late_product_sales, sql.LOAD_LATE_PRODUCT_SALES_SQL),
+    (jobs.stream_transaction_files, sql.STREAM_TRANSACTION_FILES_SQL),
 ]
 
 

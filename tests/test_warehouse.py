@@ -20,6 +20,7 @@ CASES = [
     (jobs.materialize_store_analysis, sql.MATERIALIZE_STORE_ANALYSIS_SQL),
     (jobs.materialize_supplier_performance, sql.MATERIALIZE_SUPPLIER_PERFORMANCE_SQL),
     (jobs.materialize_customer_store_sales, sql.MATERIALIZE_CUSTOMER_STORE_SALES_SQL),
+    (jobs.publish_summary_changes, sql.PUBLISH_SUMMARY_CHANGES_SQL),
     (full_load.run_sales_warehouse, sql.RUN_SALES_WAREHOUSE_SQL),
 ]
 
@@ -193,3 +194,19 @@ def test_side_tables_are_named_and_show_the_latest_run(spark, sf0001, odd):
         orphans = batch_jobs.check_product_keys(spark, folder)
         named = spark.table("sales_jobs.orphan_sales").select(orphans.columns)
         assert sorted(map(tuple, named.collect())) == sorted(map(tuple, orphans.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stores_keep_their_keys_and_what_later_deliveries_leave_open(spark, folder, scratch_dir):
+    from salesmart.plans.inputs import SalesInputs
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/{folder}"
+    inputs = SalesInputs(spark, base)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    first = loads.load_store_master(inputs.store_master, inputs.valid_rows, wh)
+    keys = sorted((r.store_id, r.dim_stores_id) for r in first.collect())
+    assert len({key for _, key in keys}) == len(keys) > 0
+    again = loads.load_store_master(inputs.store_master.limit(2), inputs.valid_rows.limit(0), wh)
+    assert sorted((r.store_id, r.dim_stores_id) for r in again.collect()) == keys
+    assert_same(first.drop("dim_stores_id"), base, batch_sql.STORES_SQL)
