@@ -25,7 +25,7 @@ from salesmart.operators import (
 )
 from salesmart.sources import dimension_lookup, join_text
 from salesmart.operators.customer_ages import AGES_AS_OF, customer_ages
-from salesmart.plans import analytics, recommendations, reports
+from salesmart.plans import analytics, recommendations, reports, retention
 from salesmart.plans.inputs import SalesInputs
 from salesmart.session import run_dir
 from salesmart.sources.csv_lines import parse_transaction_lines as _parse_lines
@@ -388,6 +388,13 @@ def comparable_store_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return stores.comparable_store_growth(inputs.enriched, known)
 
 
+def predict_returning_customers(
+    spark: SparkSession, base_dir: str, until: str = "2020-07-01", days: int = 90
+) -> DataFrame:
+    """How likely each customer is to buy again within ``days`` days from ``until`` on."""
+    return retention.predict_returning_customers(SalesInputs(spark, base_dir).facts, until, days)
+
+
 def recover_order_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facts without an order date, with the date that the rest of their order gives.
 

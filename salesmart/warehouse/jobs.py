@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleansing import valid_product_rows
 from salesmart.operators.customer_ages import AGES_AS_OF
+from salesmart.operators.dimensions import customer_name_history
 from salesmart.plans.inputs import SalesInputs
 from salesmart.session import run_dir
 from salesmart.warehouse import loads
+from salesmart.warehouse.erasure import DAYS, UNTIL, erase_customers, last_seen, silent
 from salesmart.warehouse.store import Warehouse
 from salesmart.warehouse.summaries import publish_changes
 
@@ -40,6 +42,27 @@ def load_customer_master(
     return loads.load_customer_master(inputs.clean_feed, inputs.customer_master, wh, as_of)
 
 
+def erase_inactive_customers(
+    spark: SparkSession, base_dir: str, until: str = UNTIL, days: int = DAYS,
+    run_root: str | None = None,
+) -> DataFrame:
+    """dim_customers after erasing those whose last sale arrived over ``days`` days before ``until``.
+
+    The warehouse also holds the history of customer names and the rejected
+    master rows, from which the same customers' data goes.
+    """
+    inputs = SalesInputs(spark, base_dir)
+    wh = Warehouse(spark, f"{run_root}/warehouse") if run_root else new_warehouse(spark, "erase_inactive")
+    loads.load_customer_master(inputs.clean_feed, inputs.customer_master, wh)
+    wh.write(customer_name_history(inputs.clean_feed), "customer_name_history", mode="overwrite")
+    seen = last_seen(inputs.sale_feed).withColumn("erased", silent(until, days))
+    erase_customers(wh, seen.filter("erased"))
+    return wh.read("dim_customers").join(seen, "customer_id", "left").select(
+        "customer_id", "last_seen_at", F.coalesce("erased", F.lit(False)).alias("erased"),
+        "customer_name", "gender", "age",
+    )
+
+
 def load_store_master(spark: SparkSession, base_dir: str) -> DataFrame:
     """dim_stores after loading the store master and the stores that products name."""
     inputs = SalesInputs(spark, base_dir)

@@ -52,7 +52,7 @@ class KeyedTable:
         return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
     def _commit(self) -> dict | None:
-        """The newest commit: ``version``, ``buckets`` with their versions, ``loads``, ``schema``."""
+        """The newest commit: its version, that of every bucket, the keys, loads and schema."""
         names = [n for n in self._names("commits") if n.endswith(".json")]
         if not names:
             return None
@@ -124,6 +124,7 @@ class KeyedTable:
             {
                 "version": version,
                 "buckets": n,
+                "keys": self.keys,
                 "files": files,
                 "loads": [*done, *(load for load in loads if load not in done)],
                 "schema": merged.drop(BUCKET).schema.jsonValue(),
@@ -131,6 +132,19 @@ class KeyedTable:
         )
         return True
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply ``change`` to all rows and empty all earlier versions.
+
+        For erasing values for good: whoever still reads an earlier version finds
+        no rows. ``change`` must keep every row and its key.
+        """
+        before = self._commit()
+        self.keys = before["keys"]
+        empty = self.read().limit(0)
+        self.merge(self.read(), lambda _, rows: change(rows), [])
+        for version in range(1, before["version"] + 1):
+            empty.write.mode("overwrite").parquet(f"{self.folder}/rows/version={version}")
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int").alias(BUCKET)
 

@@ -178,3 +178,17 @@ SELECT summary, load_month, store_id, supplier_id, product_id, customer_id, orde
            ORDER BY load_month) AS BIGINT) AS units_total
 FROM added
 """
+
+ERASE_INACTIVE_CUSTOMERS_SQL = f"""
+WITH customers AS ({CUSTOMERS_WITH_AGES_SQL}),
+seen AS (
+    SELECT customer_id, max(arrived_at) AS last_seen_at,
+           max(arrived_at) < TIMESTAMPTZ '2021-01-01 00:00:00+00' - INTERVAL 365 DAY AS erased
+    FROM sale_feed GROUP BY customer_id
+)
+SELECT c.customer_id, last_seen_at, coalesce(erased, false) AS erased,
+       CASE WHEN erased IS NOT TRUE THEN customer_name END AS customer_name,
+       CASE WHEN erased IS NOT TRUE THEN gender END AS gender,
+       CASE WHEN erased IS NOT TRUE THEN age END AS age
+FROM customers c LEFT JOIN seen s ON c.customer_id = s.customer_id
+"""

@@ -208,3 +208,23 @@ def test_recommendations_are_the_exact_best(spark, sf0001):
         best = sorted(new, key=lambda p: (-round(scores[p], 9), p))[:5]
         rows = found.get_group(customer)
         assert [round(x, 6) for x in rows.score] == [round(scores[p], 6) for p in best]
+
+
+def test_returning_customers_are_ranked_and_their_share_is_met(spark, sf001):
+    facts = jobs.enrich_sales(spark, sf001).filter(
+        "customer_id IS NOT NULL AND order_date > '1970-01-01'"
+    ).select("customer_id", "order_id", "order_date").toPandas()
+    early = facts[facts.order_date < "2020-07-01"].groupby("customer_id").order_id.nunique()
+    later = facts[(facts.order_date >= "2020-07-01") & (facts.order_date < "2020-09-29")]
+    returns = early.index.isin(later.customer_id)
+    found = jobs.predict_returning_customers(spark, sf001).toPandas().set_index("customer_id")
+    assert sorted(found.index) == sorted(early.index)
+    chance = found.return_probability.reindex(early.index)
+    assert chance.between(0, 1).all() and abs(chance.mean() - returns.mean()) <= 0.05
+
+    def ranked(values):  # share of pairs of a returning and another customer in the right order
+        places = values.rank()
+        n = returns.sum()
+        return (places[returns].sum() - n * (n + 1) / 2) / (n * (len(values) - n))
+
+    assert ranked(chance) >= ranked(early) - 0.03

@@ -210,3 +210,21 @@ def test_stores_keep_their_keys_and_what_later_deliveries_leave_open(spark, fold
     again = loads.load_store_master(inputs.store_master.limit(2), inputs.valid_rows.limit(0), wh)
     assert sorted((r.store_id, r.dim_stores_id) for r in again.collect()) == keys
     assert_same(first.drop("dim_stores_id"), base, batch_sql.STORES_SQL)
+
+
+def test_erased_values_are_in_no_stored_file(spark, sf0001, scratch_dir):
+    def run():
+        return sorted(map(str, jobs.erase_inactive_customers(spark, sf0001, days=200, run_root=scratch_dir).collect()))
+
+    rows = run()
+    assert run() == rows
+    erased = jobs.erase_inactive_customers(spark, sf0001, days=200, run_root=scratch_dir).filter("erased")
+    ids = [r.customer_id for r in erased.collect()]
+    assert ids and erased.filter("coalesce(customer_name, gender, string(age)) IS NOT NULL").count() == 0
+    folder = f"{scratch_dir}/warehouse"
+    for table, column in (
+        ("dim_customers/rows", "customer_name"), ("customer_name_history", "customer_name"),
+        ("rejects_customer_master", "birth_date"),
+    ):
+        stored = spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/{table}")
+        assert stored.filter(F.col("customer_id").isin(ids) & F.col(column).isNotNull()).count() == 0
