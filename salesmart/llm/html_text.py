@@ -72,6 +72,7 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("", -1, 0)]
         self.open, self.run, self.hidden, self.links = [0], None, [], 0
+        self.open_tags: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.links += tag == "a"
@@ -82,13 +83,19 @@ class PageParser(HTMLParser):
         if tag in INLINE or tag in HIDDEN or self.hidden:
             return
         if self.nodes[self.open[-1]].tag in CLOSES.get(tag, ()):
-            self.open.pop()
+            self.close_down_to(len(self.open) - 1)
         names = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
         parent = self.open[-1]
         self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, names))
         self.run, self.links = None, 0
         if tag not in VOID:
             self.open.append(len(self.nodes) - 1)
+            self.open_tags[tag] += 1
+
+    def close_down_to(self, level: int) -> None:
+        """End the open elements from ``level`` on."""
+        self.open_tags.subtract(self.nodes[i].tag for i in self.open[level:])
+        del self.open[level:]
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in HIDDEN:  # the slash of other tags means nothing in HTML
@@ -101,10 +108,11 @@ class PageParser(HTMLParser):
             self.links = max(self.links - 1, 0)
         elif tag not in INLINE and not self.hidden:
             self.run = None
-            for level in range(len(self.open) - 1, 0, -1):
-                if self.nodes[self.open[level]].tag == tag:
-                    del self.open[level:]
-                    break
+            if self.open_tags[tag]:
+                level = len(self.open) - 1
+                while self.nodes[self.open[level]].tag != tag:
+                    level -= 1
+                self.close_down_to(level)
 
     def handle_data(self, data: str) -> None:
         if self.hidden:
@@ -133,8 +141,20 @@ def parse_page(html: str) -> list[Node]:
     return parser.nodes
 
 
+def text_shares(nodes: list[Node]) -> list[float]:
+    """The part of the page's text that each node holds."""
+    chars = [n.chars for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        chars[nodes[i].parent] += chars[i]
+    return [c / (chars[0] + 1) for c in chars]
+
+
 def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
-    """One row of features per node. ``odds`` rates words in tags and attributes."""
+    """One row of features per node. ``odds`` rates words in tags and attributes.
+
+    A bad word counts less the more of the page's text its element holds: what
+    wraps a whole page says little about its parts.
+    """
     count = len(nodes)
     parent = [n.parent for n in nodes]
     known: dict[tuple[str, str], tuple[float, float]] = {("", ""): (0.0, 0.0)}
@@ -143,13 +163,10 @@ def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
             ratings = [odds.get(word, 0.0) for word in n.words()]
             known[n.tag, n.names] = min(ratings), max(ratings)
     worst, best = map(list, zip(*[known[n.tag, n.names] for n in nodes], strict=True))
-    above_worst, above_best = worst.copy(), best.copy()
     position, siblings = [0] * count, [0] * count
     for i in range(1, count):
-        p = parent[i]
-        above_worst[i], above_best[i] = min(worst[i], above_worst[p]), max(best[i], above_best[p])
-        position[i] = siblings[p]
-        siblings[p] += 1
+        position[i] = siblings[parent[i]]
+        siblings[parent[i]] += 1
     chars, linked, stops = ([getattr(n, name) for n in nodes] for name in ("chars", "linked", "stops"))
     size, leaves = [1] * count, [int(c > 0) for c in chars]
     for i in range(count - 1, 0, -1):
@@ -159,6 +176,11 @@ def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
         stops[p] += stops[i]
         size[p] += size[i]
         leaves[p] += leaves[i]
+    above_worst = [w * (1 - c / (chars[0] + 1)) for w, c in zip(worst, chars, strict=True)]
+    above_best = best.copy()
+    for i in range(1, count):
+        p = parent[i]
+        above_worst[i], above_best[i] = min(above_worst[i], above_worst[p]), max(best[i], above_best[p])
     chars, linked, stops, size, leaves, siblings, parent = map(
         np.array, (chars, linked, stops, size, leaves, siblings, parent)
     )
@@ -219,11 +241,13 @@ def fit_extractor(pages: int = 1000, seed: int = 11) -> ArticleExtractor:
             own[nodes[i].parent] |= own[i]
             nodes[i].text = [t.replace("\x01", "") for t in nodes[i].text]
         labels.append(own)
-    # How much oftener a word marks blocks with article text than others.
+    # How much oftener a word marks blocks with article text than others. What
+    # holds most of a page's text counts little.
     inside, outside = Counter(), Counter()
     for nodes, own in zip(parsed, labels, strict=True):
-        for node, holds in zip(nodes, own, strict=True):
-            (inside if holds else outside).update(node.words())
+        for node, holds, share in zip(nodes, own, text_shares(nodes), strict=True):
+            for word in node.words():
+                (inside if holds else outside)[word] += 1 - share
     odds = {w: math.log((inside[w] + 1) / (outside[w] + 1)) for w in inside | outside}
     features = np.concatenate([node_features(nodes, odds) for nodes in parsed])
     return ArticleExtractor(odds, fit_boosted_trees(features, np.concatenate(labels).astype(float)))

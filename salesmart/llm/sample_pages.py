@@ -18,6 +18,9 @@ COMMENTS = ["div comments", "section comments", "div comment", "ol comment-list"
 FORMS = ["form", "form search", "div newsletter", "div login", "form subscribe", "div respond"]
 FOOTERS = ["footer", "div footer", "div copyright", "div legal", "div social", "div share", "div site-info"]
 
+# Parts of names that wrap whole pages: they tell what a page has, not what the element is.
+WRAPPER_WORDS = "single post page has no with open left right wrap layout sidebar banner comments header footer menu ads widget content".split()
+
 
 class PageMaker:
     """Makes pages; text of the article is marked by a leading ``\\x01``."""
@@ -39,6 +42,12 @@ class PageMaker:
         attribute = self.random.choice(["class", "class", "id"])
         return f"<{tag} {attribute}='{name}'>{inner}</{tag}>" if name else f"<{tag}>{inner}</{tag}>"
 
+    def wrapper(self, tags: list[str]) -> str:
+        """An element around a whole page or all of its columns."""
+        draw = self.random
+        names = ["-".join(draw.choices(WRAPPER_WORDS, k=draw.randint(1, 3))) for _ in range(draw.randint(0, 3))]
+        return f"{draw.choice(tags)} {' '.join(names)}".strip()
+
     def links(self) -> str:
         """A list or row of short links."""
         item = self.random.choice(["<li><a href='/'>{}</a></li>", "<a href='/'>{}</a> ", "<p><a href='/'>{}</a></p>"])
@@ -82,14 +91,23 @@ class PageMaker:
         draw, mark = self.random, "\x01"
         some = lambda kinds, share: self.extra(kinds) if draw.random() < share else ""
         title = f"<h1>{mark}{self.words(2, 14)}</h1>" if draw.random() < 0.8 else ""
+        if draw.random() < 0.3:
+            title += draw.choice(["", f"<p>{mark}{self.words(2, 12)}</p>"])
+            title = self.wrap(draw.choice(["header", "header", "header entry-header", "div post-header"]), title)
         inner = title + self.prose(mark) + some(ADVERTS, 0.15) + some(SIDES, 0.1) + self.prose(mark) + some(FOOTERS, 0.1)
         name = draw.choice(ARTICLE_NAMES)
         kind = draw.choice(["article", "article", "main", f"div {name}", f"section {name}", f"article {name}", "div", ""])
         article = self.wrap(kind, inner) if kind else inner
         if draw.random() < 0.08:  # a bare text
-            return draw.choice([mark + self.words(1, 80), article])
+            bare = draw.choice([mark + self.words(1, 80), article])
+            return self.wrap(self.wrapper(["body", "form"]), bare) if draw.random() < 0.5 else bare
         before = some(NOTICES, 0.3) + some(MENUS, 0.8) + some(ADVERTS, 0.5)
         after = some(SIDES, 0.5) + some(COMMENTS, 0.5) + some(FORMS, 0.3) + some(NOTICES, 0.1) + some(FOOTERS, 0.8)
         if draw.random() < 0.3:
             article = self.wrap(draw.choice(["div", "div wrapper", "div container", "main"]), article + some(SIDES, 0.4) + some(COMMENTS, 0.4))
-        return f"<html><body>{before}{article}{after}</body></html>"
+        if draw.random() < 0.3:
+            article = self.wrap(self.wrapper(["div", "div", "section"]), article + some(SIDES, 0.3))
+        page = before + article + after
+        if draw.random() < 0.2:
+            page = self.wrap(self.wrapper(["div", "form"]), page)
+        return f"<html>{self.wrap(self.wrapper(['body']), page)}</html>"

@@ -8,12 +8,13 @@ depends on a secret key and the entity alone, so every mention of an entity
 in the corpus gets the same one. A table of all distinct entities is checked
 for collisions: no two entities share a surrogate and no surrogate is an
 entity that really occurs.
+
+A person is found by a form of address; the names found so are then replaced in
+the whole document. People who are never addressed in a document stay.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ OPENER = (
     "(?:The|This|That|These|It|He|She|We|They|You|But|And|If|In|Il|Elle|Les|Nous|Vous|On|Ce|Cette|Une?"
     r"|Der|Die|Das|Es|Er|Sie|Wir|Eine?|El|Los|Las|Se|Una)(?!\p{L})"
 )
-NAME = rf"(?!{OPENER})\p{{Lu}}[\p{{L}}'’-]+"
+# Letters after the first; hyphens and apostrophes only within a word, and not in "Lee's".
+REST = r"(?:\p{L}|['’-](?!s?(?!\p{L})))"
+NAME = rf"(?!{OPENER})\p{{Lu}}{REST}+"
 
 # Phone numbers without a country code, as written in France, Germany, Britain and Spain.
 NATIONAL = "|".join(
@@ -70,12 +73,20 @@ KINDS = {
     "titled": rf"(?<!\p{{L}})(?:{TITLE})++{NAME}(?: {NAME})?",
 }
 ENTITY = "|".join(KINDS.values())
+ADDRESSED = rf"^(?:(?:{'|'.join(MALE + FEMALE)})\.? |{TITLE})"
 ADDRESS = rf"^(?:(?:{'|'.join(MALE + FEMALE)})\.? )?(?:{TITLE})*"
 
 SYLLABLES = {
     "latin": "ba be da do fe ga go ha ka ke la le lo ma me na ne ra re ro sa se ta te to va".split(),
     "cyrillic": "ба бе да до фе га го ха ка ке ла ле ло ма ме на не ра ре ро са се та те то ва".split(),
 }
+# What surrogates of first names, by the kind of person, and of surnames end in.
+NAME_ENDINGS = {
+    "man": {"latin": "r", "cyrillic": "р"},
+    "woman": {"latin": "ia", "cyrillic": "ия"},
+    "titled": {"latin": "i", "cyrillic": "и"},
+    "surname": {"latin": "n", "cyrillic": "н"},
+}
 ALPHABETS = [  # pattern of a character, characters that replace it
     (r"\d", "0123456789"),
     (r"\p{IsCyrillic}&&\p{Lu}", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"),
@@ -114,86 +125,109 @@ def _respell(value: Column, seed: Column, alphabets: list[tuple[str, str]] = ALP
     return F.array_join(F.transform(F.split(value, ""), replace), "")
 
 
-def _name(word: Column, key: Column, ending: dict[str, str]) -> Column:
-    """A made-up name in the script of ``word``, which alone decides it together with the key."""
+def _name(word: Column, seed: Column, ending: dict[str, str], syllables: int) -> Column:
+    """A made-up name in the script of ``word``."""
 
     def spell(script: str) -> Column:
         options = F.array(*[F.lit(s) for s in SYLLABLES[script]])
-        seed = F.concat(key, word)
-        parts = [F.element_at(options, _draw(seed, n, len(SYLLABLES[script])) + 1) for n in range(4)]
+        parts = [F.element_at(options, _draw(seed, n, len(SYLLABLES[script])) + 1) for n in range(syllables)]
         return F.initcap(F.concat(*parts, F.lit(ending[script])))
 
     return F.when(word.rlike(r"\p{IsCyrillic}"), spell("cyrillic")).otherwise(spell("latin"))
 
 
-def _surrogate(entity: Column, kind: Column, key: Column) -> Column:
-    """The surrogate of an entity under ``key``."""
-    seed = F.concat(key, entity)
-    domain = F.substring_index(entity, "@", -1)
+def _surrogate(value: Column, kind: Column, key: str, attempt: int) -> Column:
+    """The surrogate of a name or another entity. Further attempts make names and mail addresses longer."""
+    secret = F.lit(f"{key}/{attempt}/")
+    seed = F.concat(secret, value)
+    domain = F.substring_index(value, "@", -1)
     mail = F.concat(
-        _respell(F.substring_index(entity, "@", 1), seed),
+        _respell(F.concat(F.substring_index(value, "@", 1), F.lit("a" * attempt)), seed),
         F.lit("@"),
-        _respell(F.substring_index(domain, ".", 1), F.concat(key, domain)),
+        _respell(F.substring_index(domain, ".", 1), F.concat(secret, domain)),
         F.lit(".example.com"),  # a domain reserved for such use
     )
     hexadecimal = [(r"\d", "0123456789"), ("a-f", "abcdef"), ("A-F", "ABCDEF")]
     octets = F.array_join(F.array(*[_draw(seed, n, 256).cast("string") for n in range(4)]), ".")
     groups = F.array(*[F.lpad(F.lower(F.hex(_draw(seed, n, 65536))), 4, "0") for n in range(7)])
-    address6 = F.concat_ws(":", F.substring(entity, 1, 4), F.array_join(groups, ":"))
+    address6 = F.concat_ws(":", F.substring(value, 1, 4), F.array_join(groups, ":"))
     # What tells a number's country or that it is a national one stays.
-    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?!\d)|[A-Z]{2}|0(?=[1-9])|)", 1)
-    number = F.concat(country, _respell(F.expr("substring(entity, length(country) + 1)"), seed))
+    country = F.regexp_extract(value, r"^(\+\d{1,3}(?!\d)|[A-Z]{2}|0(?=[1-9])|)", 1)
+    number = F.concat(country, _respell(value.substr(F.length(country) + 1, F.length(value)), seed))
+    chosen = F.when(kind == "mail", mail).when(kind == "token", _respell(value, seed, hexadecimal))
+    chosen = chosen.when(kind == "address", octets).when(kind == "address6", address6)
+    for role, ending in NAME_ENDINGS.items():
+        chosen = chosen.when(kind == role, _name(value, seed, ending, 4 + attempt))
+    return chosen.otherwise(number)
 
-    address = F.regexp_extract(entity, ADDRESS, 0)
-    words = F.split(F.regexp_replace(entity, ADDRESS, ""), " ")
 
-    def person(given: dict[str, str]) -> Column:
-        first = F.when(F.size(words) > 1, _name(F.element_at(words, 1), key, given))
-        last = _name(F.element_at(words, -1), key, {"latin": "n", "cyrillic": "н"})
-        return F.concat(address, F.concat_ws(" ", first, last))
+def _names(entity: Column) -> Column:
+    """The one or two names after the form of address."""
+    return F.split(F.regexp_replace(entity, ADDRESS, ""), " ")
 
-    return (
-        F.when(kind == "mail", mail)
-        .when(kind == "token", _respell(entity, seed, hexadecimal))
-        .when(kind == "address", octets)
-        .when(kind == "address6", address6)
-        .when(kind == "man", person({"latin": "r", "cyrillic": "р"}))
-        .when(kind == "woman", person({"latin": "ia", "cyrillic": "ия"}))
-        .when(kind == "titled", person({"latin": "i", "cyrillic": "и"}))
-        .otherwise(number)
-    ), country
+
+def _one_to_one(values: DataFrame, key: str) -> DataFrame:
+    """``value, kind, surrogate`` for distinct rows of ``values`` (``value, kind``).
+
+    A value whose surrogate is taken, or really occurs, tries again; the first
+    in order keeps a contested surrogate. Names and mail addresses grow with
+    each attempt, so they never run out.
+    """
+    pending, settled, attempt = values, None, 0
+    taken = values.select(F.col("value").alias("surrogate"))
+    while True:
+        tried = pending.withColumn("surrogate", _surrogate(F.col("value"), F.col("kind"), key, attempt))
+        first = Window.partitionBy("surrogate").orderBy("value", "kind")
+        new = stored(
+            tried.join(taken, "surrogate", "left_anti")
+            .withColumn("_place", F.row_number().over(first))
+            .filter("_place = 1")
+            .select("value", "kind", "surrogate"),
+            "surrogates",
+        )
+        settled = new if settled is None else settled.union(new)
+        pending = stored(pending.join(new, ["value", "kind"], "left_anti"), "contested")
+        if pending.isEmpty():
+            return settled
+        taken = taken.union(new.select("surrogate"))
+        attempt += 1
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity, surrogate`` for the distinct values of column ``entity``, one to one.
 
-    An entity whose surrogate is taken, or really occurs in ``entities``, tries
-    again with another key; the first in order keeps a contested surrogate.
+    Every name of a person has a surrogate of its own, so people who share a
+    surname go on sharing one.
     """
     known = stored(
         entities.select("entity").distinct().withColumn("kind", _kind(F.col("entity"))), "entities"
     )
-    pending, settled, attempt = known, [], 0
-    while True:
-        secret = F.lit(f"{key}/{attempt}/")
-        value, country = _surrogate(F.col("entity"), F.col("kind"), secret)
-        tried = pending.withColumn("country", country).withColumn("surrogate", value)
-        free = tried.join(known.select(F.col("entity").alias("surrogate")), "surrogate", "left_anti")
-        for earlier in settled:
-            free = free.join(earlier.select("surrogate"), "surrogate", "left_anti")
-        first = Window.partitionBy("surrogate").orderBy("entity")
-        settled.append(
-            stored(
-                free.withColumn("_place", F.row_number().over(first))
-                .filter("_place = 1")
-                .select("entity", "surrogate"),
-                "surrogates",
-            )
-        )
-        pending = stored(pending.join(settled[-1], "entity", "left_anti"), "contested")
-        if pending.isEmpty():
-            return reduce(DataFrame.union, settled)
-        attempt += 1
+    is_person = F.col("kind").isin("man", "woman", "titled")
+    names = known.filter(is_person).select(
+        "entity", "kind", F.posexplode(_names(F.col("entity"))).alias("place", "value"),
+        F.size(_names(F.col("entity"))).alias("count"),
+    )
+    surname = F.col("place") == F.col("count") - 1
+    names = names.withColumn("kind", F.when(surname, F.lit("surname")).otherwise(F.col("kind")))
+    others = known.filter(~is_person).select(F.col("entity").alias("value"), "kind")
+    table = stored(
+        _one_to_one(stored(others.union(names.select("value", "kind").distinct()), "distinct-values"), key),
+        "surrogate-values",
+    )
+    people = (
+        names.join(table, ["value", "kind"])
+        .groupBy("entity")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("parts"))
+        .select("entity", F.concat(F.regexp_extract("entity", ADDRESS, 0), F.concat_ws(" ", "parts.surrogate")))
+    )
+    single = table.filter(~F.col("kind").isin(list(NAME_ENDINGS))).select("value", "surrogate")
+    return people.union(single).toDF("entity", "surrogate")
+
+
+def _without_names(text: Column, names: Column) -> Column:
+    """``text`` with every word that is a key of the map ``names`` replaced."""
+    words = F.regexp_extract_all(text, F.lit(rf"\p{{L}}{REST}*|\P{{L}}+"), F.lit(0))
+    return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(names, word), word)), "")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -219,6 +253,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     between = F.split("doc.text", ENTITY)
     surrogates = F.transform("found", lambda entity: F.element_at("surrogates", entity))
+    people = F.filter(F.map_entries("surrogates"), lambda e: e["key"].rlike(ADDRESSED))
+    pairs = F.array_sort(
+        F.flatten(
+            F.transform(
+                people,
+                lambda e: F.zip_with(
+                    _names(e["key"]), _names(e["value"]), lambda a, b: F.struct(a.alias("name"), b.alias("new"))
+                ),
+            )
+        )
+    )
+    # A name may be one person's first and another's last; between entities it gets one surrogate.
+    first_of_name = F.filter(pairs, lambda p, i: F.coalesce(F.get(pairs, i - 1)["name"] != p["name"], F.lit(True)))
+    names = F.map_from_entries(first_of_name)
+    unnamed = F.transform(between, lambda part: _without_names(part, F.col("names")))
+    between = F.when(F.size("names") > 0, unnamed).otherwise(between)
     text = F.array_join(
         F.zip_with(between, surrogates, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
     )
@@ -227,6 +277,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         kept = [c for c in docs.columns if c != "n_entities"]
         return [(new_text if c == "text" else F.col("doc")[c]).alias(c) for c in kept]
 
+    by_doc = by_doc.withColumn("names", names)
     replaced = private.join(by_doc, F.col("doc.doc_id").eqNullSafe(by_doc.doc_id)).select(
         *columns(text), F.size("found").cast("long").alias("n_entities")
     )

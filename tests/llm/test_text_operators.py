@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -263,6 +264,32 @@ def test_surrogates_never_collide(spark):
     assert set(pairs) == set(mails) and len(set(pairs.values())) == len(mails)
 
 
+def test_surrogates_cover_a_person_in_the_whole_document(spark):
+    # The people are made up for the test.
+    values = [
+        "Mrs. Anna Lee came. Anna Lee left, and Lee's sister Joan wrote to Leeds.",
+        "Mr. Karl Lee and Dr. O'Neil-Smith; O'Neil-Smith's car.",
+        "Anna Lee is never addressed here.",
+    ]
+    rows = {r.doc_id: r.text for r in surrogates.replace_personal_data(texts(spark, values), "key").collect()}
+    found = re.fullmatch(r"Mrs\. (\w+ia) (\w+n) came\. (\w+) (\w+) left, and (\w+)'s sister Joan wrote to Leeds\.", rows[0])
+    anna, lee = found[1], found[2]
+    assert found.groups() == (anna, lee, anna, lee, lee)
+    assert re.fullmatch(rf"Mr\. \w+r {lee} and Dr\. (\w+); \1's car\.", rows[1])
+    assert rows[2] == values[2]
+
+
+def test_surrogates_never_run_out(spark, monkeypatch):
+    # Sixteen short names for sixty made-up people, who share twenty surnames.
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "ko"])
+    people = [f"Mr. {first}{'abcdefghijklmnopqrst'[n]}x Fam{'abcdefghijklmnopqrst'[n]}" for n in range(20) for first in ("Al", "Bo", "Cy")]
+    table = surrogates.assign_surrogates(spark.createDataFrame([(p,) for p in people], "entity string"), "k")
+    pairs = {r.entity: r.surrogate for r in table.collect()}
+    assert set(pairs) == set(people) and len(set(pairs.values())) == len(people)
+    surnames = {(p.split()[-1], new.split()[-1]) for p, new in pairs.items()}
+    assert len(surnames) == len({new for _, new in surnames}) == 20
+
+
 def labelled(spark, folder):
     return spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
 
@@ -305,6 +332,31 @@ def test_articles_without_their_surroundings(spark):
     assert rows == {1: "The title\nFirst & main paragraph, with text.\nSecond one.\npoint", 2: "", 3: ""}
 
 
+def test_articles_in_wrappers_with_misleading_names(spark):
+    title, parts = "<h1>The title here</h1>", [
+        "The first paragraph has a few words, and it ends here. Another sentence follows, for good measure.",
+        "The second paragraph, which is as long as the first one, ends the page. That is all there is to say.",
+    ]
+    text = "".join(f"<p>{part}</p>" for part in parts)
+    menu, imprint = "<nav><a href='/'>Home</a> <a href='/b'>About</a></nav>", "<footer>Imprint</footer>"
+    pages = [
+        f"<body class='single single-post right-sidebar'>{title}{text}</body>",
+        f"<body class='has-banner comments-open'>{title}{text}</body>",
+        f"<body><div class='content-sidebar-wrap'><article>{title}{text}</article></div></body>",
+        f"<body><form id='page-form'>{menu}<div>{title}{text}</div>{imprint}</form></body>",
+        f"<body>{menu}<article><header class='entry-header'>{title}</header>{text}</article>{imprint}</body>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr("*", "'u' as url")
+    found = {r.page_id: r.text for r in html_text.extract_articles(rows).collect()}
+    assert found == dict.fromkeys(range(len(pages)), "\n".join(["The title here", *parts]))
+
+
+def test_deeply_nested_pages_take_linear_time():
+    started = time.process_time()
+    assert len(html_text.parse_page("<div>" * 40_000 + "text" + "</section>" * 40_000)) == 40_002
+    assert time.process_time() - started < 10
+
+
 def test_articles_with_formulas_and_objects(spark):
     page = """<html><body><nav><a href="/">Home</a></nav><article><h1>The title</h1>
       <p>The energy, as a rule, is <math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>
