@@ -1,15 +1,14 @@
-"""Document fingerprints: Merkle trees over sections, paragraphs and phrases.
+"""Document fingerprints: Merkle trees over sections and paragraphs, with a sketch of the words.
 
-An empty line ends a section, a line break ends a paragraph, and a paragraph
-falls into phrases of at most eight words that also end with a sentence. A
-paragraph's digest covers its exact text, a section's digest its paragraphs'
-digests and the root all sections' digests, so equal roots mean equal texts.
+An empty line ends a section and a line break ends a paragraph. A paragraph's
+digest covers its exact text, a section's digest its paragraphs' digests and
+the root all sections' digests, so equal roots mean equal texts.
 
 A fingerprint is one string: the root, then ``;`` and a digest for each
-section, ``,`` and a digest for each paragraph in it, ``.`` and a short hash
-for each of its phrases. Comparing two of them needs no text: branches with
-equal digests are skipped, the others hold the edits. In a short text an edit may
-leave no phrase whole, so after its tree follow ``:`` and a hash for each word.
+section and ``,`` and a digest for each paragraph in it. Comparing two of them
+needs no text: branches with equal digests are skipped, the others hold the
+edits. After the tree follow ``:`` and a short hash for each of the words whose
+hashes are smallest, which tell how alike two texts are.
 """
 
 from __future__ import annotations
@@ -24,9 +23,8 @@ from salesmart.operators.keys import assign_surrogate_keys
 
 # After an empty line; the line stays with the section it ends, so no character is lost.
 SECTION_BREAK = r"(?<=\n[ \t\r]{0,8}\n)(?![ \t\r]*\n)"
-PHRASE = r"\s*+\S++(?:(?<![.!?])\s++\S++){0,7}+|\s++"
-
-SHORT_TEXT = r"^\s*+(?:\S++\s*+){1,32}+\z"
+# Hashes in a sketch. Texts with no more distinct words are compared exactly.
+SKETCH_WORDS = 64
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,20 +32,20 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _leaf(phrase: Column, mark: str = ".") -> Column:
-    digits = F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(phrase), 32)))
-    return F.concat(F.lit(mark), F.lpad(digits, 8, "0"))
-
-
 def _paragraph(paragraph: Column) -> Column:
-    phrases = F.regexp_extract_all(paragraph, F.lit(PHRASE), F.lit(0))
     digest = F.md5(paragraph)
-    return F.struct(
-        digest.alias("digest"),
-        F.concat(
-            F.lit(","), F.substring(digest, 1, 8), F.array_join(F.transform(phrases, lambda phrase: _leaf(phrase)), "")
-        ).alias("tree"),
+    return F.struct(digest.alias("digest"), F.concat(F.lit(","), F.substring(digest, 1, 8)).alias("tree"))
+
+
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the distinct words of a text."""
+    words = F.regexp_extract_all(text, F.lit(r"\S++"), F.lit(0))
+    hashes = F.array_distinct(F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), 32)))
+    digits = F.transform(
+        F.slice(F.sort_array(hashes), 1, SKETCH_WORDS),
+        lambda value: F.concat(F.lit(":"), F.lpad(F.lower(F.hex(value)), 8, "0")),
     )
+    return F.array_join(digits, "")
 
 
 def _parent(children: Column, mark: str) -> Column:
@@ -67,15 +65,13 @@ def fingerprint(text: Column) -> Column:
     def section(part: Column) -> Column:
         return _let(F.transform(F.split(part, "\n"), _paragraph), lambda nodes: _parent(nodes, ";"))
 
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\S++"), F.lit(0)))
-    hashes = F.array_join(F.transform(words, lambda word: _leaf(word, ":")), "")
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_BREAK), section)
     return _let(
         sections,
         lambda nodes: F.concat(
             F.substring(F.sha2(F.array_join(nodes["digest"], ""), 256), 1, 32),
             F.array_join(nodes["tree"], ""),
-            F.when(text.rlike(SHORT_TEXT), hashes).otherwise(""),
+            F.coalesce(_sketch(text), F.lit("")),
         ),
     )
 
@@ -86,26 +82,24 @@ def root(print_: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of phrases that two fingerprints have in common, from 0 to 1.
+    """How alike the words of two fingerprinted texts are, from 0 to 1.
 
-    Twice the distinct phrases found in both over the sum of the distinct
-    phrases of each; 1 for equal roots, also of empty texts. Two short texts are
-    compared by their words instead.
+    That is twice the number of distinct words in both texts over the sum of the
+    distinct words of each, estimated from the smallest hashes of all their
+    words; 1 for equal roots, also of empty texts.
     """
 
-    def leaves(print_: Column, mark: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(print_, F.lit(mark + "([0-9a-f]{8})"), F.lit(1)))
+    def hashes(print_: Column) -> Column:
+        return F.slice(F.split(print_, ":"), 2, SKETCH_WORDS)
 
     def compare(both: Column) -> Column:
-        total = F.size(both["a"]) + F.size(both["b"])
-        common = 2.0 * F.size(F.array_intersect(both["a"], both["b"]))
-        return F.when(total > 0, common / total).otherwise(0.0)
-
-    def shared(mark: str) -> Column:
-        return _let(F.struct(leaves(a, mark).alias("a"), leaves(b, mark).alias("b")), compare)
+        smallest = F.slice(F.sort_array(F.array_union(both["a"], both["b"])), 1, SKETCH_WORDS)
+        common = F.size(F.array_intersect(F.array_intersect(smallest, both["a"]), both["b"]))
+        total = F.size(smallest)
+        return F.when(total > 0, 2.0 * common / (total + common)).otherwise(0.0)
 
-    short = a.contains(":") & b.contains(":")
-    return F.when(root(a) == root(b), 1.0).when(short, shared(":")).otherwise(shared(r"\."))
+    shared = _let(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), compare)
+    return F.when(root(a) == root(b), 1.0).otherwise(shared)
 
 
 def edited_paragraphs(before: Column, after: Column) -> Column:
@@ -140,31 +134,33 @@ def compare_with_spliced(docs: DataFrame) -> DataFrame:
     the next document's text in ``doc_id`` order (the first follows the last).
     ``docs`` needs ``doc_id`` and ``text``; null texts count as empty and other
     columns are ignored. Rows that repeat a doc_id are each compared with every
-    row of the next one.
+    row of the next one. Rows without a doc_id count as one more, before all others.
 
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next``.
     """
+    # Spark joins on this key, so that a null doc_id is an ordinary one.
+    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"))
     length = F.char_length(F.coalesce("text", F.lit(""))).cast("long")
-    lengths = docs.groupBy("doc_id").agg(F.max(length).alias("_length"))
+    lengths = docs.groupBy("_id", "doc_id").agg(F.max(length).alias("_length"))
     ranked = checkpointed(assign_surrogate_keys(lengths, ["doc_id"], "_rank", start=0))
     count = ranked.count()
     follows = ranked.select(
-        F.col("doc_id").alias("_follows"),
+        F.col("_id").alias("_follows"),
         F.floor(F.col("_length") / 2).cast("int").alias("_take"),
         ((F.col("_rank") + 1) % max(count, 1)).alias("_rank"),
     )
-    links = ranked.select("doc_id", "_rank").join(follows, "_rank").drop("_rank")
+    links = ranked.select("_id", "_rank").join(follows, "_rank").drop("_rank")
 
-    # Both joins below read this by doc_id, so its one shuffle serves them both.
-    printed = docs.select("doc_id", "text", fingerprint(F.col("text")).alias("fingerprint"))
-    beginnings = printed.join(links, "doc_id").select(
-        F.col("_follows").alias("doc_id"),
+    # Both joins below read this by id, so its one shuffle serves them both.
+    printed = docs.select("*", fingerprint(F.col("text")).alias("fingerprint"))
+    beginnings = printed.join(links, "_id").select(
+        F.col("_follows").alias("_id"),
         F.coalesce(F.expr("substring(text, 1, _take)"), F.lit("")).alias("_beginning"),
         F.col("fingerprint").alias("_next"),
     )
     spliced = (
-        printed.join(beginnings, "doc_id")
+        printed.join(beginnings, "_id")
         .withColumn("n_chars", length)
         .withColumn(
             "_edited",

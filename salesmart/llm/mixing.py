@@ -136,19 +136,24 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
 
     A document taken 2.5 times comes as two whole rows and one whose text ends
     after half of its words. Documents that the mixture does not reach, and
-    those without words, are left out. ``options`` go to :func:`plan_mixture`.
+    those without words, are left out. Rows that share a doc_id, or have none, are
+    taken as often as the one taken most. ``options`` go to :func:`plan_mixture`.
     """
     plan = (
         plan_mixture(docs, **options)
         .filter("taken > 0")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
+        .groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"))
+        .agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
     )
-    copy = F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
-    words = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
+    # Packed up, the columns of documents can't clash with those of the plan.
+    packed = docs.select(
+        F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id")
+    )
+    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    mixed = packed.join(plan, "id").withColumn("copy", F.explode(copies))
+    words = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     beginning = F.array_join(
-        F.slice(F.split("text", BEFORE_WORD), F.lit(1), words.cast("int")), ""
+        F.slice(F.split("doc.text", BEFORE_WORD), F.lit(1), words.cast("int")), ""
     )
-    mixed = docs.join(plan, docs["doc_id"] == plan["_id"]).withColumn("_copy", copy)
-    text = F.when(words >= F.col("_size"), F.col("text")).otherwise(beginning)
-    return mixed.withColumn("text", text).select(*docs.columns)
+    text = F.when(words >= F.col("size"), F.col("doc.text")).otherwise(beginning)
+    return mixed.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])

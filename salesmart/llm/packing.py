@@ -1,9 +1,9 @@
 """Packing token sequences with a controlled mixture of sources.
 
 Every source is a queue of its documents' tokens. Deficit round-robin fills
-each window of one sequence length: per window a source earns its share of
-the tokens, gives as many whole tokens as it has earned so far and carries the
-remainder into the next window. What source s has given after w windows is
+windows of about one sequence length: per window a source earns its share of
+the tokens. It waits until it has earned a whole piece, gives that and carries
+the remainder into the next windows, so that texts are not cut into scraps. What source s has given after w windows is
 therefore a plain function of w, its share and its size, so any task can place
 its documents once it knows how many tokens its queues hold before it. The
 windows follow each other without gaps and are cut into sequences.
@@ -136,23 +136,28 @@ class RoundRobin:
 
     ``sizes`` are the queues' tokens and ``weights`` their target shares. A
     queue that runs dry leaves its share to the others. Time runs in tokens per
-    unit of weight, so between two queues running dry all give at constant rates.
+    unit of weight, so between two queues running dry all earn at constant rates.
+    A queue gives pieces of ``piece`` tokens and at last its rest; queues start
+    with different credits, so that they don't all give in the same window.
     """
 
-    def __init__(self, sizes: np.ndarray, weights: np.ndarray, window: int):
-        self.sizes, self.weights, self.window = sizes, weights, window
+    def __init__(self, sizes: np.ndarray, weights: np.ndarray, window: int, piece: int = 1):
+        self.sizes, self.weights, self.window, self.piece = sizes, weights, window, piece
+        self.credit = (np.arange(len(sizes)) * 0.618034 % 1 * piece).astype(np.int64)
         self.windows = -(-int(sizes.sum()) // window)
         dry = np.unique(np.append(0.0, sizes / weights))
         self.times = dry
         self.totals = np.minimum(sizes, dry[:, None] * weights).sum(axis=1)
 
     def given(self, windows: np.ndarray) -> np.ndarray:
-        """Whole tokens given by each queue (columns) after so many windows (rows)."""
+        """Tokens given by each queue (columns) after so many windows (rows)."""
         time = np.interp(windows * float(self.window), self.totals, self.times)
         earned = np.minimum(self.sizes, np.ceil(time[:, None] * self.weights)).astype(np.int64)
-        earned[windows >= self.windows] = self.sizes
-        earned[windows <= 0] = 0
-        return earned
+        whole = np.minimum(self.sizes, (earned + self.credit) // self.piece * self.piece)
+        given = np.where(earned < self.sizes, whole, self.sizes)
+        given[windows >= self.windows] = self.sizes
+        given[windows <= 0] = 0
+        return given
 
     def windows_of(self, queue: int, start: int, end: int) -> np.ndarray:
         """Consecutive windows that cover the tokens ``start`` to ``end`` of a queue, and the next."""
@@ -203,6 +208,7 @@ def pack_documents(
     end_id: int,
     sequence_length: int = 2048,
     weights: Mapping[str | None, float] | None = None,
+    piece_length: int | None = None,
 ) -> DataFrame:
     """Pack all documents into sequences of ``sequence_length`` tokens.
 
@@ -211,6 +217,8 @@ def pack_documents(
     a null source is a queue of its own, and a repeated row is packed each time.
     ``weights`` are the target shares by source (1 if missing); by default a
     source's share is that of its tokens, so that all queues end together.
+    Sources take turns with ``piece_length`` tokens, by default a quarter of a
+    sequence; shorter pieces come only at the ends of documents and sequences.
     ``tokenizer_path`` is a file of the tokenizers library that executors can
     read, with a byte-level BPE model.
 
@@ -233,8 +241,10 @@ def pack_documents(
     named = {"" if source is None else f"s{source}": w for source, w in (weights or {}).items()}
     shares = np.array([named.get(q, 1.0) for q in queues]) if weights else totals.astype(float)
 
+    piece = piece_length or max(1, sequence_length // 4)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        robin = RoundRobin(totals, shares, sequence_length)
+        robin = RoundRobin(totals, shares, sequence_length, piece)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):
                 rows = batch.slice(at, ROWS_PER_BATCH)

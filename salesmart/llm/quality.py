@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from salesmart.llm.hashing import WHITE_SPACE, TokenHasher, mix, text_chunks
 BUCKETS = 1 << 14
 DIMENSIONS = 64
 BUCKETS_PER_ROW = 128
+# Three rounds add up the sums of a million tasks.
+ADDED_AT_ONCE = 100
+ROUNDS = 3
 # Letters, digits and all non-ASCII characters make words; other characters make words of their own.
 _LETTER = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 TOKEN_KINDS = np.where(WHITE_SPACE, 0, np.where(_LETTER, 1, 2))
@@ -37,7 +41,9 @@ def index_vectors() -> np.ndarray:
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Vectors of all word buckets, learned from every text of ``docs``.
 
-    Tasks add up their own neighbour counts; Spark sums them by rows of buckets.
+    Tasks add up their own neighbour counts; Spark sums them by rows of buckets, in
+    rounds over at most ``ADDED_AT_ONCE`` tasks, so that no group grows with the
+    number of tasks.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,16 +63,24 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                         sums += np.bincount(cell, 1.0 - 2.0 * (part & 1), minlength=len(sums))
         rows = sums.reshape(-1, BUCKETS_PER_ROW * DIMENSIONS)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(rows))), pa.array(list(rows), pa.list_(pa.float64()))],
-            ["row", "sums"],
+            [
+                pa.array(np.arange(len(rows))), pa.array([TaskContext.get().partitionId()] * len(rows), pa.int64()),
+                pa.array(list(rows), pa.list_(pa.float64())),
+            ],
+            ["row", "part", "sums"],
         )
 
     def add(table: pa.Table) -> pa.Table:
         total = np.sum([np.asarray(s.values) for s in table["sums"]], axis=0)
-        return pa.table({"row": table["row"][:1], "sums": pa.array([total], pa.list_(pa.float64()))})
+        return pa.table(
+            {"row": table["row"][:1], "part": table["part"][:1], "sums": pa.array([total], pa.list_(pa.float64()))}
+        )
 
-    schema = "row long, sums array<double>"
-    summed = docs.select("text").mapInArrow(count, schema).groupBy("row").applyInArrow(add, schema)
+    schema = "row long, part long, sums array<double>"
+    summed = docs.select("text").mapInArrow(count, schema)
+    for _ in range(ROUNDS):
+        summed = summed.withColumn("part", F.floor(F.col("part") / ADDED_AT_ONCE))
+        summed = summed.groupBy("row", "part").applyInArrow(add, schema)
     rows = summed.orderBy("row").toArrow()["sums"]
     vectors = np.concatenate([np.asarray(r.values) for r in rows]) if len(rows) else np.zeros(BUCKETS * DIMENSIONS)
     vectors = vectors.reshape(BUCKETS, DIMENSIONS)

@@ -76,9 +76,10 @@ def _record(date: str) -> Column:
     # A blank or control character would end or split the header line.
     uri = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     record_id = lambda column: F.concat(F.lit("<urn:page:"), F.col(column), F.lit(">"))
+    own_id = F.coalesce(record_id("page_id"), F.lit("<urn:page:>"))
     fields = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        ("WARC-Record-ID", record_id("page_id")),
+        ("WARC-Record-ID", own_id),
         ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", uri),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
@@ -108,7 +109,7 @@ def write_archives(
 
 def _parse_archive(content: bytes) -> Iterator[dict]:
     """The records of one gzipped WARC file."""
-    page = lambda value: int(value.strip("<>").rpartition(":")[2]) if value else None
+    page = lambda value: int(number) if value and (number := value.strip("<>").rpartition(":")[2]) else None
     archive = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)), 1 << 20)
     while line := archive.readline():
         if not line.startswith(b"WARC/"):
@@ -189,7 +190,7 @@ def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; null html counts as
     empty, other columns are ignored, and a repeated row gets a record for each
-    time. Returns ``page_id, payload_bytes, payload_digest, record_type,
+    time. Pages without page_id are responses that nothing refers to. Returns ``page_id, payload_bytes, payload_digest, record_type,
     refers_to`` per record. ``path`` is a new folder for the archives, by
     default one under the shared checkpoint folder.
     """

@@ -69,6 +69,31 @@ def test_short_texts_are_like_their_edited_versions(spark):
         assert 0.2 < row.near_edited < 1 and row.near_next == 0
 
 
+def test_likeness_is_the_share_of_common_words(spark):
+    draw = random.Random(6)
+    pairs = [([f"w{draw.randrange(n)}" for _ in range(n)], [f"w{draw.randrange(n)}" for _ in range(n)])
+             for n in (1, 2, 5, 31, 32, 33, 34, 40, 3000)]
+    df = spark.createDataFrame([(n, " ".join(a), "\n".join(b)) for n, (a, b) in enumerate(pairs)], "n int, a string, b string")
+    likeness = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    for n, found in df.select("n", likeness).collect():
+        a, b = map(set, pairs[n])
+        # A sketch holds all words of a text of up to 64.
+        assert found == pytest.approx(2 * len(a & b) / (len(a) + len(b)), abs=1e-9 if len(a | b) <= 64 else 0.2)
+
+
+def test_documents_without_id_keep_their_place(spark):
+    rows = [(None, "first text"), (1, "second text"), (2, "third text")]
+    found = fingerprints.compare_with_spliced(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {None, 1, 2} and len(found) == 3
+
+
+def test_mixture_of_documents_with_clashing_columns(spark):
+    rows = [(None, "a b c", "x", 1, 2, 3, 4), (7, "d e f g", "y", 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int, _copy int, _size int, taken int")
+    mixed = mixing.mix_documents(docs, weights=(1,)).collect()
+    assert {(r.doc_id, r._id, r._copy, r._size, r.taken) for r in mixed} == {(r[0], *r[3:]) for r in rows}
+
+
 def test_fingerprints_locate_edits(spark):
     before, after = "a b.\n\nsecond one\nthird", "a b.\n\nsecond two\nthird\nfourth"
     df = spark.createDataFrame([(before, after)], "a string, b string").select(
@@ -135,6 +160,14 @@ def test_archives_round_trip(spark):
         assert row.record_type == ("response" if original == row.page_id else "revisit")
 
 
+def test_archives_hold_pages_without_id(spark):
+    pages = spark.createDataFrame([(None, "u", "same"), (4, "v", "same"), (None, None, None)], "page_id long, url string, html string")
+    rows = warc.archive_pages(pages).collect()
+    assert sorted((str(r.page_id), r.record_type, r.payload_bytes) for r in rows) == [
+        ("4", "response", 4), ("None", "response", 0), ("None", "response", 4),
+    ]
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 5, None: 1}])
 def test_packing_places_every_token_once(spark, weights):
     from tokenizers import Tokenizer
@@ -162,6 +195,27 @@ def test_packing_places_every_token_once(spark, weights):
     assert set(filled[:-1]) <= {64} and filled[-1] <= 64
 
 
+def test_many_sources_give_whole_pieces():
+    """A thousand sources of ten documents each: few scraps, and shares near the targets all along."""
+    draw = np.random.default_rng(4)
+    sizes = draw.integers(300, 1500, (1000, 10))
+    totals = sizes.sum(axis=1)
+    robin = packing.RoundRobin(totals, totals.astype(float), 2048, 512)
+    taken, short = np.zeros(int(totals.sum()), bool), 0
+    half = np.zeros(len(totals))
+    for queue, own in enumerate(sizes):
+        starts = np.cumsum(own) - own
+        doc, begin, length, place = packing.cut(robin, queue, starts, own)
+        for at, n in zip(place, length, strict=True):
+            assert not taken[at : at + n].any()
+            taken[at : at + n] = True
+        inner = (begin > 0) & (begin + length < own[doc]) & (place % 2048 > 0) & ((place + length) % 2048 > 0)
+        short += int((length[inner] < 512).sum())
+        half[queue] = length[place < len(taken) // 2].sum()
+    assert taken.all() and short == 0
+    assert (abs(half - totals / 2) <= 2 * 512).all()
+
+
 def test_encoding_of_very_long_white_space():
     from tokenizers import Tokenizer
 
