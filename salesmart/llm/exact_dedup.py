@@ -13,7 +13,7 @@ import hashlib
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -64,7 +64,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     empty. Of equal texts in ``docs`` the row with the largest ``doc_id``
     stays, unless an earlier delivery has brought the text already: then none
     does and ``keep_id`` names the document kept at that time. Rows that repeat
-    a doc_id with the same text share one decision. Other columns are ignored.
+    a doc_id with the same text share one decision, and so do those without
+    doc_id, which come after all others. Other columns are ignored.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` per row, where
     ``group_size`` counts the equal texts of this delivery.
@@ -73,14 +74,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     groups = digests.groupBy("digest").agg(
         F.max("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("group_size")
     )
-    before = index.rows().withColumnRenamed("doc_id", "_earlier")
+    before = index.rows().select("digest", F.col("doc_id").alias("_earlier"), F.lit(True).alias("_seen"))
     # Written before the join, so that adaptive execution can split a text that many rows share.
     groups = stored(
         groups.join(before, "digest", "left").select(
             "digest",
-            F.coalesce("_earlier", "doc_id").alias("keep_id"),
+            F.when(F.col("_seen"), F.col("_earlier")).otherwise(F.col("doc_id")).alias("keep_id"),
             "group_size",
-            F.col("_earlier").isNull().alias("_new"),
+            F.col("_seen").isNull().alias("_new"),
         ),
         "digest-groups",
     )
@@ -89,7 +90,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("_new") & (F.col("doc_id") == F.col("keep_id"))).alias("kept"),
+        (F.col("_new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -107,6 +108,18 @@ def deduplicate_once(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when equal texts are reduced to one."""
-    kept = deduplicate_once(docs).filter("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_id"], "left_semi")
+    """The rows of ``docs`` that stay when equal texts are reduced to one.
+
+    Exactly one row of each text stays, also of repeated rows and of rows
+    without doc_id.
+    """
+
+    def placed(rows: DataFrame, digest: Column) -> DataFrame:
+        # Spark joins on this key, so that a null doc_id is an ordinary one.
+        key = F.concat(digest, F.lit("/"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+        return rows.select(*([F.struct("*").alias("doc")] if rows is docs else []), key.alias("place"))
+
+    kept = placed(deduplicate_once(docs).filter("kept"), F.col("text_sha256"))
+    rows = placed(docs, F.lower(F.hex(text_digest("text"))))
+    # Repeated rows meet in the partition that the join has put them in.
+    return rows.join(kept, "place", "left_semi").dropDuplicates(["place"]).select("doc.*")

@@ -357,6 +357,11 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that name their component: one document of each group of similar ones."""
+    """The rows of ``docs`` that name their component: one document of each group of similar ones.
+
+    Rows without doc_id can't name one and all stay; rows that repeat a doc_id
+    share its fate.
+    """
     kept = join_similar(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, docs["doc_id"] == kept["_id"], "left_semi")
+    named = docs.join(kept, docs["doc_id"] == kept["_id"], "left_semi")
+    return named.union(docs.filter(docs["doc_id"].isNull()))
