@@ -140,9 +140,11 @@ def compare_with_spliced(docs: DataFrame) -> DataFrame:
     near_edited, near_next``.
     """
     # Spark joins on this key, so that a null doc_id is an ordinary one.
-    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"))
+    id_type = docs.schema["doc_id"].dataType
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"), "text")
+    doc_id = F.col("_id").try_cast(id_type).alias("doc_id")
     length = F.char_length(F.coalesce("text", F.lit(""))).cast("long")
-    lengths = docs.groupBy("_id", "doc_id").agg(F.max(length).alias("_length"))
+    lengths = docs.groupBy("_id", doc_id).agg(F.max(length).alias("_length"))
     ranked = checkpointed(assign_surrogate_keys(lengths, ["doc_id"], "_rank", start=0))
     count = ranked.count()
     follows = ranked.select(
@@ -172,7 +174,7 @@ def compare_with_spliced(docs: DataFrame) -> DataFrame:
         .withColumn("edited_fingerprint", fingerprint(F.col("_edited")))
     )
     return spliced.select(
-        "doc_id",
+        doc_id,
         "n_chars",
         F.sha2("_edited", 256).alias("edited_sha256"),
         "fingerprint",
