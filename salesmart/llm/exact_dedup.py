@@ -9,22 +9,19 @@ simply be repeated.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from salesmart.llm.storage import stored
 
 
-@F.pandas_udf(BinaryType())
-def text_digest(texts: pd.Series) -> pd.Series:
-    """SHA-256 of each text in UTF-8 with A to Z lower-cased; null counts as empty."""
-    # bytes.lower() changes the letters A to Z only.
-    return texts.map(lambda t: hashlib.sha256((t or "").encode().lower()).digest())
+def text_digest(text: str) -> Column:
+    """SHA-256 of a text column in UTF-8, with A to Z lower-cased; null counts as empty."""
+    lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.unhex(F.sha2(lowered, 256))
 
 
 class DigestIndex:
