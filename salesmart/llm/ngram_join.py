@@ -83,68 +83,43 @@ def _set_key(hashes: np.ndarray) -> int:
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, set_key, n_shingles, n_counted`` of each row's text."""
+    """``doc_id, set_key, n_shingles`` of each row's text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            rows = [(_set_key(s), len(s), len(_counted(s))) for s in shingler(batch["text"])]
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *columns], ["doc_id", "set_key", "n_shingles", "n_counted"]
-            )
+            rows = [(_set_key(s), len(s)) for s in shingler(batch["text"])]
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "set_key", "n_shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, set_key long, n_shingles long, n_counted long"
-    )
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, set_key long, n_shingles long")
 
 
-def count_shared(docs: DataFrame, buckets: int) -> DataFrame:
-    """``set_key, n_shared``: how many of a set's counted shingles other sets have too.
+def count_alone(docs: DataFrame) -> DataFrame:
+    """``set_key, n_alone``: how many of a set's counted shingles no other set has.
 
-    Shingles travel in packed arrays, dealt over ``buckets`` groups by hash.
+    A shingle is in one set only if the smallest and the largest key of its
+    sets are equal. Every task sends these two per shingle, however many
+    documents have it.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             sets = {_set_key(s): _counted(s) for s in shingler(batch["text"])}
             hashes = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
             keys = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
-            bucket = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            filled = [b for b in range(buckets) if ends[b] < ends[b + 1]]
-            parts = [order[ends[b] : ends[b + 1]] for b in filled]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(filled, pa.int64()),
-                    pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
-                    pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                ],
-                ["bucket", "hashes", "keys"],
+                [pa.array(hashes.view(np.int64)), pa.array(keys)], ["hash", "set_key"]
             )
 
-    def count(table: pa.Table) -> pa.Table:
-        hashes, keys = (
-            np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("hashes", "keys")
-        )
-        order = np.lexsort((keys, hashes))
-        hashes, keys = hashes[order], keys[order]
-        same = hashes[1:] == hashes[:-1]
-        first = np.append(True, ~same | (keys[1:] != keys[:-1]))  # once per set
-        hashes, keys = hashes[first], keys[first]
-        same = hashes[1:] == hashes[:-1]
-        shared = np.append(False, same) | np.append(same, False)
-        found, counts = np.unique(keys[shared], return_counts=True)
-        return pa.table({"set_key": found, "n_shared": counts})
-
-    packed = docs.select("text").mapInArrow(pack, "bucket long, hashes binary, keys binary")
+    shingles = docs.select("text").mapInArrow(run, "hash long, set_key long")
     return (
-        packed.groupBy("bucket")
-        .applyInArrow(count, "set_key long, n_shared long")
+        shingles.groupBy("hash")
+        .agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("_last"))
+        .filter("set_key = _last")
         .groupBy("set_key")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        .agg(F.count(F.lit(1)).alias("n_alone"))
     )
 
 
@@ -325,17 +300,17 @@ def join_similar(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_shingles, component_id`` per row, where
     ``component_id`` is the smallest doc_id reachable over links.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     described = stored(describe_sets(docs), "shingle-sets")
     distinct = (
         described.filter("n_shingles > 0")
-        .groupBy("set_key", "n_shingles", "n_counted")
+        .groupBy("set_key", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"))
     )
     may_lack = F.floor(F.col("n_shingles") * (100 - PERCENT) / 100)
-    alone = F.col("n_counted") - F.coalesce("n_shared", F.lit(0))
     distinct = stored(
-        distinct.join(count_shared(docs, buckets), "set_key", "left").withColumn("_open", alone <= may_lack),
+        distinct.join(count_alone(docs), "set_key", "left").select(
+            *distinct.columns, (F.coalesce("n_alone", F.lit(0)) <= may_lack).alias("_open")
+        ),
         "distinct-sets",
     )
     candidates = stored(distinct.filter("_open").select("doc_id"), "candidates")
