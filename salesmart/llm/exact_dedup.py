@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
+from salesmart.session import run_dir
 
 
 def text_digest(text: str) -> Column:
@@ -27,19 +28,21 @@ def text_digest(text: str) -> Column:
 class DigestIndex:
     """The digests of every text seen so far, with the document that was kept.
 
-    ``table`` is a catalog table, created on first use; ``buckets`` fixes its
-    layout then and should suit its expected size.
+    ``table`` is a catalog table, created on first use. ``buckets`` fixes its
+    layout then and should suit its expected size; ``path`` is its folder, which
+    all executors must reach, by default a new one under the shared checkpoint
+    folder.
     """
 
-    def __init__(self, spark: SparkSession, table: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, table: str, buckets: int = 32, path: str | None = None):
         self.spark, self.table, self.buckets = spark, table, buckets
         if not spark.catalog.tableExists(table):
-            self._append(spark.createDataFrame([], "digest binary, doc_id long"))
+            self._append(spark.createDataFrame([], "digest binary, doc_id long"), path=path or run_dir(spark, "digest-index"))
 
-    def _append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").format("parquet").bucketBy(self.buckets, "digest").sortBy(
-            "digest"
-        ).saveAsTable(self.table)
+    def _append(self, rows: DataFrame, **options: str) -> None:
+        rows.write.mode("append").format("parquet").options(**options).bucketBy(
+            self.buckets, "digest"
+        ).sortBy("digest").saveAsTable(self.table)
 
     def rows(self) -> DataFrame:
         """Indexed digests, each with the id of the document that was kept."""

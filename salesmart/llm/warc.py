@@ -2,10 +2,10 @@
 
 Records with equal payloads are found by shuffling headers, not payloads, by
 payload digest. One of them becomes the response, the others become revisit
-records that refer to it. Archives are written by Spark's text writer: a
-record ends with two line breaks, which is that writer's line separator.
-Reading follows the content lengths in the headers, so payloads may contain
-anything, also the text of other WARC records.
+records that refer to it. Every record is a gzip member of its own, so that
+other tools can seek to it, and archives are bounded by bytes. Reading follows
+the content lengths in the headers, so payloads may contain anything, also the
+text of other WARC records.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -22,9 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import stored
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.session import run_dir
 
 CRLF = "\r\n"
+ARCHIVE_BYTES = 64 << 20
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
@@ -50,7 +53,8 @@ def resolve_duplicates(pages: DataFrame, smallest_payload: int = 0) -> DataFrame
 
     Of equal payloads the one with the largest page_id has a null
     ``refers_to``, the others name its page_id. Payloads under
-    ``smallest_payload`` bytes never refer to others.
+    ``smallest_payload`` bytes never refer to others. Payloads stay where they
+    are unless the revisits are too many to broadcast.
     """
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "payload_digest", payload_digest(F.col("html"))
@@ -65,12 +69,14 @@ def resolve_duplicates(pages: DataFrame, smallest_payload: int = 0) -> DataFrame
     originals = stored(
         headers.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to")), "originals"
     )
-    revisits = headers.join(originals, "payload_digest").filter("page_id < refers_to")
-    return payloads.join(revisits, ["page_id", "payload_digest"], "left")
+    revisits = stored(
+        headers.join(originals, "payload_digest").filter("page_id < refers_to"), "revisits"
+    )
+    return payloads.join(broadcast_if_small(revisits), ["page_id", "payload_digest"], "left")
 
 
 def _record(date: str) -> Column:
-    """The text of one WARC record, without the line breaks that end it."""
+    """The text of one WARC record."""
     revisit = F.col("refers_to").isNotNull()
     block = F.concat(F.lit(HTTP_HEAD), F.when(revisit, "").otherwise(F.col("html")))
     # A blank or control character would end or split the header line.
@@ -90,21 +96,50 @@ def _record(date: str) -> Column:
     ]
     # concat_ws leaves out fields that are null.
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields]
-    return F.concat(F.concat_ws(CRLF, F.lit("WARC/1.1"), *lines), F.lit(CRLF + CRLF), block)
+    return F.concat(F.concat_ws(CRLF, F.lit("WARC/1.1"), *lines), F.lit(CRLF + CRLF), block, F.lit(CRLF + CRLF))
+
+
+def _gzip(record: bytes) -> bytes:
+    """A gzip member that holds ``record``."""
+    member = zlib.compressobj(wbits=31)
+    return member.compress(record) + member.flush()
 
 
 def write_archives(
-    records: DataFrame, path: str, date: str | None = None, records_per_file: int = 10_000
+    records: DataFrame, path: str, date: str | None = None, archive_bytes: int = ARCHIVE_BYTES
 ) -> None:
     """Write the rows of :func:`resolve_duplicates` as gzipped WARC files under ``path``.
 
     ``date`` is the capture time in the records, by default the present time.
-    ``records_per_file`` bounds what one reader holds later.
+    An archive is closed with the record that takes it to ``archive_bytes``, so
+    this bounds what one writer or reader holds, but for its last record.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records.select(_record(date).alias("value")).write.option("lineSep", CRLF + CRLF).option(
-        "compression", "gzip"
-    ).option("maxRecordsPerFile", records_per_file).text(path)
+
+    def archive(members: list[bytes]) -> pa.RecordBatch:
+        # A member ends with its record's length, whose highest byte is zero below 16 MB.
+        # That byte is left to the text writer, which ends every line with it.
+        if members[-1][-1]:
+            members.append(_gzip(b""))
+        content = b"".join(members)[:-1]
+        return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["archive"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
+        for batch in batches:
+            for record in batch.column(0):
+                members.append(_gzip(record.as_buffer()))
+                size += len(members[-1])
+                if size >= archive_bytes:
+                    yield archive(members)
+                    members, size = [], 0
+        if members:
+            yield archive(members)
+
+    archives = records.select(_record(date).cast("binary").alias("record")).mapInArrow(run, "archive binary")
+    archives.select(F.col("archive").cast("string")).write.option("lineSep", "\0").option(
+        "maxRecordsPerFile", 1
+    ).text(path)
 
 
 def _parse_archive(content: bytes) -> Iterator[dict]:
@@ -190,9 +225,10 @@ def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; null html counts as
     empty, other columns are ignored, and a repeated row gets a record for each
-    time. Pages without page_id are responses that nothing refers to. Returns ``page_id, payload_bytes, payload_digest, record_type,
-    refers_to`` per record. ``path`` is a new folder for the archives, by
-    default one under the shared checkpoint folder.
+    time. Pages without page_id are responses that nothing refers to. Returns
+    ``page_id, payload_bytes, payload_digest, record_type, refers_to`` per
+    record. ``path`` is a new folder for the archives, by default one under the
+    shared checkpoint folder.
     """
     spark = pages.sparkSession
     path = path or run_dir(spark, "archives")

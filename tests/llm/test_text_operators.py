@@ -10,6 +10,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -160,6 +161,34 @@ def test_archives_round_trip(spark):
         assert row.record_type == ("response" if original == row.page_id else "revisit")
 
 
+def test_archives_are_bounded_by_bytes_and_hold_a_member_per_record(spark, scratch_dir):
+    texts = ["a" * 17_000_000, *(str(n) * 3000 for n in range(40)), "b" * 17_000_000]  # over 16 MB, and small
+    pages = spark.createDataFrame(enumerate(texts), "page_id long, html string").withColumn("url", F.lit("u"))
+    warc.write_archives(warc.resolve_duplicates(pages.coalesce(1)), f"{scratch_dir}/warc", archive_bytes=1000)
+    files = sorted(Path(f"{scratch_dir}/warc").glob("part-*"))
+    assert len(files) > 3
+    records = 0
+    for file in files:
+        rest, sizes = file.read_bytes(), []
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            record = member.decompress(rest)
+            assert member.eof and record[:8] in (b"WARC/1.1", b"")
+            records += bool(record)
+            sizes.append(len(rest) - len(member.unused_data))
+            rest = member.unused_data
+        assert sum(sizes[:-2]) < 1000
+    assert records == len(texts)
+    rows = warc.read_archives(spark, f"{scratch_dir}/warc").collect()
+    assert {r.page_id: r.payload.decode() for r in rows} == dict(enumerate(texts))
+
+
+def test_unique_payloads_are_not_shuffled(spark):
+    pages = texts(spark, ["same", "same", "other"]).selectExpr("doc_id page_id", "source url", "text html")
+    plan = warc.resolve_duplicates(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_archives_hold_pages_without_id(spark):
     pages = spark.createDataFrame([(None, "u", "same"), (4, "v", "same"), (None, None, None)], "page_id long, url string, html string")
     rows = warc.archive_pages(pages).collect()
@@ -434,13 +463,14 @@ def test_exact_copies_keep_the_largest_id(spark):
     assert rows[0].text_sha256 == hashlib.sha256(b"same").hexdigest() and rows[0].group_size == 2
 
 
-def test_digest_index_remembers_deliveries(spark):
-    index = exact_dedup.DigestIndex(spark, "seen_texts", buckets=3)
+def test_digest_index_remembers_deliveries(spark, scratch_dir):
+    index = exact_dedup.DigestIndex(spark, "seen_texts", buckets=3, path=f"{scratch_dir}/index")
     first, second = texts(spark, ["a", "b"]), texts(spark, ["c", "A", "c"])
     assert exact_dedup.deduplicate(first, index).filter("kept").count() == 2
     assert [r.doc_id for r in exact_dedup.deduplicate(second, index).filter("kept").collect()] == [2]
     assert exact_dedup.deduplicate(second, index).filter("kept").count() == 0
     assert index.rows().count() == 3
+    assert all(f"{scratch_dir}/index/" in name for name in index.rows().inputFiles())
 
 
 def test_empty_tables(spark):
