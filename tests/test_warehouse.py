@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators.cleansing import clean_sale_feed
 from salesmart.plans import jobs as batch_jobs
 from salesmart.plans import reference_sql as batch_sql
-from salesmart.sources.tables import read_pos_file_lines, read_product_master
-from salesmart.warehouse import full_load, jobs, loads
+from salesmart.sources.tables import read_pos_file_lines, read_product_master, read_sale_feed
+from salesmart.warehouse import customers, full_load, jobs, loads
 from salesmart.warehouse import reference_sql as sql
 from salesmart.warehouse.store import Warehouse
 from tests.compare import assert_same
@@ -93,6 +94,27 @@ def test_star_schema_is_created_empty(spark, scratch_dir):
     assert spark.table("star_schema_case.dim_products").count() == 0
 
 
+def test_replaced_star_schema_is_empty_and_loads_again(spark, sf0001, scratch_dir):
+    from salesmart.warehouse.store import create_star_schema
+
+    wh = create_star_schema(spark, f"{scratch_dir}/wh", database="replaced_schema_case")
+    master, sales = read_product_master(spark, sf0001), clean_sale_feed(read_sale_feed(spark, sf0001))
+
+    def load() -> list[int]:
+        customers.merge_customers(customers.customer_table(spark, wh.path("dim_customers")), sales, "feed")
+        wh.register("dim_customers")
+        products = loads.load_product_master(master, wh).count()
+        return [products, spark.table("replaced_schema_case.dim_customers").count()]
+
+    loaded = load()
+    assert min(loaded) > 0
+    create_star_schema(spark, wh.root, database=wh.database, replace=True)
+    for table in ("dim_products", "dim_customers", "fact_sales"):
+        assert not wh.has_rows(table)
+        assert spark.table(f"replaced_schema_case.{table}").count() == 0
+    assert load() == loaded
+
+
 def test_foreign_key_check_keeps_null_keys_valid(spark):
     from salesmart.operators.joins import check_foreign_key
 
