@@ -13,7 +13,9 @@ heavy-light join finds candidates:
 * The boundary between both is where the estimated number of listed subsets
   and scanned list entries is least.
 
-Candidates that meet, directly or through others, form a family. Families are
+Where only two or three sets meet, each pair is tested by small sketches that
+tell how much two sets differ at least, so weak candidates don't chain up. The
+candidates left, directly or through others, form a family. Families are
 compared in blocks, each pair by its exact overlap, and similar documents are
 linked into components. Copies and families of any size are spread over tasks;
 only the links that hold a component together leave them.
@@ -123,19 +125,37 @@ def count_alone(docs: DataFrame) -> DataFrame:
     )
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of hashes fall on them, at least two bits a hash.
+
+    Each shingle that only one of two sets has flips one bit, so sets differ in
+    at least as many shingles as their sketches in bits.
+    """
+    bits = 64 << (max(len(hashes) // 16, 1).bit_length() - 1)
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n, hashes`` with the whole set of each row's text."""
+    """``doc_id, n, hashes, sketch`` with the whole set of each row's text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingler(batch["text"])]
+            sets = list(shingler(batch["text"]))
+            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                ["doc_id", "n", "hashes"],
+                [
+                    batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([s.view(np.int64) for s in sets], longs),
+                    pa.array([parity_sketch(s) for s in sets], longs),
+                ],
+                ["doc_id", "n", "hashes", "sketch"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, hashes array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n long, hashes array<long>, sketch array<long>"
+    )
 
 
 def spare(n: int) -> int:
@@ -184,6 +204,34 @@ def list_subsets(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", "hashes").mapInArrow(run, "doc_id long, signature long")
 
 
+def could_be_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose sizes and sketches allow the required similarity."""
+    for end in ("a", "b"):
+        described = sets.select(F.col("doc_id").alias(end), F.struct("n", "sketch").alias(f"_{end}"))
+        pairs = pairs.join(described, end)
+    small, large = F.least("_a", "_b"), F.greatest("_a", "_b")
+    pairs = pairs.select("a", "b", small.alias("_small"), large.alias("_large")).filter(
+        f"100 * _small.n >= {PERCENT} * _large.n"
+    )
+    # Sizes this close have sketches of the same length or twice that, which folds into one.
+    half = F.size("_small.sketch")
+    differing = F.aggregate(
+        F.transform(
+            "_small.sketch",
+            lambda bits, i: F.bit_count(
+                bits.bitwiseXOR(F.get("_large.sketch", i)).bitwiseXOR(
+                    F.coalesce(F.get("_large.sketch", i + half), F.lit(0).cast("long"))
+                )
+            ),
+        ),
+        F.lit(0),
+        lambda total, n: total + n,
+    )
+    # Similar sets have at most this part of their shingles, added up, on one side only.
+    most = (F.col("_small.n") + F.col("_large.n")) * (100 - PERCENT)
+    return pairs.filter(differing * (100 + PERCENT) <= most).select("a", "b")
+
+
 def candidate_families(sets: DataFrame) -> DataFrame:
     """``node, component``: sets that could be similar, directly or through others."""
     shingles = sets.select("doc_id", "n", F.explode("hashes").alias("signature"))
@@ -207,15 +255,25 @@ def candidate_families(sets: DataFrame) -> DataFrame:
         .select("doc_id", F.col("_list.signature").alias("signature"))
     )
     meetings = stored(list_subsets(sets.filter(F.col("n") < limit)).union(rarest), "meetings")
-    first = stored(
+    ends = stored(
         meetings.groupBy("signature")
-        .agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("_met"))
-        .filter("_met > 1")
-        .drop("_met"),
-        "first-met",
+        .agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"), F.count(F.lit(1)).alias("_met"))
+        .filter("_met > 1"),
+        "first-and-last-met",
+    )
+    # Among up to three sets, the first and the last one meet in every pair that there is.
+    few = F.col("_met") <= 3
+    partners = F.when(few, F.array("_first", "_last")).otherwise(F.array("_first"))
+    met = stored(
+        meetings.join(ends, "signature")
+        .select("doc_id", F.explode(partners).alias("_other"), few.alias("_few"))
+        .filter("doc_id != _other")
+        .groupBy(F.greatest("doc_id", "_other").alias("a"), F.least("doc_id", "_other").alias("b"))
+        .agg(F.bool_and("_few").alias("_few")),
+        "met",
     )
-    met = meetings.join(first, "signature").select(F.col("doc_id").alias("a"), "b")
-    return connected_components(met.filter("a > b").distinct())
+    weak = could_be_similar(met.filter("_few").select("a", "b"), sets)
+    return connected_components(met.filter("NOT _few").select("a", "b").union(weak))
 
 
 def similar(sets: list[np.ndarray]) -> np.ndarray:

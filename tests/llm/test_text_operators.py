@@ -288,6 +288,28 @@ def test_large_family_is_split_into_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force_components(values)
 
 
+def test_weak_candidates_form_no_chain(spark):
+    # Each text shares half its words with the one before, every third one also has a near copy.
+    lines = [" ".join(f"w{n}x{i}" for i in range(40)) for n in range(301)]
+    values = [f"{a} {b}" for a, b in zip(lines, lines[1:], strict=False)]
+    values += [f"{text} end" for text in values[::3]]
+    sets = ngram_join.shingle_sets(texts(spark, values))
+    families = ngram_join.candidate_families(sets).groupBy("component").count().collect()
+    assert len(families) == 100 and {f["count"] for f in families} == {2}
+
+
+def test_sketches_differ_at_most_as_their_sets():
+    draw = np.random.default_rng(3)
+    for size in (1, 31, 32, 63, 64, 100, 1000):
+        one = draw.integers(0, 2**63, size).astype(np.uint64)
+        other = np.concatenate([one[size // 10 :], draw.integers(0, 2**63, size // 4).astype(np.uint64)])
+        a, b = sorted((ngram_join.parity_sketch(s) for s in (one, other)), key=len)
+        assert len(b) in (len(a), 2 * len(a))
+        folded = b if len(a) == len(b) else b[: len(a)] ^ b[len(a) :]
+        assert np.bitwise_count((a ^ folded).view(np.uint64)).sum() <= len(set(one) ^ set(other))
+
+
+
 def test_surrogates_keep_type_and_identity(spark):
     # All personal data here is made up for the test.
     values = [
