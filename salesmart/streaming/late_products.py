@@ -4,7 +4,8 @@ A sale whose product has no master row yet waits in ``rejects_sales``. When new
 master rows have come, the waiting sales are joined with them; those that match
 become facts and leave the table. A load writes its facts first, under its own
 partitions, and then commits its change of the waiting sales, which names the
-load. So a load that runs again either overwrites the same facts or is skipped.
+load. So a load that runs again either overwrites the same facts or is skipped,
+also if more products have come since it stopped.
 """
 
 from __future__ import annotations
@@ -77,11 +78,12 @@ class LateProductLoad:
     def retry(self, seen: Seen | None = None) -> None:
         """Store waiting sales whose product has been delivered. Without new product rows nothing is read."""
         seen = seen or self.delivered()
-        load = f"products-{seen[0]}-{seen[1]}"
-        if self.waiting.exists() and load not in self.waiting.loads():
-            self._store(self.waiting.read(), seen, load)
+        products = f"products-{seen[0]}-{seen[1]}"
+        if self.waiting.exists() and products not in self.waiting.loads():
+            # Until this is committed, the next attempt has the same name and at least the same facts.
+            self._store(self.waiting.read(), seen, f"waiting-{self.waiting.version()}", products)
 
-    def _store(self, lines: DataFrame, seen: Seen, load: str) -> None:
+    def _store(self, lines: DataFrame, seen: Seen, load: str, *also_done: str) -> None:
         if load in self.waiting.loads():
             return
         row = F.col("md_row")
@@ -111,7 +113,7 @@ class LateProductLoad:
                 return new
             return current.join(changes, "feed_seq", "left_anti").unionByName(new)
 
-        self.waiting.merge(outcome, combine, [load])
+        self.waiting.merge(outcome, combine, [load, *also_done])
         facts.unpersist()
 
     def facts(self) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def batch_path(folder: str, batch_id: int) -> str:
+def batch_path(folder: str, batch_id: int | str) -> str:
     return f"{folder.rstrip('/')}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int | str) -> None:
     """Write one micro-batch's rows under its own folder, replacing a retry."""
     df.write.mode("overwrite").parquet(batch_path(folder, batch_id))
 

@@ -20,6 +20,7 @@ PERSONAL = {
     "customer_name_history": ["customer_name"],
     "rejects_customer_master": ["birth_date"],
     "rejects_sales": ["customer_name", "gender"],
+    "line_outcomes": ["customer_name", "gender"],
 }
 
 UNTIL, DAYS = "2021-01-01 00:00:00 UTC", 365
@@ -62,4 +63,6 @@ def erase_customers(wh: Warehouse, erased: DataFrame) -> None:
             # Written aside first: the table is whole there should its own write stop.
             aside = wh.staging_path(table)
             without_them(wh.read(table)).write.parquet(aside)
-            wh.write(wh.spark.read.parquet(aside), table, mode="overwrite")
+            # Tables that a stream fills keep a folder per batch, which a later batch goes on from.
+            batches = ["batch"] if "batch" in wh.read(table).columns else None
+            wh.write(wh.spark.read.parquet(aside), table, mode="overwrite", partition_by=batches)

@@ -11,6 +11,7 @@ far, which makes repeating a load harmless. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,44 @@ BUCKET = "key_bucket"
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
+class Loads:
+    """Names of merged loads.
+
+    Numbered names like ``feed-7`` are kept as spans of numbers, so those of a
+    stream that runs for years stay one entry.
+    """
+
+    def __init__(self, spans: dict[str, list[list[int]]] | None = None):
+        self.spans = spans or {}
+
+    @staticmethod
+    def _split(load: str) -> tuple[str, int]:
+        """The key of a name's spans and its number. Keys of numbered names end in 0, others in no digit."""
+        numbered = re.fullmatch(r"(.*?)(0|[1-9][0-9]*)", load, re.DOTALL)
+        return (f"{numbered[1]}0", int(numbered[2])) if numbered else (load, 0)
+
+    def __contains__(self, load: str) -> bool:
+        key, number = self._split(load)
+        return any(first <= number <= last for first, last in self.spans.get(key, []))
+
+    def largest(self, prefix: str) -> int | None:
+        """The largest number after ``prefix``, if there is any."""
+        return max((last for _, last in self.spans.get(f"{prefix}0", [])), default=None)
+
+    def with_loads(self, loads: Sequence[str]) -> Loads:
+        """These names and those in ``loads``."""
+        spans = dict(self.spans)
+        for key, number in map(self._split, loads):
+            joined = []
+            for first, last in sorted([*spans.get(key, []), [number, number]]):
+                if joined and first <= joined[-1][1] + 1:
+                    joined[-1] = [joined[-1][0], max(last, joined[-1][1])]
+                else:
+                    joined.append([first, last])
+            spans[key] = joined
+        return Loads(spans)
+
+
 class KeyedTable:
     """Rows under ``folder``, found by ``keys``.
 
@@ -66,10 +105,15 @@ class KeyedTable:
         """True once a merge has been committed."""
         return self._commit() is not None
 
-    def loads(self) -> list[str]:
-        """Names of the loads merged so far, oldest first."""
+    def loads(self) -> Loads:
+        """Names of the loads merged so far."""
+        commit = self._commit()
+        return Loads(commit["loads"] if commit else None)
+
+    def version(self) -> int:
+        """How many merges were committed."""
         commit = self._commit()
-        return commit["loads"] if commit else []
+        return commit["version"] if commit else 0
 
     def bucket_folders(self) -> dict[int, str]:
         """Where each bucket's current rows lie."""
@@ -102,8 +146,8 @@ class KeyedTable:
         and returns all rows of these buckets; it must not change keys.
         """
         commit = self._commit()
-        done = commit["loads"] if commit else []
-        if loads and set(loads) <= set(done):
+        done = Loads(commit["loads"] if commit else None)
+        if loads and all(load in done for load in loads):
             return False
         version = commit["version"] + 1 if commit else 1
         n = commit["buckets"] if commit else self.buckets
@@ -126,7 +170,7 @@ class KeyedTable:
                 "buckets": n,
                 "keys": self.keys,
                 "files": files,
-                "loads": [*done, *(load for load in loads if load not in done)],
+                "loads": done.with_loads(loads).spans,
                 "schema": merged.drop(BUCKET).schema.jsonValue(),
             }
         )

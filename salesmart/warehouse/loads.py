@@ -4,8 +4,8 @@
 master delivery: the dimensions first, then the facts with their amounts,
 quarantining rejected lines and orphan facts with a reason. Each table is
 loaded only while it is empty, so re-running a finished load changes
-nothing. Line outcomes are staged once as a written table under the
-warehouse root; every output is read from that stage instead of repeating
+nothing. Line outcomes are written once per load to the table
+``line_outcomes``; every output is read from there instead of repeating
 the parse and join.
 """
 
@@ -29,6 +29,7 @@ from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.operators.stores import store_attributes, store_rejects
 from salesmart.plans import reports
 from salesmart.schemas import DIM_PRODUCTS
+from salesmart.streaming.sinks import batch_path, write_batch
 from salesmart.warehouse import customers
 from salesmart.warehouse.keyed_table import KeyedTable, newer_rows
 from salesmart.warehouse.store import STORED_FACTS, Warehouse
@@ -53,11 +54,14 @@ def load_product_master(master_raw: DataFrame, wh: Warehouse) -> DataFrame:
     return wh.read("dim_products").select(*DIM_PRODUCT_COLUMNS)
 
 
-def stage_line_outcomes(lines: DataFrame, master_raw: DataFrame, wh: Warehouse) -> DataFrame:
-    """Write the outcome of every delivered line once and read it back."""
-    path = wh.staging_path("line_outcomes")
-    outcomes_ops.line_outcomes(lines, valid_product_rows(master_raw)).write.parquet(path)
-    return wh.spark.read.parquet(path)
+def stage_line_outcomes(
+    lines: DataFrame, master_raw: DataFrame, wh: Warehouse, batch: int | str
+) -> DataFrame:
+    """Write the outcome of every line of a load once, replacing an earlier attempt, and read it back."""
+    write_batch(
+        outcomes_ops.line_outcomes(lines, valid_product_rows(master_raw)), wh.path("line_outcomes"), batch
+    )
+    return wh.spark.read.parquet(batch_path(wh.path("line_outcomes"), batch))
 
 
 def load_warehouse_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse) -> DataFrame:
@@ -72,7 +76,7 @@ def load_warehouse_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse)
     wh.create_schema()
     load_product_master(master_raw, wh)
     if not has_file_facts(wh):
-        _load_line_outcomes(stage_line_outcomes(lines, master_raw, wh), wh)
+        _load_line_outcomes(stage_line_outcomes(lines, master_raw, wh, FILE_BATCH), wh)
     refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
     return file_facts(wh).select(*outcomes_ops.FACT_COLUMNS)
 
@@ -176,7 +180,7 @@ def _unfinished_batches(wh: Warehouse) -> list[str]:
 def _load_file_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse, batch: str) -> None:
     files = wh.read("file_batches").filter(F.col("load_batch") == batch).select("file_name")
     own_lines = lines.join(broadcast_if_small(files), "file_name", "left_semi")
-    outcomes = stage_line_outcomes(own_lines, master_raw, wh)
+    outcomes = stage_line_outcomes(own_lines, master_raw, wh, batch)
     facts = outcomes.filter(F.col("kind") == "fact").select(
         *[c for c in outcomes_ops.FACT_COLUMNS if c != "fact_sales_id"]
     )

@@ -61,7 +61,7 @@ def refresh_summaries(wh: Warehouse, facts: DataFrame, valid_rows: DataFrame) ->
     for name, (groups, measure) in SUMMARIES.items():
         summary = KeyedTable(wh.spark, wh.path(name), groups)
         done = summary.loads()
-        seen = max((int(x.removeprefix(PRODUCTS)) for x in done if x.startswith(PRODUCTS)), default=0)
+        seen = done.largest(PRODUCTS) or 0
         new = [load for load in stored_loads if load not in done]
         old = [load for load in stored_loads if load in done]
         parts = [joined_facts(facts.filter(F.col("load_batch").isin(new)), valid_rows)]

@@ -11,7 +11,7 @@ from salesmart.operators.dimensions import product_price_history
 from salesmart.sources.tables import read_product_master, read_sale_feed
 from salesmart.warehouse import loads
 from salesmart.warehouse.customers import customer_table, dimension_rows, merge_customers
-from salesmart.warehouse.keyed_table import KeyedTable
+from salesmart.warehouse.keyed_table import KeyedTable, Loads
 from salesmart.warehouse.store import Warehouse
 from salesmart.warehouse.summaries import SUMMARIES, refresh_summaries
 
@@ -52,12 +52,24 @@ def test_stopped_merge_leaves_the_old_table(spark, scratch_dir, monkeypatch):
         stopped.setattr(KeyedTable, "_write_commit", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             table.merge(new.withColumn("k", F.col("k") + 50), union, ["second"])
-    assert rows(table.read()) == before and table.loads() == ["first"]
+    assert rows(table.read()) == before
+    assert "first" in table.loads() and "second" not in table.loads()
     table.merge(new.withColumn("k", F.col("k") + 50), union, ["second"])
     ids = [r.id for r in table.read().collect()]
     assert len(set(ids)) == len(ids) == 100 and None not in ids
 
 
+def test_numbered_loads_stay_few_entries():
+    names = ["files", *(f"feed-{n}" for n in range(12)), "2020-01-09", "2020-01-10", "-1", "7", "feed-20"]
+    done = Loads()
+    for name in reversed(names):
+        done = done.with_loads([name, name])
+    assert all(name in done for name in names)
+    assert not any(name in done for name in ["file", "feed-12", "feed-", "feed-01", "2020-01-1", "1", "feed-0x"])
+    assert done.spans["feed-0"] == [[0, 11], [20, 20]]
+    assert done.largest("feed-") == 20 and done.largest("products-") is None
+
+
 def test_keyed_tables_are_named_at_their_current_version(spark, sf0001, scratch_dir):
     wh = Warehouse(spark, scratch_dir, "keyed_case")
     valid = valid_product_rows(read_product_master(spark, sf0001))

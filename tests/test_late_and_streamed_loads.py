@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import joins
@@ -11,6 +12,7 @@ from salesmart.operators.cleansing import clean_sale_feed, valid_product_rows
 from salesmart.sources.tables import read_pos_file_lines, read_product_master, read_sale_feed
 from salesmart.streaming import jobs
 from salesmart.streaming import reference_sql as sql
+from salesmart.streaming.late_products import LateProductLoad
 from salesmart.streaming.sinks import UpdateLog
 from salesmart.warehouse import jobs as warehouse_jobs
 from salesmart.warehouse.keyed_table import KeyedTable
@@ -43,6 +45,33 @@ def test_sales_wait_for_their_product(spark, sf0001, scratch_dir):
     assert rows(again) == rows(facts)
 
 
+def test_stopped_retry_stores_no_sale_twice(spark, sf0001, scratch_dir, monkeypatch):
+    """A retry stops after writing its facts; before the next one, more products come."""
+    sales = read_sale_feed(spark, sf0001)
+    sales.coalesce(1).write.parquet(f"{scratch_dir}/sale_feed.parquet")
+    master = spark.read.parquet(f"{sf0001}/product_master.parquet")
+    late = spark.read.parquet(f"{sf0001}/late_products.parquet")
+    late.write.parquet(f"{scratch_dir}/late_products.parquet")
+    third = int(master.approxQuantile("md_row", [0.3], 0.0)[0])
+    load = LateProductLoad(spark, scratch_dir, Warehouse(spark, f"{scratch_dir}/warehouse"))
+    for step in range(3):
+        part = master.filter(F.least(F.floor(F.col("md_row") / (third + 1)), F.lit(2)) == step)
+        part.write.mode("append").parquet(f"{scratch_dir}/product_master.parquet")
+        if step == 0:
+            load.load_batch(sales, 0)
+        elif step == 1:
+            with monkeypatch.context() as stopped:
+                stopped.setattr(KeyedTable, "_write_commit", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    load.retry()
+        else:
+            load.retry()
+    stored = [r.feed_seq for r in load.facts().collect()]
+    waiting = {r.feed_seq for r in load.waiting.read().collect()}
+    assert len(stored) == len(set(stored)) and not waiting & set(stored)
+    assert len(stored) + len(waiting) == sales.filter("product_id IS NOT NULL").count()
+
+
 def test_csv_files_are_loaded_as_they_arrive(spark, sf0001, scratch_dir):
     lines = read_pos_file_lines(spark, sf0001).orderBy("file_name", "line_no").toPandas()
     files = [part for _, part in lines.groupby("file_name")]

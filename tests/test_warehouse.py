@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from salesmart.operators.cleansing import clean_sale_feed
 from salesmart.plans import jobs as batch_jobs
 from salesmart.plans import reference_sql as batch_sql
+from salesmart.plans.inputs import SalesInputs
 from salesmart.sources.tables import read_pos_file_lines, read_product_master, read_sale_feed
+from salesmart.streaming import jobs as stream_jobs
 from salesmart.warehouse import customers, full_load, jobs, loads
 from salesmart.warehouse import reference_sql as sql
+from salesmart.warehouse.erasure import erase_customers
 from salesmart.warehouse.store import Warehouse
 from tests.compare import assert_same
 
@@ -155,7 +158,6 @@ def test_stopped_file_load_resumes_with_its_own_files(spark, sf0001, scratch_dir
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_customers_get_ages_and_keep_their_keys(spark, folder, scratch_dir):
-    from salesmart.plans.inputs import SalesInputs
     from tests.conftest import data_root
 
     base = f"{data_root()}/{folder}"
@@ -220,7 +222,6 @@ def test_side_tables_are_named_and_show_the_latest_run(spark, sf0001, odd):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stores_keep_their_keys_and_what_later_deliveries_leave_open(spark, folder, scratch_dir):
-    from salesmart.plans.inputs import SalesInputs
     from tests.conftest import data_root
 
     base = f"{data_root()}/{folder}"
@@ -250,3 +251,32 @@ def test_erased_values_are_in_no_stored_file(spark, sf0001, scratch_dir):
     ):
         stored = spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/{table}")
         assert stored.filter(F.col("customer_id").isin(ids) & F.col(column).isNotNull()).count() == 0
+
+
+def test_loads_go_on_after_an_erasure(spark, sf0001, scratch_dir):
+    feed = spark.read.parquet(f"{sf0001}/sale_feed.parquet")
+    spark.read.parquet(f"{sf0001}/product_master.parquet").write.parquet(f"{scratch_dir}/product_master.parquet")
+    wh = Warehouse(spark, f"{scratch_dir}/run/warehouse")
+    for half in (0, 1):
+        feed.filter(F.col("feed_seq") % 2 == half).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/sale_feed.parquet"
+        )
+        facts = stream_jobs.load_sale_stream(spark, scratch_dir, run_root=f"{scratch_dir}/run")
+        if half == 0:
+            erase_customers(wh, feed.select("customer_id").distinct())
+            assert wh.read("rejects_sales").filter("coalesce(customer_name, gender) IS NOT NULL").isEmpty()
+    rejects = wh.read("rejects_sales")
+    assert {r.batch for r in rejects.select("batch").distinct().collect()} == {0, 1}
+    assert rejects.count() + facts.count() == feed.count()
+
+
+def test_erased_names_are_in_no_line_outcomes(spark, sf0001, scratch_dir):
+    inputs, wh = SalesInputs(spark, sf0001), Warehouse(spark, scratch_dir)
+    loads.load_warehouse_batch(inputs.pos_file_lines, inputs.product_master, wh)
+    named = wh.read("line_outcomes").filter("customer_id IS NOT NULL AND customer_name IS NOT NULL")
+    erased = spark.createDataFrame([(named.first().customer_id,)], "customer_id long")
+    before = named.count()
+    own = named.join(erased, "customer_id", "left_semi").count()
+    erase_customers(wh, erased)
+    left = wh.read("line_outcomes").filter("customer_id IS NOT NULL AND customer_name IS NOT NULL")
+    assert own > 0 and left.count() == before - own
