@@ -210,6 +210,17 @@ def test_recommendations_are_the_exact_best(spark, sf0001):
         assert [round(x, 6) for x in rows.score] == [round(scores[p], 6) for p in best]
 
 
+def test_tasks_of_recommendations_grow_in_number_with_the_rows(spark, sf0001, monkeypatch):
+    from salesmart.plans import recommendations
+
+    expected = sorted(jobs.recommend_products(spark, sf0001).collect())
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(recommendations, "BROADCAST_PRODUCTS", 0)
+    found = jobs.recommend_products(spark, sf0001)
+    assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(found.collect()) == expected
+
+
 def test_returning_customers_are_ranked_and_their_share_is_met(spark, sf001):
     facts = jobs.enrich_sales(spark, sf001).filter(
         "customer_id IS NOT NULL AND order_date > '1970-01-01'"
