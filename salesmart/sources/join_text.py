@@ -46,6 +46,11 @@ def join_result_lines(results: DataFrame) -> DataFrame:
     )
 
 
-def write_join_result_text(results: DataFrame, path: str) -> None:
-    """Write the lines of ``join_results`` as text files, each sale's together in order."""
-    results.select(F.array_join("lines", "\n")).write.mode("overwrite").text(path)
+def write_join_result_text(results: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write the lines of ``join_results`` as text files, each sale's together in order.
+
+    The labels repeat in every sale, so the files are compressed; pass "none" for
+    plain ones. ``spark.read.text`` reads both.
+    """
+    lines = results.select(F.array_join("lines", "\n"))
+    lines.write.mode("overwrite").option("compression", compression).text(path)

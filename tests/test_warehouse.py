@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,19 @@ def test_join_result_text_matches_reference_sql(spark, sf001):
                 batch_sql.WRITE_JOIN_RESULT_TEXT_SQL)
 
 
+def test_join_result_text_files_are_small_and_hold_every_line_in_order(spark, sf0001, scratch_dir):
+    from salesmart.sources.join_text import join_results, write_join_result_text
+
+    results = join_results(batch_jobs.enrich_sales(spark, sf0001))
+    write_join_result_text(results, f"{scratch_dir}/text")
+    expected = "".join(line + "\n" for row in results.collect() for line in row.lines)
+    files = sorted(Path(scratch_dir, "text").glob("part-*"))
+    assert sum(f.stat().st_size for f in files) < len(expected.encode()) / 4
+    found = [row[0] for f in files for row in spark.read.text(str(f)).collect()]
+    assert sorted(found) == sorted(expected.splitlines())
+    assert [line.split(":")[0] for line in found] == [line.split(":")[0] for line in expected.splitlines()]
+
+
 def test_upserted_products_are_the_winning_rows(spark, sf001):
     table = jobs.upsert_product_dimension(spark, sf001)
     assert table.select("dim_products_id").distinct().count() == table.count()
