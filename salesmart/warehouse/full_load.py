@@ -41,11 +41,12 @@ def load_sales_warehouse(spark: SparkSession, base_dir: str, root: str) -> Wareh
 
     Files are loaded once, the feed continues where its last load ended. Feed
     facts are numbered after the file facts. Customers of both sources share
-    ``dim_customers``. ``dim_dates`` covers the year of every stored fact.
+    ``dim_customers``. ``dim_dates`` covers the year of every stored fact. The
+    summaries take in the facts of both sources in one refresh.
     """
     inputs = SalesInputs(spark, base_dir)
     wh = Warehouse(spark, f"{root}/warehouse")
-    file_facts = loads.load_warehouse_batch(inputs.pos_file_lines, inputs.product_master, wh)
+    file_facts = loads.load_warehouse_batch(inputs.pos_file_lines, inputs.product_master, wh, summarize=False)
     last_key = file_facts.agg(F.max("fact_sales_id")).first()[0] or 0
     load_feed(spark, base_dir, wh, f"{root}/checkpoint", first_key=last_key + 1)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,20 +65,24 @@ def stage_line_outcomes(
     return wh.spark.read.parquet(batch_path(wh.path("line_outcomes"), batch))
 
 
-def load_warehouse_batch(lines: DataFrame, master_raw: DataFrame, wh: Warehouse) -> DataFrame:
+def load_warehouse_batch(
+    lines: DataFrame, master_raw: DataFrame, wh: Warehouse, summarize: bool = True
+) -> DataFrame:
     """Load a delivery of transaction lines and product master into the warehouse.
 
     Returns the stored facts. ``fact_sales_id`` numbers the stored rows in
     line order; facts are partitioned by order year. Rejected lines go to
     ``rejects_transactions`` and orphan facts to ``orphan_facts``. What is
     loaded already is checked first, so a finished load reads no line again,
-    and one stopped before the summaries took it in only refreshes them.
+    and one stopped before the summaries took it in only refreshes them. Without
+    ``summarize`` the caller refreshes the summaries, after other loads.
     """
     wh.create_schema()
     load_product_master(master_raw, wh)
     if not has_file_facts(wh):
         _load_line_outcomes(stage_line_outcomes(lines, master_raw, wh, FILE_BATCH), wh)
-    refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
+    if summarize:
+        refresh_summaries(wh, wh.read("fact_sales", STORED_FACTS), valid_product_rows(master_raw))
     return file_facts(wh).select(*outcomes_ops.FACT_COLUMNS)
 
 
@@ -138,6 +143,16 @@ def store_facts(wh: Warehouse, facts: DataFrame, load_batch: int) -> None:
     )
 
 
+def stored_facts(wh: Warehouse, load_batch: int) -> int:
+    """How many facts a load has stored, from the files of its own partitions."""
+    try:
+        return wh.spark.read.parquet(f"{wh.path('fact_sales')}/order_year=*/load_batch={load_batch}").count()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return 0
+        raise
+
+
 def incremental_file_load(lines: DataFrame, master_raw: DataFrame, wh: Warehouse) -> DataFrame:
     """Load only delivered files that the manifest does not record yet.
 

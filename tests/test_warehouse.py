@@ -219,6 +219,19 @@ def test_second_run_of_the_full_load_adds_nothing(spark, sf0001, scratch_dir):
     assert undated.count() == 0
 
 
+def test_full_load_writes_each_summary_once(spark, sf0001, scratch_dir):
+    from salesmart.warehouse.keyed_table import KeyedTable
+    from salesmart.warehouse.summaries import SUMMARIES
+
+    wh = full_load.load_sales_warehouse(spark, sf0001, scratch_dir)
+    for name in SUMMARIES:
+        summary = KeyedTable(spark, wh.path(name))
+        assert summary.version() == 1
+        assert str(loads.FILE_BATCH) in summary.loads() and "0" in summary.loads()
+    assert loads.stored_facts(wh, 0) == wh.read("fact_sales").filter("load_batch = 0").count() > 0
+    assert loads.stored_facts(wh, 99) == 0
+
+
 def test_one_year_questions_read_one_partition(spark, sf0001, scratch_dir):
     from salesmart.plans import reports
 
